@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from creditclose.functions.credit import by_lien
 from creditclose.functions.keys import is_seven_form, ledger_key
 from creditclose.operators.conform import one_row_each, project, stack
-from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.joins import Join
 from creditclose.plans.matching import MATCH_KEYS, match_counts, rows_after_joins, rows_per_key
-from creditclose.plans.scope import LOAN_IDS, is_commercial, keyed_open_loans, with_keys
+from creditclose.plans.scope import LOAN_IDS, is_commercial, join_loans, keyed_open_loans, with_keys
 from creditclose.plans.snapshot import lookup_join
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
@@ -95,7 +95,7 @@ def unused_lookup_keys(
         )
         for name, key in LOOKUP_KEYS.items()
     )
-    unused = filed.join(reached.distinct(), ["kind", "lookup_key"], "anti")
+    unused = filed.join(reached.distinct(), ["lookup_key", "kind"], "anti")
     return unused.select("lookup_name", "lookup_key", "row_count")
 
 
@@ -111,7 +111,7 @@ def collateral_key_misses(
     misfiled = project(
         inputs["collateral"], *lookup_values("collateral"), customer_key=match.key("collateral_key")
     )
-    found = balanced_join(
+    found = join_loans(
         loans.where(is_commercial(settings) & is_seven_form("formatted_id")),
         lookup_join(inputs, "collateral", match, "anti"),
         Join(misfiled, ["customer_key"], "inner"),
@@ -125,7 +125,7 @@ def employee_override_effects(
 ) -> DataFrame:
     """Show what each employee record does to its loan's ratio; an empty one ``hides`` a value."""
     inputs, match = Inputs(spark, data), settings.text_match
-    joined = balanced_join(
+    joined = join_loans(
         keyed_open_loans(inputs["loans"], settings).where(~is_commercial(settings)),
         lookup_join(inputs, "employee_facts", match, "inner"),
         lookup_join(inputs, "loan_facts", match),

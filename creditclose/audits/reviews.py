@@ -17,6 +17,7 @@ from creditclose.plans.scope import (
     at_period,
     in_sources,
     is_reported,
+    join_loans,
     keyed_open_loans,
     open_loans,
     with_keys,
@@ -24,6 +25,7 @@ from creditclose.plans.scope import (
 from creditclose.plans.snapshot import reviewed_loans
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
+from creditclose.sources.staging import materialize
 
 # How near a ledger row comes to being reported, nearest first.
 _STANDINGS = ("reported", "not_open", "other_source", "other_period")
@@ -49,7 +51,7 @@ def orphan_reviews(spark: SparkSession, data: Data, *, settings: Settings = DEFA
         F.get(F.lit(list(_STANDINGS)), "standing"),
         F.nvl2("account_id", F.lit("unknown"), F.lit("no_account")),
     )
-    judged = balanced_join(reviews, Join(nearest, ["review_key"], unique=True))
+    judged = balanced_join(materialize(reviews), Join(nearest, ["review_key"], unique=True))
     return project(judged, *REVIEW_COLUMNS, reason=reason).where(F.col("reason") != "reported")
 
 
@@ -74,7 +76,7 @@ def suspect_review_matches(
 ) -> DataFrame:
     """Find loans flagged by a review from another system's list, or one naming another loan."""
     inputs, match = Inputs(spark, data), settings.text_match
-    pairs = balanced_join(
+    pairs = join_loans(
         keyed_open_loans(inputs["loans"], settings),
         review_join(review_entries(inputs, settings.as_of), match, "inner"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditclose.functions.aggregates import highest
 from creditclose.operators.lookup import first_per_key
 from creditclose.plans.ledger import VERSION_COLUMNS, is_loan_month, loan_months, version_precedence
-from creditclose.plans.scope import LOAN
+from creditclose.plans.scope import BY_LOAN, LOAN
 from creditclose.sources.folders import PathLike, output_folder, scratch_folder
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.tables import Table
@@ -66,7 +66,7 @@ def _combine(states: DataFrame, *within: str) -> DataFrame:
     """One state per loan. The operation is associative, so the order of loads does not matter."""
     return first_per_key(
         states,
-        [*within, *LOAN],
+        [*BY_LOAN, *within],
         [highest("last_key"), *version_precedence()],
         ["last_key", *VERSION_COLUMNS],
         first_key=F.min("first_key"),

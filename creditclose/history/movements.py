@@ -13,7 +13,7 @@ from creditclose.functions.text import names_where
 from creditclose.operators.conform import one_row_each, project
 from creditclose.plans.book import BOOK_COLUMNS, identified, record_precedence
 from creditclose.plans.ledger import ledger_month_ends, loan_timeline, settled_loans
-from creditclose.plans.scope import LOAN, at_period
+from creditclose.plans.scope import BY_LOAN, LOAN, at_period
 from creditclose.plans.snapshot import reconcile
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
@@ -34,7 +34,7 @@ def month_over_month_changes(
     with_balance = replace(settings, include_balance=True)
     rows = identified(reconcile(Inputs(spark, data), with_balance, list(month_ends.values())))
     record = ranked_row(record_precedence(), BOOK_COLUMNS)
-    paired = rows.groupBy(*LOAN).agg(
+    paired = rows.groupBy(*BY_LOAN).agg(
         *(F.min(F.when(at_period(day), record)).alias(side) for side, day in month_ends.items())
     )
 

@@ -40,7 +40,7 @@ def import_sheets(sheets: DataFrame, folder: Folder) -> tuple[Table, Table]:
     """Store the sheets' good lines and quarantine the rest, in place of their earlier lines."""
     reviews = Table(folder / "sheet_reviews", ["date_key", "list_code"])
     quarantine = Table(folder / "sheet_quarantine", ["date_key"])
-    lines = materialize(read_lines(sheets.drop("received_at")))
+    lines = _stored_lines(sheets)
     quarantine.upsert(sheets.select("sheet_id"), rejected_lines(lines, "sheet_id"))
     reviews.upsert(sheets.select("sheet_id"), accepted_lines(lines, "sheet_id"))
     return reviews, quarantine
@@ -68,7 +68,7 @@ def review_sheet_rejects(
     """
     sheets = Inputs(spark, data)["review_sheets"]
     quarantine = Table(output_folder(spark, output) / "sheet_quarantine", ["date_key"])
-    quarantine.upsert(sheets.select("sheet_id"), rejected_lines(read_lines(sheets), "sheet_id"))
+    quarantine.upsert(sheets.select("sheet_id"), rejected_lines(_stored_lines(sheets), "sheet_id"))
     return quarantine.read().drop("date_key")
 
 
@@ -111,3 +111,8 @@ def next_review_lists(
             own = requests.where(F.col("source_code") == layout.code)
             write_sheet(own, layout, target / layout.code)
     return gaps
+
+
+def _stored_lines(sheets: DataFrame) -> DataFrame:
+    """Parsed once; a filter on the lazy lines would split each of them again for every test."""
+    return materialize(read_lines(sheets.drop("received_at")))

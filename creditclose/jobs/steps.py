@@ -14,7 +14,6 @@ from creditclose.functions.credit import CREDIT_FIELDS, match_flag
 from creditclose.functions.keys import ledger_key
 from creditclose.jobs.month_end import report_order
 from creditclose.operators.conform import project, stack
-from creditclose.operators.joins import balanced_join
 from creditclose.operators.ranking import in_file_order
 from creditclose.plans import reviews, scope, snapshot
 from creditclose.plans.scope import LOAN_IDS
@@ -160,9 +159,8 @@ def join_reviews(spark: SparkSession, data: Data, settings: Settings = DEFAULTS)
     inputs = Inputs(spark, data)
     join = reviews.review_join(reviews.review_entries(inputs, settings.as_of), settings.text_match)
     added = [f"review_{name}" for name in (*reviews.REVIEW_COLUMNS, "found")]
-    return balanced_join(scope.keyed_open_loans(inputs["loans"], settings), join).select(
-        *LOAN_IDS, *added
-    )
+    joined = scope.join_loans(scope.keyed_open_loans(inputs["loans"], settings), join)
+    return joined.select(*LOAN_IDS, *added)
 
 
 # The rules
@@ -179,7 +177,7 @@ def employee_override(spark: SparkSession, data: Data, settings: Settings = DEFA
     inputs, names = Inputs(spark, data), ["employee_facts", "loan_facts"]
     joins = [snapshot.lookup_join(inputs, name, settings.text_match) for name in names]
     return project(
-        balanced_join(scope.keyed_open_loans(inputs["loans"], settings), *joins),
+        scope.join_loans(scope.keyed_open_loans(inputs["loans"], settings), *joins),
         *LOAN_IDS,
         is_employee_loan=F.isnotnull("employee_facts_found"),
         ltv=snapshot.employee_or_standard("ltv"),
@@ -292,7 +290,7 @@ def _ledger_with_key(spark: SparkSession, data: Data, name: str, settings: Setti
 def _with_lookup(spark: SparkSession, data: Data, name: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data)
     loans = scope.keyed_open_loans(inputs["loans"], settings)
-    joined = balanced_join(loans, snapshot.lookup_join(inputs, name, settings.text_match))
+    joined = scope.join_loans(loans, snapshot.lookup_join(inputs, name, settings.text_match))
     values = {column: f"{name}_{column}" for column in lookup_values(name)}
     return project(joined, *LOAN_IDS, **values, matched=F.isnotnull(f"{name}_found"))
 

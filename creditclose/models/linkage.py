@@ -29,7 +29,7 @@ from creditclose.operators.edits import one_edit_pairs, with_swap, without_chara
 from creditclose.operators.joins import Join, balanced_join
 from creditclose.operators.lookup import first_per_key
 from creditclose.plans.reviews import REVIEW_COLUMNS, month_end_reviews
-from creditclose.plans.scope import LOAN, at_period, is_reported, with_keys
+from creditclose.plans.scope import BY_LOAN, LOAN, at_period, is_reported, with_keys
 from creditclose.plans.snapshot import with_system_values
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.folders import PathLike, output_folder
@@ -95,7 +95,7 @@ def learned_review_linkage(
 
 def _known_loans(inputs: Inputs, settings: Settings) -> DataFrame:
     """Every loan under every review key it has had, with its values nearest to the month-end."""
-    identity = [*LOAN, "review_key"]
+    identity = [*BY_LOAN, "review_key"]
     is_open = F.coalesce(at_period(settings.as_of) & is_reported(settings), F.lit(False))
     ledger = (
         with_keys(inputs["loans"], settings.text_match, ["review_key"])

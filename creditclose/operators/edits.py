@@ -36,7 +36,7 @@ def one_edit_pairs(typed: DataFrame, targets: DataFrame) -> DataFrame:
     )
     # Stored, so that Spark weighs a broadcast by the size after expansion.
     probes = materialize(_probes(typed.toDF("typed")))
-    hits = entries.join(probes, ["gap", "rest"]).where(F.col("typed") != text)
+    hits = entries.join(probes, ["rest", "gap"]).where(F.col("typed") != text)
     return hits.select("typed", "target", "edit_kind").distinct()
 
 

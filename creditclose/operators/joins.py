@@ -13,7 +13,6 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +25,6 @@ SLICES_PER_TASK = 4
 # Bounds what is collected per side. Rarer keys take the ordinary path, under adaptive execution.
 MAX_HOT_KEYS = 256
 
-_LEFT_SLICE = "_left_slice"
-_RIGHT_SLICE = "_right_slice"
-_FOUND = "_found"
-
 # The number of slices for each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
 
@@ -40,7 +35,7 @@ class Join:
 
     Attributes:
         rows: The table.
-        on: Key columns, with the same names and types on both sides.
+        on: Key columns of the same names and types on both sides, the most varied one first.
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         unique: The table holds each key at most once, so its keys need no sampling.
         probe: A cheaper frame to sample, whose distinct rows stand for the rows of the table.
@@ -53,28 +48,31 @@ class Join:
     probe: DataFrame | None = None
 
 
-def balanced_join(left: DataFrame, *joins: Join, probe: DataFrame | None = None) -> DataFrame:
+def balanced_join(left: DataFrame, *joins: Join, spread_by: Sequence[str] = ()) -> DataFrame:
     """Apply the joins in turn. All keys must be columns of ``left``.
 
-    Neighbouring joins on the same key share one shuffle of the left rows. ``probe`` is as in
-    ``Join``, for the left side.
+    Neighbouring joins on the same key share one shuffle of the left rows. ``spread_by`` names
+    the columns that tell left rows apart; by default all do, which keeps them from being pruned.
+    Sampling reads ``left`` a second time, so store it first if it is costly to compute.
     """
     joins = [_prepared(left, join) for join in joins]
     shuffled = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.rows)}
-    left_hot, right_hot = _find_hot_keys(left, probe, shuffled)
-
-    result = left
-    for on, run in groupby(range(len(joins)), key=lambda index: joins[index].on):
-        hot = left_hot.get(on)
-        if hot:
-            result = result.withColumn(_LEFT_SLICE, _deal(result, on, hot))
-        for index in run:
-            join = joins[index]
-            if hot and index in shuffled:
-                join = replace(join, rows=join.rows.withColumn(_LEFT_SLICE, _copy(on, hot)))
-            result = _join(result, join, right_hot.get(index))
-        if hot:
-            result = result.drop(_LEFT_SLICE)
+    left_hot, right_hot = _find_hot_keys(left, shuffled)
+
+    slice_names = {on: f"_slice_{n}" for n, (on, hot) in enumerate(left_hot.items()) if hot}
+    spread = spread_by or left.columns
+    result = left.withColumns(
+        {name: _deal(spread, on, left_hot[on]) for on, name in slice_names.items()}
+    )
+    for index, join in enumerate(joins):
+        table, on = join.rows, list(join.on)
+        if index in shuffled and join.on in slice_names:
+            on.append(slice_names[join.on])
+            table = table.withColumn(on[-1], _copy(join.on, left_hot[join.on]))
+        if right_hot.get(index):
+            result = _join_dealt_table(result, table, on, join, right_hot[index])
+        else:
+            result = result.join(table, on, join.how)
 
     added = [name for join in joins for name in join.rows.columns if name not in join.on]
     return result.select(*left.columns, *added)
@@ -86,13 +84,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def scatter(rows: DataFrame) -> Column:
+def scatter(columns: Sequence[str]) -> Column:
     """A hash that separates rows, and separates identical rows that lie in different partitions.
 
     It does not depend on the order of rows within a partition, so a task that is rerun after an
     executor was lost sends every row to the same place as before.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.xxhash64(F.spark_partition_id(), *columns)
 
 
 def _prepared(left: DataFrame, join: Join) -> Join:
@@ -110,19 +108,18 @@ def _prepared(left: DataFrame, join: Join) -> Join:
     return replace(join, on=on)
 
 
-def _join(left: DataFrame, join: Join, right_hot: HotKeys | None) -> DataFrame:
-    """One join, with the table's own hot keys dealt into slices."""
-    on = [*join.on, _LEFT_SLICE] if _LEFT_SLICE in join.rows.columns else list(join.on)
-    if not right_hot:
-        return left.join(join.rows, on, join.how)
-    dealt = join.rows.withColumns(
-        {_RIGHT_SLICE: _deal(join.rows, join.on, right_hot), _FOUND: F.lit(True)}
+def _join_dealt_table(
+    left: DataFrame, table: DataFrame, on: Sequence[str], join: Join, hot: HotKeys
+) -> DataFrame:
+    """Join with the table's own hot keys dealt into slices, and their left rows copied."""
+    dealt = table.withColumns(
+        {"_table_slice": _deal(join.rows.columns, join.on, hot), "_found": F.lit(True)}
     )
-    copied = left.withColumn(_RIGHT_SLICE, _copy(join.on, right_hot))
+    copied = left.withColumn("_table_slice", _copy(join.on, hot))
     # A hot key was seen in the table, so a copy that meets an empty slice is not a miss.
-    is_real = F.col(_FOUND).isNotNull() | (_slices(join.on, right_hot) == 1)
-    joined = copied.join(dealt, [*on, _RIGHT_SLICE], join.how)
-    return joined.where(is_real).drop(_RIGHT_SLICE, _FOUND)
+    is_real = F.isnotnull("_found") | (_slices(join.on, hot) == 1)
+    joined = copied.join(dealt, [*on, "_table_slice"], join.how)
+    return joined.where(is_real).drop("_table_slice", "_found")
 
 
 def _slices(on: Sequence[str], hot: HotKeys) -> Column:
@@ -132,10 +129,10 @@ def _slices(on: Sequence[str], hot: HotKeys) -> Column:
     return F.when(key.isin(list(hot)), slices[key]).otherwise(1)
 
 
-def _deal(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
+def _deal(spread: Sequence[str], on: Sequence[str], hot: HotKeys) -> Column:
     """One slice of the row's key."""
     slices = _slices(on, hot)
-    return F.when(slices > 1, F.pmod(scatter(rows), slices).cast("int")).otherwise(0)
+    return F.when(slices > 1, F.pmod(scatter(spread), slices).cast("int")).otherwise(0)
 
 
 def _copy(on: Sequence[str], hot: HotKeys) -> Column:
@@ -144,7 +141,7 @@ def _copy(on: Sequence[str], hot: HotKeys) -> Column:
 
 
 def _find_hot_keys(
-    left: DataFrame, probe: DataFrame | None, joins: Mapping[int, Join]
+    left: DataFrame, joins: Mapping[int, Join]
 ) -> tuple[dict[Sequence[str], HotKeys], dict[int, HotKeys]]:
     """Hot keys of the left rows by key columns, and of the tables by position, from one job."""
     if not joins:
@@ -153,7 +150,7 @@ def _find_hot_keys(
     tables = [index for index, join in joins.items() if not join.unique]
 
     hashes = F.array(*(F.xxhash64(*on) for on in left_keys))
-    samples = [_sample(left, probe).select(F.posexplode(hashes))]
+    samples = [_sample(left).select(F.posexplode(hashes))]
     for side, index in enumerate(tables, start=len(left_keys)):
         join = joins[index]
         matchable = _sample(join.rows, join.probe).where(reduce(and_, map(F.isnotnull, join.on)))
@@ -166,7 +163,7 @@ def _find_hot_keys(
     )
 
 
-def _sample(rows: DataFrame, probe: DataFrame | None) -> DataFrame:
+def _sample(rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     if probe is None:
         return rows.sample(SAMPLE_FRACTION, seed=0)
     return probe.sample(SAMPLE_FRACTION, seed=0).distinct()

@@ -12,7 +12,7 @@ from creditclose.functions.aggregates import highest
 from creditclose.functions.credit import CREDIT_FIELDS
 from creditclose.functions.text import folded
 from creditclose.operators.lookup import first_per_key
-from creditclose.plans.scope import LOAN
+from creditclose.plans.scope import BY_LOAN, LOAN
 from creditclose.plans.snapshot import reconcile
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Inputs
@@ -44,7 +44,8 @@ def identified(snapshot: DataFrame) -> DataFrame:
 def one_record_each(snapshot: DataFrame, **aggregates: Column) -> DataFrame:
     """One whole row per loan of a snapshot with balances, and aggregates over the loan's rows."""
     rows = identified(snapshot)
-    return first_per_key(rows, LOAN, record_precedence(), BOOK_COLUMNS, **aggregates)
+    records = first_per_key(rows, BY_LOAN, record_precedence(), BOOK_COLUMNS, **aggregates)
+    return records.select(*LOAN, *BOOK_COLUMNS, *aggregates)
 
 
 def loan_book(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

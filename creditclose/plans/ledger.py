@@ -17,7 +17,7 @@ from creditclose.functions.aggregates import newest
 from creditclose.functions.periods import is_month_end
 from creditclose.functions.text import TextMatch, folded
 from creditclose.operators.lookup import first_per_key
-from creditclose.plans.scope import LOAN, in_sources, is_reported
+from creditclose.plans.scope import BY_LOAN, LOAN, in_sources, is_reported
 from creditclose.settings import Settings
 
 VERSION_COLUMNS = (
@@ -62,8 +62,9 @@ def version_precedence(columns: Collection[str] = VERSION_COLUMNS) -> list[Colum
 def latest_versions(loans: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
     """The newest version of each loan at each month-end, and its number of ``versions``."""
     order = version_precedence(columns)
-    keys = ["date_key", *LOAN]
-    return first_per_key(loan_months(loans), keys, order, columns, versions=F.count("*"))
+    keys = [*BY_LOAN, "date_key"]
+    latest = first_per_key(loan_months(loans), keys, order, columns, versions=F.count("*"))
+    return latest.select("date_key", *LOAN, *columns, "versions")
 
 
 def settled_loans(loans: DataFrame, settings: Settings, *columns: str) -> DataFrame:
@@ -82,4 +83,4 @@ def ledger_month_ends(loans: DataFrame) -> DataFrame:
 
 def loan_timeline() -> WindowSpec:
     """The month-ends of one settled loan, oldest first."""
-    return Window.partitionBy(*LOAN).orderBy("date_key")
+    return Window.partitionBy(*BY_LOAN).orderBy("date_key")

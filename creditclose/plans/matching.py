@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditclose.functions.text import TextMatch
-from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.joins import Join
 from creditclose.plans.reviews import month_end_reviews
-from creditclose.plans.scope import keyed_open_loans
+from creditclose.plans.scope import join_loans, keyed_open_loans
 from creditclose.settings import Settings
 from creditclose.sources.inputs import Inputs
 
@@ -37,7 +37,7 @@ def match_counts(inputs: Inputs, settings: Settings) -> DataFrame:
         table = reviews if name == "reviews" else inputs[name]
         joins.append(Join(rows_per_key(table, key, name, match), [key], unique=True))
     loans = keyed_open_loans(inputs["loans"], settings)
-    return balanced_join(loans, *joins).fillna(0, list(MATCH_KEYS))
+    return join_loans(loans, *joins).fillna(0, list(MATCH_KEYS))
 
 
 def rows_after_joins() -> dict[str, Column]:

@@ -22,7 +22,7 @@ REVIEW_COLUMNS = (*REVIEW_FIELDS, "source_code")
 REVIEW_TEXT = ("account_id", "formatted_id", "check_status")
 
 # A review belongs to a ledger row when these agree, whichever list it is on.
-REVIEW_MATCH = ("date_key", "review_key")
+REVIEW_MATCH = ("review_key", "date_key")
 
 # Which of a loan's reviews is taken where only one can be.
 REVIEW_PRECEDENCE = ("source_code", *CREDIT_FIELDS, "check_status")
@@ -44,7 +44,7 @@ def review_entries(tables: Inputs | Mapping[str, DataFrame], *month_ends: date)
 
 def distinct_reviews(entries: DataFrame, match: TextMatch) -> DataFrame:
     """Entries without repeats. An account that was entered with other values stays twice."""
-    return consolidate(entries.select("period_suffix", *REVIEW_COLUMNS), REVIEW_TEXT, match)
+    return consolidate(entries.select(*REVIEW_COLUMNS, "period_suffix"), REVIEW_TEXT, match)
 
 
 def month_end_reviews(inputs: Inputs, settings: Settings) -> DataFrame:

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from creditclose.functions.keys import KEY_NAMES, ledger_key
 from creditclose.functions.periods import is_month_end, to_date_key
 from creditclose.functions.text import TextMatch
+from creditclose.operators.joins import Join, balanced_join
 from creditclose.settings import Settings
 
 # The columns that identify a loan; two source systems may use the same account id.
 LOAN = ("source_code", "account_id")
 LOAN_IDS = (*LOAN, "formatted_id")
 
+# The same for grouping: Spark's sorts compare a prefix of the first key, so it should vary most.
+BY_LOAN = ("account_id", "source_code")
+
 
 def at_period(*month_ends: date) -> Column:
     """Compares the bare column, so that partitions and row groups of other months are skipped."""
@@ -66,3 +70,8 @@ def with_keys(loans: DataFrame, match: TextMatch, names: Iterable[str] = KEY_NAM
 def keyed_open_loans(loans: DataFrame, settings: Settings) -> DataFrame:
     """``open_loans`` with all their keys, ready to be joined."""
     return with_keys(open_loans(loans, settings), settings.text_match)
+
+
+def join_loans(loans: DataFrame, *joins: Join) -> DataFrame:
+    """``balanced_join`` for keyed ledger rows."""
+    return balanced_join(loans, *joins, spread_by=LOAN_IDS)

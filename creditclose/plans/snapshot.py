@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditclose.functions import credit
 from creditclose.functions.credit import CREDIT_FIELDS
 from creditclose.functions.text import TextMatch
-from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.joins import Join
 from creditclose.operators.lookup import as_lookup, fill_missing, with_donor
 from creditclose.plans.reviews import (
     REVIEW_MATCH,
@@ -24,7 +24,14 @@ from creditclose.plans.reviews import (
     review_join,
     review_match_keys,
 )
-from creditclose.plans.scope import at_period, is_commercial, is_reported, open_loans, with_keys
+from creditclose.plans.scope import (
+    at_period,
+    is_commercial,
+    is_reported,
+    join_loans,
+    open_loans,
+    with_keys,
+)
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Inputs
 from creditclose.sources.schemas import LOOKUP_KEYS, lookup_values
@@ -68,9 +75,9 @@ def employee_or_standard(ratio: str) -> Column:
 
 
 def with_system_values(
-    loans: DataFrame, inputs: Inputs, settings: Settings, *first: Join
+    loans: DataFrame, inputs: Inputs, settings: Settings, *further: Join
 ) -> DataFrame:
-    """Apply the given joins, then the four lookups, and resolve ``orig_fico`` and ``orig_ltv``."""
+    """Join the four lookups and any further tables; resolve ``orig_fico`` and ``orig_ltv``."""
     match = settings.text_match
     lookups = [lookup_join(inputs, name, match) for name in LOOKUP_KEYS]
     commercial = is_commercial(settings)
@@ -82,7 +89,8 @@ def with_system_values(
         employee_or_standard("ltv"),
         employee_or_standard("cltv"),
     )
-    joined = balanced_join(with_keys(loans, match), *first, *lookups)
+    narrowing_first = sorted([*lookups, *further], key=lambda join: join.how == "left")
+    joined = join_loans(with_keys(loans, match), *narrowing_first)
     return joined.withColumns({"orig_fico": score, "orig_ltv": ratio})
 
 

@@ -17,7 +17,7 @@ from creditclose.operators.lookup import as_lookup, first_per_key
 from creditclose.operators.ranking import with_running_total
 from creditclose.plans.ledger import settled_loans
 from creditclose.plans.reviews import REVIEW_MATCH, review_entries, review_match_keys
-from creditclose.plans.scope import LOAN, at_period, open_loan_history, with_keys
+from creditclose.plans.scope import LOAN, at_period, join_loans, open_loan_history, with_keys
 from creditclose.plans.snapshot import reconcile
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
@@ -34,7 +34,7 @@ def review_coverage_cube(
     reviewed = F.isnotnull("review_found")
     month, source, category = dimensions = ["date_key", "source_code", "category"]
     cells = (
-        balanced_join(loans, Join(listed, REVIEW_MATCH, unique=True))
+        join_loans(loans, Join(listed, REVIEW_MATCH, unique=True))
         .withColumns(folded(source, category))
         .groupBy(*dimensions)
         .agg(

@@ -73,8 +73,7 @@ def _conversions(rows: DataFrame, table: str, schema: Mapping[str, str]) -> dict
 def _convert(column: Column, stored: str, declared: str) -> _Conversion:
     if stored in _FRACTIONS and _family(declared) not in _FRACTIONS:
         # Spreadsheets store ids and scores as doubles, which would print as 1.2345678E7.
-        whole = column.try_cast("decimal(38,0)")
-        value = F.when(whole == column, whole.try_cast(declared))
+        value = F.when(column % 1 == 0, column.try_cast("decimal(38,0)").try_cast(declared))
     else:
         value = column.try_cast(declared)
     return _Conversion(value, column.isNotNull() & value.isNull())

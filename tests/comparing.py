@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,12 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_as_defined(result: DataFrame, name: str, folder: Path | str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
     actual, expected = result.toArrow(), run_sql(folder, definition(name))
