@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditclose.functions.keys import KEY_LENGTH, KEY_NAMES, STAND_IN_KEY, id_layout, ledger_key
-from creditclose.functions.text import TextMatch, fold, folded
+from creditclose.functions.text import TextMatch, folded
 from creditclose.operators.components import connected_components
 from creditclose.operators.conform import project
 from creditclose.operators.joins import Join, balanced_join
 from creditclose.plans.matching import rows_per_key
-from creditclose.plans.scope import LOAN, LOAN_IDS, in_sources, open_loans, with_keys
+from creditclose.plans.scope import BY_LOAN, LOAN, LOAN_IDS, in_sources, open_loans, with_keys
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.staging import materialize
@@ -75,26 +75,31 @@ def linked_loan_groups(
     holdings = materialize(
         project(
             with_keys(loans, TextMatch.FOLDED, ["customer_key"]),
-            loan=F.struct(*(fold(name).alias(name) for name in LOAN)),
+            **folded(*BY_LOAN),
             key=F.when((F.length(key) == KEY_LENGTH) & (key != STAND_IN_KEY), key),
         ).distinct()
     )
+    keyed = holdings.where(F.isnotnull("key"))
+    shared_keys = keyed.groupBy("key").count().where(F.col("count") > 1)
+    sharers = materialize(
+        project(
+            balanced_join(keyed, Join(shared_keys, ["key"], "semi", unique=True)),
+            "key",
+            loan=F.struct(*LOAN),
+        )
+    )
 
     # Linking each holder to a key's first holder connects them all, with one link per holder.
-    keyed = holdings.where(F.isnotnull("key"))
-    first_holders = keyed.groupBy("key").agg(F.min("loan").alias("first"), F.count("*").alias("n"))
-    shared = Join(first_holders.where(F.col("n") > 1), ["key"], "inner", unique=True)
-    members = connected_components(balanced_join(keyed, shared), "loan", "first")
+    firsts = Join(sharers.groupBy("key").agg(F.min("loan").alias("first")), ["key"], unique=True)
+    members = connected_components(balanced_join(sharers, firsts), "loan", "first")
 
     groups = members.groupBy("component").agg(F.min("node").alias("head"), F.count("*").alias("n"))
-    linked = balanced_join(members, Join(groups, ["component"], "inner", unique=True))
-    everyone = holdings.select("loan").distinct()
-    grouped = everyone.join(linked.withColumnRenamed("node", "loan"), "loan", "left")
+    linked = balanced_join(members, Join(groups, ["component"], unique=True))
+    everyone = holdings.select(*BY_LOAN).distinct()
     return project(
-        grouped,
-        source_code="loan.source_code",
-        account_id="loan.account_id",
-        group_source=F.coalesce("head.source_code", "loan.source_code"),
-        group_account=F.coalesce("head.account_id", "loan.account_id"),
+        everyone.join(linked.select("node.*", "head", "n"), list(BY_LOAN), "left"),
+        *LOAN,
+        group_source=F.coalesce("head.source_code", "source_code"),
+        group_account=F.coalesce("head.account_id", "account_id"),
         group_size=F.coalesce("n", F.lit(1)),
     )

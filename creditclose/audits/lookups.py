@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditclose.functions.credit import by_lien
+from creditclose.functions.credit import by_lien, usable_ratio
 from creditclose.functions.keys import is_seven_form, ledger_key
 from creditclose.operators.conform import one_row_each, project, stack
-from creditclose.operators.joins import Join
+from creditclose.operators.joins import Join, balanced_join
 from creditclose.plans.matching import MATCH_KEYS, match_counts, rows_after_joins, rows_per_key
 from creditclose.plans.scope import LOAN_IDS, is_commercial, join_loans, keyed_open_loans, with_keys
 from creditclose.plans.snapshot import lookup_join
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
-from creditclose.sources.schemas import LOOKUP_KEYS, lookup_values
+from creditclose.sources.schemas import LOOKUP_KEYS, RATIO, SCHEMAS, lookup_values
 
 
 def lookup_match_coverage(
@@ -144,3 +144,32 @@ def employee_override_effects(
         .otherwise("changes")
     )
     return values.withColumn("effect", effect)
+
+
+def misscaled_ratios(
+    spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find lookup ratios that are implausible as stored but plausible when scaled by a hundred.
+
+    These were most likely keyed in as a fraction or without their decimal point. ``open_rows``
+    counts the open ledger rows that match the record, so that those which matter are fixed first.
+    """
+    inputs, match = Inputs(spark, data), settings.text_match
+    loans, stored = keyed_open_loans(inputs["loans"], settings), F.col("stored_value")
+    rescaled = F.coalesce(usable_ratio(stored * 100), usable_ratio(stored / 100)).cast(RATIO)
+
+    def in_lookup(name: str, ratios: list[str]) -> DataFrame:
+        key = LOOKUP_KEYS[name]
+        cells = inputs[name].select(
+            F.lit(name).alias("lookup_name"),
+            match.key(key).alias("lookup_key"),
+            one_row_each({ratio: [ratio] for ratio in ratios}, "column_name", "stored_value"),
+        )
+        wrong = cells.where(usable_ratio(stored).isNull() & rescaled.isNotNull())
+        uses = loans.groupBy(key).count().toDF("lookup_key", "open_rows")
+        suggested = wrong.withColumn("suggested_value", rescaled)
+        return balanced_join(suggested, Join(uses, ["lookup_key"], unique=True))
+
+    ratios = {n: [c for c, kind in SCHEMAS[n].items() if kind == RATIO] for n in LOOKUP_KEYS}
+    found = stack(in_lookup(name, columns) for name, columns in ratios.items() if columns)
+    return found.fillna(0, "open_rows")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from creditclose.functions.aggregates import count_total, money_total
 from creditclose.functions.credit import CREDIT_FIELDS, by_lien, prefer_matched
 from creditclose.functions.text import TextMatch, folded
-from creditclose.operators.conform import project, stack
+from creditclose.operators.conform import count_differences, project
 from creditclose.plans.matching import match_counts, rows_after_joins
 from creditclose.plans.scope import LOAN_IDS, at_period, in_sources, is_commercial
 from creditclose.plans.snapshot import fill_from_own_review, is_included, matched_loans, reconcile
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
+from creditclose.sources.schemas import REVIEW_TABLES
 
 
 def control_totals(spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,15 +95,28 @@ def exact_text_differences(
 ) -> DataFrame:
     """Show the report rows that would change if case and trailing spaces counted in comparisons."""
     inputs = Inputs(spark, data)
-    runs = stack(
-        reconcile(inputs, replace(settings, text_match=rule)).withColumn("rule", F.lit(rule.value))
-        for rule in TextMatch
+    return count_differences(
+        folded_rows=reconcile(inputs, replace(settings, text_match=TextMatch.FOLDED)),
+        exact_rows=reconcile(inputs, replace(settings, text_match=TextMatch.EXACT)),
+    )
+
+
+def late_arrival_impact(
+    spark: SparkSession,
+    data: Data,
+    *,
+    settings: Settings = DEFAULTS,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Show the report rows that late ledger rows and reviews change, to decide on a rerun.
+
+    Compares the report as it stood at ``cutoff`` (by default the first close) with today's.
+    """
+    inputs = Inputs(spark, data).open()
+    early = inputs.loaded_before(cutoff or settings.first_close, ["loans", *REVIEW_TABLES])
+    return count_differences(
+        first_rows=reconcile(early, settings), current_rows=reconcile(inputs, settings)
     )
-    counts = [
-        F.count_if(F.col("rule") == rule.value).alias(f"{rule.value}_rows") for rule in TextMatch
-    ]
-    compared = runs.groupBy(*runs.drop("rule").columns).agg(*counts)
-    return compared.where(F.col("folded_rows") != F.col("exact_rows"))
 
 
 def _stage_totals(loans: DataFrame, weights: dict[str, Column], first_number: int) -> DataFrame:

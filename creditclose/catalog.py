@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from creditclose.audits import inputs, keys, lookups, reviews, tie_out
-from creditclose.history import master, migration, movements, timelines
+from creditclose.history import master, migration, movements, renumbering, timelines
 from creditclose.jobs import month_end, periods, sheets, steps, updates
 from creditclose.models import anomalies, imputation, linkage, review_risk, segments
 from creditclose.monitors import feeds
@@ -37,7 +37,7 @@ GROUPS = {
     "Month-end close": _jobs_in(month_end, updates, periods, sheets),
     "Audits": _jobs_in(inputs, tie_out, keys, lookups, reviews),
     "Reports": _jobs_in(portfolio, review_effort),
-    "History": _jobs_in(timelines, movements, migration, master),
+    "History": _jobs_in(timelines, renumbering, movements, migration, master),
     "Feed monitors": _jobs_in(feeds),
     "Streams": _jobs_in(review_streams, ledger_streams, sheet_streams),
     "Models": _jobs_in(imputation, review_risk, segments, anomalies, linkage),

@@ -59,7 +59,8 @@ def _options(job: Job, given: dict[str, Any]) -> dict[str, Any]:
     options = {}
     for name in list(inspect.signature(job).parameters)[2:]:
         if group := _OPTION_GROUPS.get(name):
-            options[name] = group(**{f.name: given[f.name] for f in fields(group) if f.name in given})
+            chosen = given.keys() & {field.name for field in fields(group)}
+            options[name] = group(**{field: given[field] for field in chosen})
         elif name in given:
             options[name] = given[name]
     return options

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditclose.functions.aggregates import highest
+from creditclose.functions.aggregates import highest, newest
 from creditclose.operators.lookup import first_per_key
-from creditclose.plans.ledger import VERSION_COLUMNS, is_loan_month, loan_months, version_precedence
+from creditclose.plans.ledger import is_loan_month, loan_months, version_precedence
 from creditclose.plans.scope import BY_LOAN, LOAN
 from creditclose.sources.folders import PathLike, output_folder, scratch_folder
 from creditclose.sources.inputs import Data, Inputs
@@ -18,6 +18,7 @@ from creditclose.sources.tables import Table
 log = logging.getLogger(__name__)
 
 CURRENT_STATE = ("formatted_id", "category", "orig_balance", "curr_fico", "loan_status")
+_KEPT = ("last_key", "loaded_at", *CURRENT_STATE)
 
 
 def loan_master_upsert(
@@ -40,11 +41,8 @@ def loan_master_upsert(
         rejects.append(unusable.drop("load"), applied=_applied(rejects) | stamps)
 
     # The ledger is read once; each merge then reads only its own load's summary.
-    as_states = loan_months(pending).withColumns(
-        {"first_key": F.col("date_key"), "last_key": F.col("date_key"), "rows_seen": F.lit(1)}
-    )
     summaries = Table(scratch_folder(spark), ["load"])
-    summaries.replace(_combine(as_states, "load"))
+    summaries.replace(_summarise(pending))
     for load in sorted(stamps):
         merge_load(master, summaries.read([[load]]).drop("load"), {load: stamps[load]})
         log.info("merged the load of %s", load)
@@ -58,19 +56,29 @@ def merge_load(master: Table, summary: DataFrame, covers: dict[str, str]) -> Non
 
     A monthly load holds every live loan, so the master is rewritten rather than patched.
     """
-    merged = _combine(master.read().unionByName(summary)) if master.exists else summary
+    merged = summary
+    if master.exists:
+        # Each side has one row per loan, so there is nothing to combine before the shuffle.
+        merged = first_per_key(
+            master.read().unionByName(summary).repartition(*BY_LOAN),
+            BY_LOAN,
+            [highest("last_key"), newest("loaded_at")],
+            _KEPT,
+            first_key=F.min("first_key"),
+            rows_seen=F.sum("rows_seen"),
+        )
     master.replace(merged, applied=_applied(master) | covers)
 
 
-def _combine(states: DataFrame, *within: str) -> DataFrame:
-    """One state per loan. The operation is associative, so the order of loads does not matter."""
+def _summarise(loans: DataFrame) -> DataFrame:
+    """Each loan's state as one load alone has it."""
     return first_per_key(
-        states,
-        [*BY_LOAN, *within],
-        [highest("last_key"), *version_precedence()],
-        ["last_key", *VERSION_COLUMNS],
-        first_key=F.min("first_key"),
-        rows_seen=F.sum("rows_seen"),
+        loan_months(loans).withColumnRenamed("date_key", "last_key"),
+        [*BY_LOAN, "load"],
+        [highest("last_key"), *version_precedence(CURRENT_STATE)],
+        _KEPT,
+        first_key=F.min("last_key"),
+        rows_seen=F.count("*"),
     )
 
 

@@ -1,7 +1,7 @@
 -- uses: open_months, month_ends, latest_loan_months
 SELECT date_key, source_code, count(was) AS opening_loans,
-       count(*) FILTER (was IS NULL) AS entered_loans, count(*) FILTER (now IS NULL) AS exited_loans,
-       count(now) AS closing_loans,
+       count(*) FILTER (was IS NULL) AS entered_loans,
+       count(*) FILTER (now IS NULL) AS exited_loans, count(now) AS closing_loans,
        CAST(coalesce(sum(was), 0) AS DECIMAL(28, 2)) AS opening_balance,
        CAST(coalesce(sum(now) FILTER (was IS NULL), 0) AS DECIMAL(28, 2)) AS entered_balance,
        CAST(coalesce(sum(was) FILTER (now IS NULL), 0) AS DECIMAL(28, 2)) AS exited_balance,

@@ -76,3 +76,23 @@ def carry_forward_scores(
         "from_key",
         months_stale=month_number("date_key") - month_number("from_key"),
     )
+
+
+def ledger_gaps(spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find loans that were open, vanished from the ledger and came back open.
+
+    Such a loan is missing from the reports of the month-ends in between, and shows up in the
+    roll-forward as an exit and an entry.
+    """
+    before = {
+        "last_seen_key": F.lag("date_key").over(loan_timeline()),
+        "was_open": F.lag("is_open").over(loan_timeline()),
+    }
+    returns = settled_loans(Inputs(spark, data)["loans"], settings).withColumns(before)
+    return project(
+        returns.where(F.col("was_open") & F.col("is_open")),
+        *LOAN,
+        "last_seen_key",
+        seen_again_key="date_key",
+        missing_months=month_number("date_key") - month_number("last_seen_key") - 1,
+    ).where(F.col("missing_months") > 0)

@@ -17,7 +17,7 @@ from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
 from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.schemas import REVIEW_TABLES
-from creditclose.sources.staging import materialize, stage
+from creditclose.sources.staging import materialize
 from creditclose.sources.tables import Delivery, Table
 
 
@@ -76,19 +76,36 @@ def read_extracts(folder: Folder) -> DataFrame:
 
 
 def consolidate_reviews(
-    spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS, name: str = "reviews"
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    name: str = "reviews",
 ) -> DataFrame:
-    """Merge the month-end's three review lists into one without repeats, kept as view ``name``."""
+    """Merge the month-end's three review lists into one without repeated rows.
+
+    The result replaces the table and the session view called ``name``.
+    """
     inputs = Inputs(spark, data).check(REVIEW_TABLES, settings.as_of)
-    return stage(month_end_reviews(inputs, settings), name)
+    return _keep(month_end_reviews(inputs, settings), output, name, settings)
 
 
 def build_credit_snapshot(
-    spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS, name: str = "credit_snapshot"
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    name: str = "snapshot",
 ) -> DataFrame:
-    """Show what the systems alone know: the snapshot before any filling, kept as view ``name``."""
+    """Show what the systems alone know: the month-end's snapshot before reviews fill anything.
+
+    The result replaces the table and the session view called ``name``. The update jobs continue
+    from the table ``snapshot``.
+    """
     inputs = Inputs(spark, data).check(as_of=settings.as_of)
-    return stage(build_snapshot(inputs, settings), name)
+    return _keep(build_snapshot(inputs, settings), output, name, settings)
 
 
 def real_estate_snapshot_with_balance(
@@ -124,3 +141,10 @@ def ordered_snapshot_report(
     with delivery.replacing(as_of=settings.as_of.isoformat()) as target:
         report.write.parquet(target.path)
     return spark.read.schema(report.schema).parquet(delivery.folder.path)
+
+
+def _keep(rows: DataFrame, output: PathLike | None, name: str, settings: Settings) -> DataFrame:
+    table = Table(output_folder(rows.sparkSession, output) / name)
+    stored = table.replace(rows, as_of=settings.as_of.isoformat())
+    stored.createOrReplaceTempView(name)
+    return stored

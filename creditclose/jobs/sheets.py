@@ -9,12 +9,20 @@ from creditclose.functions.credit import CREDIT_FIELDS
 from creditclose.functions.keys import ledger_key
 from creditclose.functions.periods import suffix_month_end
 from creditclose.functions.text import folded, names_where
-from creditclose.plans.scope import LOAN_IDS
-from creditclose.plans.snapshot import is_included, reconcile
+from creditclose.operators.conform import project
+from creditclose.plans.reviews import review_entries
+from creditclose.plans.scope import LOAN_IDS, open_loans
+from creditclose.plans.snapshot import (
+    fill_from_own_review,
+    is_included,
+    match_loans,
+    reconcile,
+    snapshot_columns,
+)
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
-from creditclose.sources.schemas import REVIEW_FIELDS, REVIEW_LISTS
+from creditclose.sources.schemas import CLOSE_INPUTS, REVIEW_FIELDS, REVIEW_LISTS
 from creditclose.sources.sheets import read_lines, write_sheet
 from creditclose.sources.staging import materialize
 from creditclose.sources.tables import Delivery, Table
@@ -72,6 +80,27 @@ def review_sheet_rejects(
     return quarantine.read().drop("date_key")
 
 
+def reconcile_with_sheets(
+    spark: SparkSession, data: Data, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Preview the close as it will be once the month-end's handed-in sheets are on the lists.
+
+    Accepted sheet lines count as entries of their list, so a line that repeats an entry or
+    another sheet changes nothing.
+    """
+    inputs = Inputs(spark, data).open([*CLOSE_INPUTS, "review_sheets"])
+    own_sheets = inputs["review_sheets"].where(F.col("period_suffix") == settings.period_suffix)
+    handed_in = project(
+        accepted_lines(_stored_lines(own_sheets), "sheet_id"),
+        *REVIEW_FIELDS,
+        "period_suffix",
+        source_code="list_code",
+    )
+    entries = review_entries(inputs, settings.as_of).drop("loaded_at").unionByName(handed_in)
+    matched = match_loans(open_loans(inputs["loans"], settings), entries, inputs, settings)
+    return fill_from_own_review(matched).select(*snapshot_columns(settings))
+
+
 def next_review_lists(
     spark: SparkSession,
     data: Data,

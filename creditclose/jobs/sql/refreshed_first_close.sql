@@ -1,5 +1,5 @@
 -- The snapshot of the first close, filled from all reviews, with its old and new flag and status.
--- uses: system_values, review_entries, first_reviews
+-- uses: system_values, early_reviews, first_reviews
 SELECT s.date_key, s.source_code, s.account_id, s.formatted_id, s.category,
        coalesce(s.curr_fico, d.curr_fico) AS curr_fico, s.lien_position, s.orig_date,
        coalesce(s.orig_fico, d.orig_fico) AS orig_fico,
@@ -7,13 +7,8 @@ SELECT s.date_key, s.source_code, s.account_id, s.formatted_id, s.category,
        if(d.key_f IS NULL, 'NA', d.check_status) AS check_status,
        if(d.key_f IS NULL, 'N', 'Y') AS included,
        if(early.key_f IS NULL, 'N', 'Y') AS was_included,
-       early.status AS old_status
+       early.check_status AS old_status
 FROM system_values AS s
-LEFT JOIN (SELECT key_f, min(check_status) AS status
-           FROM review_entries
-           WHERE period_suffix = '123117' AND loaded_at < TIMESTAMP '2018-01-10'
-           GROUP BY key_f, upper(rtrim(formatted_id, ' ')), orig_ltv, orig_fico, curr_fico,
-                    upper(rtrim(check_status, ' ')), source_code) AS early
-    ON early.key_f = s.review_key_f
+LEFT JOIN early_reviews AS early ON early.key_f = s.review_key_f
 LEFT JOIN first_reviews AS d ON d.key_f = s.review_key_f
 WHERE s.date_key = 20171231

@@ -12,7 +12,8 @@ FROM (SELECT 'loans' AS table_name, count(*) AS row_count,
       SELECT 'employee_facts', count(*), [count(customer_key), count(ltv), count(cltv)]
       FROM employee_facts
       UNION ALL
-      SELECT 'collateral', count(*), [count(collateral_key), count(guarantor_fico), count(final_ltv)]
+      SELECT 'collateral', count(*),
+             [count(collateral_key), count(guarantor_fico), count(final_ltv)]
       FROM collateral
       UNION ALL
       SELECT 'review_afs', count(*),

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT sheet_id, list_code, period_suffix, unnest(parts) AS raw_line,
            CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_no
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS parts
+    FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+                        AS parts
           FROM review_sheets)
 ), split AS (
     SELECT *,

@@ -20,7 +20,7 @@ from creditclose.plans.scope import LOAN_IDS
 from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.schemas import CLOSE_INPUTS, REVIEW_LISTS, SCHEMAS, lookup_values
-from creditclose.sources.staging import stage
+from creditclose.sources.staging import materialize, stage
 
 # Reading and staging
 
@@ -308,7 +308,7 @@ def _at_first_close(inputs: Inputs, settings: Settings) -> DataFrame:
 
 def _updated(rows: DataFrame, inputs: Inputs, settings: Settings, **options: bool) -> DataFrame:
     entries = reviews.review_entries(inputs, settings.as_of)
-    return snapshot.update_from_reviews(rows, entries, settings.text_match, **options)
+    return snapshot.update_from_reviews(materialize(rows), entries, settings.text_match, **options)
 
 
 def _single_extract(spark: SparkSession, data: Data, source: str, settings: Settings) -> DataFrame:

@@ -83,7 +83,8 @@ def learned_review_linkage(
     linked = reviews.join(best, "case_id", "left")
 
     scores = linked.where(training.in_split("holdout")).agg(
-        F.count("*").alias("holdout_reviews"), F.avg(F.zeroifnull("label")).alias("holdout_accuracy")
+        F.count("*").alias("holdout_reviews"),
+        F.avg(F.zeroifnull("label")).alias("holdout_accuracy"),
     )
     folder = output_folder(spark, output)
     training.store_model(folder / "linkage_model", model, **scores.first().asDict())
@@ -105,11 +106,12 @@ def _known_loans(inputs: Inputs, settings: Settings) -> DataFrame:
     nearest = [~F.col("is_open"), F.abs(F.col("date_key").cast("long") - settings.date_key)]
     facts = ["is_open", "formatted_id", "category", "lien_position", "curr_fico"]
     latest = materialize(first_per_key(ledger, identity, nearest, facts))
-    valued = with_system_values(latest.withColumnRenamed("review_key", "known_as"), inputs, settings)
-    valued = valued.withColumns(
+    latest = latest.withColumnRenamed("review_key", "known_as")
+    valued = with_system_values(latest, inputs, settings).withColumns(
         {**usable_values(), "review_key": F.col("known_as"), "second_id": fold("formatted_id")}
     )
-    return first_per_key(valued, identity, CREDIT_FIELDS, [*CREDIT_FIELDS, "second_id", "is_open"])
+    known = first_per_key(valued, identity, CREDIT_FIELDS, [*CREDIT_FIELDS, "second_id", "is_open"])
+    return known.withColumn("entry_id", F.monotonically_increasing_id())
 
 
 def _cases(reviews: DataFrame, loans: DataFrame, settings: Settings) -> DataFrame:
@@ -177,16 +179,14 @@ def _clues(letters: str) -> Column:
 
 def _candidates(reviews: DataFrame, loans: DataFrame) -> DataFrame:
     """Each review beside every ``loan`` that one of its clues singles out."""
-    named = loans.where(F.isnotnull("account_id")).withColumns(
-        {"loan": F.struct(*loans.columns), "letters": _letters("review_key")}
-    )
+    named = loans.where(F.isnotnull("account_id")).withColumn("letters", _letters("review_key"))
+    # Of one loan's several review keys, an open one is preferred.
+    entry = F.coalesce(F.min(F.when(F.col("is_open"), F.col("entry_id"))), F.min("entry_id"))
     singled_out = (
-        project(named, "loan", clue=_clues("letters"))
+        project(named, "entry_id", "is_open", owner=F.xxhash64(*LOAN), clue=_clues("letters"))
         .groupBy("clue")
-        .agg(F.min("loan").alias("loan"), F.max("loan").alias("last"))
-        .where(F.col("loan.account_id") == F.col("last.account_id"))
-        .where(F.equal_null("loan.source_code", "last.source_code"))
-        .drop("last")
+        .agg(entry.alias("entry_id"), (F.min("owner") == F.max("owner")).alias("is_telling"))
+        .where("is_telling")
     )
 
     cases = reviews.withColumn("typed", _letters("written"))
@@ -196,7 +196,9 @@ def _candidates(reviews: DataFrame, loans: DataFrame) -> DataFrame:
     read = balanced_join(cases, Join(materialize(readings), ["typed"]))
     clues = materialize(project(read, "case_id", clue=_clues("target")))
     nominated = balanced_join(clues, Join(singled_out, ["clue"], "inner", unique=True))
-    return nominated.select("case_id", "loan").distinct().join(cases, "case_id")
+    pairs = materialize(nominated.select("case_id", "entry_id").distinct())
+    details = Join(project(loans, "entry_id", loan=F.struct("*")), ["entry_id"], unique=True)
+    return balanced_join(pairs, details).join(cases, "case_id")
 
 
 def _evidence() -> dict[str, Column]:

@@ -55,6 +55,14 @@ def consolidate(rows: DataFrame, text_columns: Sequence[str], match: TextMatch)
     return rows.groupBy(*keys).agg(*spellings).select(*rows.columns)
 
 
+def count_differences(**versions: DataFrame) -> DataFrame:
+    """The rows that the versions do not hold equally often, with a count under each one's name."""
+    tagged = stack(rows.withColumn("_version", F.lit(name)) for name, rows in versions.items())
+    counts = [F.count_if(F.col("_version") == name).alias(name) for name in versions]
+    compared = tagged.groupBy(*tagged.columns[:-1]).agg(*counts)
+    return compared.where(F.least(*versions) != F.greatest(*versions))
+
+
 def one_row_each(labels: Mapping[str | int, Sequence[ColumnOrName]], *names: str) -> Column:
     """A generator of one row per label: the label, then its values, under ``names``."""
     records = []

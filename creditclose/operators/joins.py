@@ -64,8 +64,12 @@ def balanced_join(left: DataFrame, *joins: Join, spread_by: Sequence[str] = ())
     result = left.withColumns(
         {name: _deal(spread, on, left_hot[on]) for on, name in slice_names.items()}
     )
+    is_few_rows = bool(shuffled) and fits_broadcast(left)
     for index, join in enumerate(joins):
         table, on = join.rows, list(join.on)
+        if index in shuffled and is_few_rows and join.how != "inner":
+            # Spark cannot broadcast the kept side of a join, but its keys can thin the table.
+            table = table.join(left.select(*on).distinct(), on, "semi")
         if index in shuffled and join.on in slice_names:
             on.append(slice_names[join.on])
             table = table.withColumn(on[-1], _copy(join.on, left_hot[join.on]))

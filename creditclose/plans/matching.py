@@ -30,13 +30,12 @@ def rows_per_key(table: DataFrame, key: str, count_name: str, match: TextMatch)
 
 def match_counts(inputs: Inputs, settings: Settings) -> DataFrame:
     """Open ledger rows with their keys and, under each name in ``MATCH_KEYS``, their matches."""
-    match = settings.text_match
+    loans, match = keyed_open_loans(inputs.open()["loans"], settings), settings.text_match
     reviews = month_end_reviews(inputs, settings).withColumnRenamed("account_id", "review_key")
     joins = []
     for name, key in sorted(MATCH_KEYS.items(), key=lambda item: item[1]):
         table = reviews if name == "reviews" else inputs[name]
         joins.append(Join(rows_per_key(table, key, name, match), [key], unique=True))
-    loans = keyed_open_loans(inputs["loans"], settings)
     return join_loans(loans, *joins).fillna(0, list(MATCH_KEYS))
 
 

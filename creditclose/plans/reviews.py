@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from creditclose.operators.joins import Join
 from creditclose.operators.lookup import as_lookup
 from creditclose.settings import Settings
 from creditclose.sources.inputs import Inputs
-from creditclose.sources.schemas import REVIEW_FIELDS, REVIEW_LISTS, ReviewList
+from creditclose.sources.schemas import REVIEW_FIELDS, REVIEW_LISTS, REVIEW_TABLES, ReviewList
 
 REVIEW_COLUMNS = (*REVIEW_FIELDS, "source_code")
 REVIEW_TEXT = ("account_id", "formatted_id", "check_status")
@@ -34,9 +33,10 @@ def conform_list(rows: DataFrame, review_list: ReviewList) -> DataFrame:
     return conform(rows, {**review_list.columns, **landing}, {"source_code": review_list.code})
 
 
-def review_entries(tables: Inputs | Mapping[str, DataFrame], *month_ends: date) -> DataFrame:
+def review_entries(inputs: Inputs, *month_ends: date) -> DataFrame:
     """Every row of the three lists, of the given month-ends or of all. Works on streams too."""
-    entries = stack(conform_list(tables[item.table], item) for item in REVIEW_LISTS)
+    inputs.open(REVIEW_TABLES)
+    entries = stack(conform_list(inputs[item.table], item) for item in REVIEW_LISTS)
     if not month_ends:
         return entries
     return entries.where(F.col("period_suffix").isin([to_suffix(day) for day in month_ends]))

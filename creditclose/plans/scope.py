@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditclose.functions.keys import KEY_NAMES, ledger_key
-from creditclose.functions.periods import is_month_end, to_date_key
+from creditclose.functions.periods import from_date_key, is_month_end, to_date_key
 from creditclose.functions.text import TextMatch
 from creditclose.operators.joins import Join, balanced_join
 from creditclose.settings import Settings
@@ -62,6 +62,12 @@ def open_loan_history(loans: DataFrame, settings: Settings) -> DataFrame:
     return loans.where(is_month_end("date_key")).where(is_reported(settings))
 
 
+def month_ends_in(loans: DataFrame) -> list[date]:
+    """The month-ends that occur in the ledger rows, oldest first; at most 1,200."""
+    keys = loans.select("date_key").distinct().where(is_month_end("date_key"))
+    return sorted(from_date_key(row.date_key) for row in keys.collect())
+
+
 def with_keys(loans: DataFrame, match: TextMatch, names: Iterable[str] = KEY_NAMES) -> DataFrame:
     """Add the named keys in the form in which they are compared."""
     return loans.withColumns({name: match.key(ledger_key(name, match)) for name in names})

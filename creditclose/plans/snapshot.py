@@ -110,14 +110,15 @@ def match_loans(
 def matched_loans(inputs: Inputs, settings: Settings, month_ends: Sequence[date] = ()) -> DataFrame:
     """``match_loans`` for the open loans of the given month-ends, or of the settings' own."""
     month_ends = month_ends or [settings.as_of]
-    loans = inputs["loans"].where(at_period(*month_ends)).where(is_reported(settings))
+    loans = inputs.open()["loans"].where(at_period(*month_ends)).where(is_reported(settings))
     return match_loans(loans, review_entries(inputs, *month_ends), inputs, settings)
 
 
 def reviewed_loans(inputs: Inputs, settings: Settings) -> DataFrame:
     """Only the open loans that have a review, with their system values beside the review's."""
+    loans = open_loans(inputs.open()["loans"], settings)
     reviewed = review_join(review_entries(inputs, settings.as_of), settings.text_match, "inner")
-    return with_system_values(open_loans(inputs["loans"], settings), inputs, settings, reviewed)
+    return with_system_values(loans, inputs, settings, reviewed)
 
 
 def fill_from_own_review(matched: DataFrame) -> DataFrame:

@@ -5,4 +5,5 @@ FROM (SELECT 'origination' AS lookup_name, customer_key AS stored_key, min_fico
       FROM origination
       UNION ALL SELECT 'loan_facts', loan_key, NULL, ltv, cltv FROM loan_facts
       UNION ALL SELECT 'employee_facts', customer_key, NULL, ltv, cltv FROM employee_facts
-      UNION ALL SELECT 'collateral', collateral_key, guarantor_fico, final_ltv, NULL FROM collateral)
+      UNION ALL
+      SELECT 'collateral', collateral_key, guarantor_fico, final_ltv, NULL FROM collateral)

@@ -126,5 +126,5 @@ def highest_ltv_loans(
 
 
 def _ratio(part: Column, whole: Column) -> Column:
-    """Divides exact sums as doubles, since decimal division would round; null if ``whole`` is 0."""
+    """Divides as doubles, since decimal division would lose digits; null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

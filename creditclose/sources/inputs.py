@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
+from pyspark import InheritableThread
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +58,29 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return enforce(self._stored(name), name, SCHEMAS[name])
 
-    def check(self, names: Iterable[str] = CLOSE_INPUTS, as_of: date | None = None) -> Inputs:
+    def open(self, names: Sequence[str] = CLOSE_INPUTS) -> Inputs:
+        """Open tables ahead of use and side by side, since each waits for a listing and a schema.
+
+        A table that cannot be opened raises its error when it is used.
+        """
+
+        def open_early(name: str) -> None:
+            with suppress(InputError):
+                self._stored(name)
+
+        threads = [InheritableThread(open_early, args=[n]) for n in names if n not in self._opened]
+        for thread in threads:
+            thread.start()
+        for thread in threads:
+            thread.join()
+        return self
+
+    def check(self, names: Sequence[str] = CLOSE_INPUTS, as_of: date | None = None) -> Inputs:
         """Raise ``InputError`` now for a missing table or column or an unconvertible value.
 
         With ``as_of``, a list that is kept as one table per month-end must have that month's.
         """
+        self.open(names)
         for name in names:
             check_values(self._stored(name), name, SCHEMAS[name])
             place = self._locations[name]
@@ -71,8 +91,11 @@ class Inputs:
     def loaded_before(self, cutoff: datetime, names: Iterable[str]) -> Inputs:
         """The inputs with the named tables as they stood at an earlier time."""
         early = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-        replaced = {name: self[name].where(early) for name in names}
-        return Inputs(self.spark, {**self._locations, **self._opened, **replaced})
+        return self.replacing(**{name: self[name].where(early) for name in names})
+
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The inputs with other rows in place of some tables."""
+        return Inputs(self.spark, {**self._locations, **self._opened, **tables})
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream of its present and future rows."""

@@ -17,6 +17,7 @@ from creditclose.plans.snapshot import snapshot_columns, with_system_values
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.folders import PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
+from creditclose.sources.schemas import LOOKUP_KEYS
 from creditclose.sources.tables import Table
 from creditclose.streaming.runner import (
     CATCH_UP,
@@ -63,7 +64,6 @@ def stream_review_progress(
         account=F.explode(accounts),
         is_incomplete=F.greatest(*map(F.isnull, ["account_id", *CREDIT_FIELDS])),
     )
-    totals = [F.count("*").alias("review_rows"), F.count_if("is_incomplete").alias("incomplete_rows")]
 
     def update_counts(groups: DataFrame, batch_id: int) -> None:
         if not is_due(table, batch_id):
@@ -82,7 +82,12 @@ def stream_review_progress(
         )
         table.replace(current, batch=batch_id)
 
-    groups = tracked_groups(entries, [*day, "account"], *totals)
+    groups = tracked_groups(
+        entries,
+        [*day, "account"],
+        F.count("*").alias("review_rows"),
+        F.count_if("is_incomplete").alias("incomplete_rows"),
+    )
     run_stream(groups, update_counts, table.root / "checkpoint", pace)
     return table.read()
 
@@ -112,10 +117,11 @@ def stream_review_backfill(
     )
 
     if not table.exists:
-        from_systems = [c for c in snapshot_columns(settings) if c not in ("check_status", "included")]
+        loans = open_loans(inputs.check(["loans", *LOOKUP_KEYS])["loans"], settings)
+        resolved = with_system_values(loans, inputs, settings)
         target = project(
-            with_system_values(open_loans(inputs["loans"], settings), inputs, settings),
-            *from_systems,
+            resolved,
+            *(name for name in snapshot_columns(settings) if name in resolved.columns),
             "review_key",
             review=F.lit(None).cast(dict(entries.dtypes)["review"]),
             bucket=bucket,

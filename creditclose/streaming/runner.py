@@ -54,7 +54,8 @@ def feed(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
 
 def review_feed(inputs: Inputs, pace: Pace, *month_ends: date) -> DataFrame:
     """The three review lists as one stream of entries."""
-    return review_entries({name: feed(inputs, name, pace) for name in REVIEW_TABLES}, *month_ends)
+    streams = {name: feed(inputs, name, pace) for name in REVIEW_TABLES}
+    return review_entries(inputs.replacing(**streams), *month_ends)
 
 
 def tracked_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -64,7 +64,7 @@ def stream_sheet_intake(
 
 
 def _fingerprint() -> Column:
-    """A digest of list, period and content, so that whole sheets need not be shuffled."""
+    """A digest of list, period and content, so that whole sheets need not be kept or compared."""
     parts = (F.sha2(name, 256) for name in ("list_code", "period_suffix", "content"))
     return F.sha2(F.concat_ws("", *parts), 256).alias("fingerprint")
 

@@ -14,12 +14,13 @@ from creditclose.sources.schemas import REVIEW_LISTS
 from tests.building import loan, review, review_lists, sheet
 
 NBSP, CLEF = "\N{NO-BREAK SPACE}", "\N{MUSICAL SYMBOL G CLEF}"
+WIDE_ID = f"{CLEF}1-71234{CLEF}-é"
 
 MONTH_ENDS = [20171231] * 8 + [20171130] * 4 + [20171031, 20171031, 20170831, 20180131, 20160229]
 ODD_DATE_KEYS = [None, -1, 0, 20171230, 20170229, 20160228, 20171331, 19991231, 21000131, 2**31 - 1]
 SUFFIXES = ["123117"] * 8 + ["113017"] * 3 + ["103117", "022916", "013118", "053117"]
 ODD_SUFFIXES = ["", "123117 ", "123117\n", "022917", "999999", "+23117", "a/b=c", "é"]
-ODD_IDS = ["", " ", "01-7", "123", "00-00000000", "01-10000001\n", f"{CLEF}1-71234{CLEF}-é", "01-7 "]
+ODD_IDS = ["", " ", "01-7", "123", "00-00000000", "01-10000001\n", WIDE_ID, "01-7 "]
 SCORES = [None, None, 0, 299, 300, 619, 620, 650, 700, 739, 740, 850, 851, 2**31 - 1, -(2**31)]
 RATIOS = [None, None, *map(Decimal, "0 -3 1.9999 2 60 80 80.0001 100 200 99999.9999".split())]
 BALANCES = [None, *map(Decimal, "0 -5 0.01 250000 9999999.99 10000000 9999999999999999.99".split())]
@@ -81,7 +82,8 @@ def tables(seed: int, loans: int = 900) -> dict[str, list]:
         return entry | ({"formatted_id": dirty(pick(ids))} if code == "AFS" else {})
 
     def some_content(headers: list[str]) -> str | None:
-        titles = rng.sample(headers, len(headers)) + mostly([[]], [['"Notes, if any"'], headers[:1]])
+        titles = rng.sample(headers, len(headers))
+        titles += mostly([[]], [['"Notes, if any"'], headers[:1]])
         lines = [",".join(mostly([title], [title.upper(), f'"{title}"', " x"]) for title in titles)]
         for _ in range(rng.randrange(8)):
             width = len(titles) + mostly([0], [-1, 1, -len(titles)])

@@ -31,7 +31,7 @@ def test_a_missing_input_is_reported_without_a_trace(spark, capsys):
     assert "loans cannot be read from /no/such/ledger" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("arguments", [[], ["--input", "ledger=x"], ["--data", "/", "--as-of", "2017-12-01"]])
+@pytest.mark.parametrize("arguments", ["", "--input ledger=x", "--data / --as-of 2017-12-01"])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
-        main(["reconcile", *arguments])
+        main(["reconcile", *arguments.split()])

@@ -18,7 +18,7 @@ def origination(spark, select: str) -> Inputs:
     return Inputs(spark, {"origination": spark.sql(f"SELECT {select}")})
 
 
-def test_inputs_may_be_catalog_tables_other_formats_and_monthly_lists(spark, example_data, tmp_path):
+def test_catalog_tables_other_formats_and_monthly_lists(spark, example_data, tmp_path):
     example, data = Inputs(spark, example_data), locations_in(example_data)
     spark.sql("CREATE DATABASE IF NOT EXISTS bank")
     example["loans"].write.partitionBy("date_key").saveAsTable("bank.ledger")
@@ -39,7 +39,8 @@ def test_inputs_may_be_catalog_tables_other_formats_and_monthly_lists(spark, exa
             data[item.table] = f"{tmp_path}/il_{{period}}"
         else:
             imported.write.saveAsTable(f"bank.{item.code}_123117")
-            imported.withColumn("Current FICO", F.lit(1)).write.saveAsTable(f"bank.{item.code}_113017")
+            november = imported.withColumn("Current FICO", F.lit(1))
+            november.write.saveAsTable(f"bank.{item.code}_113017")
             data[item.table] = f"bank.{item.code}_{{period}}"
 
     inputs = Inputs(spark, data).check(as_of=date(2017, 12, 31))

@@ -1,5 +1,7 @@
 """Balanced joins return what plain joins do, and keep hot keys from filling one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,12 @@ def test_joins_on_one_key_share_a_shuffle(spark):
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(ValueError, match="same type"):
         balanced_join(keyed(spark, 1, "id"), Join(spark.range(1).toDF("k"), ["k"]))
+
+
+def test_a_few_left_rows_thin_a_large_table_before_it_is_shuffled(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10k")
+    left = keyed(spark, 9, "NULLIF(id, 5)", a="id")
+    table = keyed(spark, ROWS, "id % 3 * id", b="id")
+    joined = balanced_join(left, Join(table, ["k"]))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
+    assert_same(joined, left.join(table, "k", "left"))

@@ -28,8 +28,8 @@ def defined(folder, name: str) -> pd.DataFrame:
 
 def beside_book(result, folder) -> pd.DataFrame:
     """The result with each loan's plausible values; it must have one row for every loan."""
-    book = defined(folder, "usable_book")
-    rows = result.toArrow().to_pandas().merge(book, on=LOAN, suffixes=("_shown", ""), validate="1:1")
+    found, book = result.toArrow().to_pandas(), defined(folder, "usable_book")
+    rows = found.merge(book, on=LOAN, suffixes=("_shown", ""), validate="1:1")
     assert len(rows) == len(book)
     return rows
 
@@ -92,15 +92,17 @@ def test_segments_are_tighter_than_score_bands(spark, sample_data, tmp_path):
 
 
 def test_anomalies_are_judged_among_peers(spark, tmp_path):
-    ratios = {f"home{n}": 70 + n % 10 for n in range(60)} | {f"car{n}": 120 + n % 10 for n in range(60)}
+    ratios = {f"home{n}": 70 + n % 10 for n in range(60)}
+    ratios |= {f"car{n}": 120 + n % 10 for n in range(60)}
     ratios |= {"home-odd": 125, "car-odd": 75}
     data = write_tables(
         tmp_path,
         loans=[loan(name, "01-1" + name, category=name[:3]) for name in ratios],
         loan_facts=[("01-1" + name, ratio, None) for name, ratio in ratios.items()],
     )
-    flagged = {row.account_id: row.deviation > 0 for row in credit_value_anomalies(spark, data).collect()}
-    assert flagged == {"HOME-ODD": True, "CAR-ODD": False}
+    flagged = credit_value_anomalies(spark, data).collect()
+    is_too_high = {row.account_id: row.deviation > 0 for row in flagged}
+    assert is_too_high == {"HOME-ODD": True, "CAR-ODD": False}
 
 
 def test_linkage_uses_values_to_choose_among_similar_ids(spark, tmp_path):
@@ -140,7 +142,8 @@ def test_linkage_on_the_sample_data(spark, sample_data, tmp_path):
 @pytest.mark.parametrize("data_set", ["awkward_data", "example_data", "empty_data"])
 def test_dirty_tiny_and_empty_books_lose_no_loan(spark, request, data_set):
     folder = request.getfixturevalue(data_set)
-    assert beside_book(impute_orig_fico(spark, folder), folder).fico_estimate.between(300, 850).all()
+    imputed = beside_book(impute_orig_fico(spark, folder), folder)
+    assert imputed.fico_estimate.between(300, 850).all()
     risks = beside_book(predict_review_differences(spark, folder), folder)
     assert risks.probability.between(0, 1).all()
     assert all(0 <= row.segment < 6 for row in credit_segments(spark, folder).collect())

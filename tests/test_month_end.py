@@ -94,11 +94,11 @@ def test_commercial_categories_and_balance_are_options(spark, example_data):
 def test_staged_results_replace_earlier_ones(spark, example_data):
     month_end.consolidate_reviews(spark, example_data)
     month_end.build_credit_snapshot(spark, example_data)
-    assert (spark.table("reviews").count(), spark.table("credit_snapshot").count()) == (10, 11)
+    assert (spark.table("reviews").count(), spark.table("snapshot").count()) == (10, 11)
 
     month_end.build_credit_snapshot(spark, example_data, settings=Settings(as_of=NOVEMBER))
-    assert accounts(spark.table("credit_snapshot")) == ["A11"]
-    assert unstage(spark, "credit_snapshot") and not unstage(spark, "credit_snapshot")
+    assert accounts(spark.table("snapshot")) == ["A11"]
+    assert unstage(spark, "snapshot") and not unstage(spark, "snapshot")
 
 
 def test_report_files_are_in_order_by_name(spark, awkward_data, tmp_path, set_conf):
@@ -157,8 +157,12 @@ def test_a_rerun_touches_only_its_own_month_end(spark, example_data, empty_data,
 def test_catching_up_resumes_after_a_half_written_month_end(spark, tmp_path, monkeypatch):
     data, output = write_tables(tmp_path / "data", **TABLES), tmp_path / "output"
     publish = Table.publish
+
+    def publish_only_the_first(table, *draft, **notes):
+        return fail() if table.exists else publish(table, *draft, **notes)
+
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Table, "publish", lambda t, *a, **k: (fail if t.exists else publish)(t, *a, **k))
+        patch.setattr(Table, "publish", publish_only_the_first)
         periods.reconcile_all_periods(spark, data, output=output, months_per_pass=1)
     stopped = periods.snapshot_history(spark, output)
     assert periods.finished_month_ends(stopped) == {NOVEMBER: 1}

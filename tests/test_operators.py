@@ -88,8 +88,9 @@ def test_all_short_texts_find_exactly_their_neighbours(spark):
         head, tail = text[:place], text[place:]
         edits = {"insert": head + letter + tail}
         if tail:
-            swapped = head + tail[1:2] + tail[0] + tail[2:]
-            edits |= {"delete": head + tail[1:], "replace": head + letter + tail[1:], "swap": swapped}
+            edits["delete"] = head + tail[1:]
+            edits["replace"] = head + letter + tail[1:]
+            edits["swap"] = head + tail[1:2] + tail[0] + tail[2:]
         expected |= {(text, to, kind) for kind, to in edits.items() if to != text and len(to) < 5}
 
     rows = frame(spark, [(text,) for text in texts], text="string")

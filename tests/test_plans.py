@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
 
 def ledger_scans(rows) -> list[str]:
-    return [block for block in plan_of(rows, "formatted").split("\n\n") if "/loans.parquet" in block]
+    return [node for node in plan_of(rows, "formatted").split("\n\n") if "/loans.parquet" in node]
 
 
 def test_the_close_is_five_equi_joins_over_one_pruned_scan(spark, sample_data):

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,8 +30,9 @@ NOT_STREAMED = {
 }
 
 
-def stop_at_batch_commit(patch, *, after: bool) -> None:
-    """Fail the next batch just before, or just after, its first table commit."""
+@contextmanager
+def stopped_at_commit(*, after: bool):
+    """Expect the stream to fail just before, or just after, its next batch's first commit."""
     commit = Output._commit
 
     def stopping(self, folders, schema, notes):
@@ -38,11 +41,13 @@ def stop_at_batch_commit(patch, *, after: bool) -> None:
         if "batch" in notes:
             raise RuntimeError("stopped")
 
-    patch.setattr(Output, "_commit", stopping)
+    with patch.object(Output, "_commit", stopping):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            yield
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_stops(spark, tmp_path, monkeypatch, name):
+def test_shuffled_batches_with_stops(spark, tmp_path, name):
     data, output = tmp_path / "data", tmp_path / "output"
     tables = awkward.tables(seed=2)
     for rows in tables.values():
@@ -56,8 +61,7 @@ def test_shuffled_batches_with_stops(spark, tmp_path, monkeypatch, name):
     assert_as_defined(STREAMS[name](spark, data, output=output), name, data)
     land(1)
     for after in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            stop_at_batch_commit(patch, after=after)
+        with stopped_at_commit(after=after):
             STREAMS[name](spark, data, output=output)
     land(2)
     for _ in range(2):
@@ -94,12 +98,11 @@ def test_a_newer_review_replaces_fills_and_rewrites_only_its_bucket(spark, tmp_p
     assert len(files - later_files) == 1 < len(files)
 
 
-def test_the_lines_of_a_resent_sheet_are_stored_once(spark, tmp_path, monkeypatch):
+def test_the_lines_of_a_resent_sheet_are_stored_once(spark, tmp_path):
     content = "Account #,Original LTV Used,Original FICO,Current FICO,CHECKED\n007,,,,\nbad"
     data, output = tmp_path / "data", tmp_path / "out"
     write_tables(data, review_sheets=[sheet(5, content), sheet(6, content)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_at_batch_commit(patch, after=True)
+    with stopped_at_commit(after=True):
         stream_sheet_intake(spark, data, output=output)
     write_tables(data, review_sheets=[sheet(2, content)])
 

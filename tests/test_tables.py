@@ -39,7 +39,8 @@ def test_partition_values_and_notes_survive(table, reopen):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, reopen):
-    failing = table.read().withColumn("id", F.when(F.col("id") > 3, F.raise_error("x")).otherwise(0))
+    last_row_fails = F.when(F.col("id") > 3, F.raise_error("stopped")).otherwise(0)
+    failing = table.read().withColumn("id", last_row_fails)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(failing, note="second")
     assert (bag(reopen().read()), reopen().notes) == (Counter(ROWS), {"note": "first"})

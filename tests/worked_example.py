@@ -15,7 +15,9 @@ TABLES = {
         # An empty employee ratio hides the standard one.
         loan("A04", "01-10000004", curr_fico=720),
         # No category and no lien; a zero is a value; a review without a status still counts.
-        loan("A05", "01-10000005", source_code="IL", category=None, curr_fico=0, lien_position=None),
+        loan(
+            "A05", "01-10000005", source_code="IL", category=None, curr_fico=0, lien_position=None
+        ),
         # The employee's combined ratio; a status in another spelling; a failed review counts.
         loan("A06", "01-10000006", source_code="IL", loan_status="open ", lien_position=2),
         # On two lists, so reported twice.
