@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,10 +61,9 @@ def balanced_join(left: DataFrame, *joins: Join, spread_by: Sequence[str] = ())
     left_hot, right_hot = _find_hot_keys(left, shuffled)
 
     slice_names = {on: f"_slice_{n}" for n, (on, hot) in enumerate(left_hot.items()) if hot}
-    spread = spread_by or left.columns
-    result = left.withColumns(
-        {name: _deal(spread, on, left_hot[on]) for on, name in slice_names.items()}
-    )
+    result = left
+    for on, name in slice_names.items():
+        result = result.withColumn(name, _deal(scatter(left, spread_by), on, left_hot[on]))
     is_few_rows = bool(shuffled) and fits_broadcast(left)
     for index, join in enumerate(joins):
         table, on = join.rows, list(join.on)
@@ -88,13 +88,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def scatter(columns: Sequence[str]) -> Column:
-    """A hash that separates rows, and separates identical rows that lie in different partitions.
+def scatter(rows: DataFrame, columns: Sequence[str] = ()) -> Column:
+    """A hash of the columns, by default all, and of where the row lies, to separate copies too.
 
-    It does not depend on the order of rows within a partition, so a task that is rerun after an
-    executor was lost sends every row to the same place as before.
+    Unlike a random number it does not depend on the order in which rows reach a task, so a task
+    that is rerun after an executor was lost sends every row to the same place as before.
     """
-    return F.xxhash64(F.spark_partition_id(), *columns)
+    return F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *(columns or rows.columns))
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    """The row's number in its Parquet file, or 0 if it does not come straight from one."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    is_numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
+    return metadata["row_index"] if is_numbered else F.lit(0)
 
 
 def _prepared(left: DataFrame, join: Join) -> Join:
@@ -117,7 +127,7 @@ def _join_dealt_table(
 ) -> DataFrame:
     """Join with the table's own hot keys dealt into slices, and their left rows copied."""
     dealt = table.withColumns(
-        {"_table_slice": _deal(join.rows.columns, join.on, hot), "_found": F.lit(True)}
+        {"_table_slice": _deal(scatter(join.rows), join.on, hot), "_found": F.lit(True)}
     )
     copied = left.withColumn("_table_slice", _copy(join.on, hot))
     # A hot key was seen in the table, so a copy that meets an empty slice is not a miss.
@@ -133,10 +143,10 @@ def _slices(on: Sequence[str], hot: HotKeys) -> Column:
     return F.when(key.isin(list(hot)), slices[key]).otherwise(1)
 
 
-def _deal(spread: Sequence[str], on: Sequence[str], hot: HotKeys) -> Column:
+def _deal(row_hash: Column, on: Sequence[str], hot: HotKeys) -> Column:
     """One slice of the row's key."""
     slices = _slices(on, hot)
-    return F.when(slices > 1, F.pmod(scatter(spread), slices).cast("int")).otherwise(0)
+    return F.when(slices > 1, F.pmod(row_hash, slices).cast("int")).otherwise(0)
 
 
 def _copy(on: Sequence[str], hot: HotKeys) -> Column:

@@ -46,5 +46,5 @@ def with_rank(rows: DataFrame, sort_key: Column, name: str) -> DataFrame:
 
 def in_file_order(rows: DataFrame, key: str) -> DataFrame:
     """Sorted across partitions like ``orderBy``, except that a large tie may span several."""
-    spread = rows.withColumn("_spread", scatter(rows.columns))
+    spread = rows.withColumn("_spread", scatter(rows))
     return spread.repartitionByRange(key, "_spread").drop("_spread").sortWithinPartitions(key)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.ranking import in_file_order, with_rank
+from creditclose.sources.staging import materialize
 from tests.comparing import plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -61,6 +63,14 @@ def test_a_third_of_the_left_rows_is_spread(spark, key, value):
     assert largest_share(balanced_join(left, Join(table, ["k"]))) < 0.12
 
 
+def test_identical_rows_within_one_file_are_spread(spark):
+    copies = materialize(keyed(spark, ROWS, "id % 3 * id", a="1").coalesce(1))
+    others = keyed(spark, ROWS, "id", b="id")
+    assert largest_share(balanced_join(copies, Join(others, ["k"]))) < 0.1
+    assert largest_share(balanced_join(others, Join(copies, ["k"]))) < 0.1
+    assert largest_share(in_file_order(with_rank(copies, F.col("k"), "rank"), "rank")) < 0.1
+
+
 def test_a_third_of_the_table_is_spread(spark):
     left, table = keyed(spark, ROWS, "id", a="id"), keyed(spark, ROWS, "id % 3 * id", b="id")
     assert largest_share(balanced_join(left, Join(table, ["k"]))) < 0.1
