@@ -40,16 +40,20 @@ def scan_period_table(spark: SparkSession, data: Data, settings: Settings = DEFA
     return reviews.review_entries(Inputs(spark, data), settings.as_of)
 
 
-def stage_result(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the month-end's open loans as the view ``open_loans``, and read them by that name."""
-    stage(scope.open_loans(Inputs(spark, data)["loans"], settings), "open_loans")
-    return spark.table("open_loans")
+def stage_result(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, name: str = "open_loans"
+) -> DataFrame:
+    """Keep the month-end's open loans as the session view ``name``, and read them by that name."""
+    stage(scope.open_loans(Inputs(spark, data)["loans"], settings), name)
+    return spark.table(name)
 
 
-def replace_result(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
-    """Roll the view ``open_loans`` from the previous month-end to this one; nothing old remains."""
-    stage_result(spark, data, replace(settings, as_of=settings.previous_month_end))
-    return stage_result(spark, data, settings)
+def replace_result(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, name: str = "current_loans"
+) -> DataFrame:
+    """Roll the view ``name`` from the previous month-end's open loans to this one's."""
+    stage_result(spark, data, replace(settings, as_of=settings.previous_month_end), name)
+    return stage_result(spark, data, settings, name)
 
 
 # The review lists

@@ -14,6 +14,7 @@ from creditclose.functions.text import TextMatch, fold, folded
 from creditclose.operators.conform import one_row_each, project, stack
 from creditclose.operators.quantiles import describe_by_histogram
 from creditclose.plans.scope import open_loan_history, with_keys
+from creditclose.session import shuffle_partitions
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.folders import PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
@@ -99,10 +100,9 @@ def approx_hot_keys(spark: SparkSession, data: Data, *, one_in: int = 1000) -> D
     """
     loans = Inputs(spark, data)["loans"]
     keys = with_keys(loans, TextMatch.FOLDED).select(*KEY_NAMES)
-    # One summary per core rather than per file keeps their final merge small.
-    frequent = keys.coalesce(spark.sparkContext.defaultParallelism).freqItems(
-        list(KEY_NAMES), support=0.9 / one_in
-    )
+    # Summaries per task slot rather than per file keep their final merge small.
+    slots = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    frequent = keys.coalesce(slots).freqItems(list(KEY_NAMES), support=0.9 / one_in)
     suspects = frequent.select(
         one_row_each({name: [f"{name}_freqItems"] for name in KEY_NAMES}, "key_name", "values")
     ).select("key_name", F.explode("values").alias("key_value"))

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditclose.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # Slices are hashed to tasks, so they are cut smaller than a task to even out collisions.
@@ -195,7 +197,7 @@ def _frequent_keys(sample: DataFrame) -> dict[int, dict[int, int]]:
         .collect()
     )
     totals = {side: count for side, key, count, _ in counts if key is None}
-    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(sample.sparkSession)
 
     hot: dict[int, dict[int, int]] = defaultdict(dict)
     for side, key, count, _ in counts:

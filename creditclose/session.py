@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "creditclose", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -28,6 +28,9 @@ _NUMBERS = {
 
 EMPTY_SHEET = "empty_sheet"
 
+# The lines of a longer sheet are spread over all tasks; other sheets are parsed where they lie.
+LONG_SHEET_BYTES = 256 * 1024
+
 
 def read_lines(sheets: DataFrame) -> DataFrame:
     """One row per non-empty data line, and one with ``line_no`` 0 for a sheet without content.
@@ -36,28 +39,14 @@ def read_lines(sheets: DataFrame) -> DataFrame:
     fields. ``reason`` is null for an accepted line; ``raw_line`` is kept only for the others.
     """
     carried = [name for name in sheets.columns if name != "content"]
-    text = F.regexp_replace(F.coalesce("content", F.lit("")), "^\N{BYTE ORDER MARK}", "")
-    places = {f"{field}_at": F.array_position("titles", _title(field)) for field in REVIEW_FIELDS}
-    headed = (
-        project(
-            sheets,
-            *carried,
-            is_empty=F.coalesce(F.col("content") == "", F.lit(True)),
-            lines=F.split(text, r"\r?\n"),
-        )
-        .withColumn("titles", F.transform(_cells(F.get("lines", 0)), lambda x: F.upper(_value(x))))
-        .withColumns({**places, "width": F.array_size("titles")})
-    )
+    is_long = F.zeroifnull(F.octet_length("content")) > LONG_SHEET_BYTES
+    spread = _split(sheets.where(is_long), carried).repartition(*carried, "index")
+    fields = {field: _value(F.get("cells", f"{field}_at")) for field in REVIEW_FIELDS}
     lines = (
-        headed.select("*", F.posexplode("lines").alias("index", "line"))
-        .where(F.col("is_empty") | ((F.col("index") > 0) & (F.col("line") != "")))
+        _split(sheets.where(~is_long), carried)
+        .union(spread)
         .withColumn("cells", _cells(F.col("line")))
-        .withColumns(
-            {
-                field: _value(F.get("cells", F.col(f"{field}_at").cast("int") - 1))
-                for field in REVIEW_FIELDS
-            }
-        )
+        .withColumns(fields)
         .withColumn("reason", _reason())
     )
     typed = {field: F.col(field).try_cast(kind) for field, (_, kind) in _NUMBERS.items()}
@@ -86,6 +75,25 @@ def write_sheet(reviews: DataFrame, layout: ReviewList, folder: Folder) -> None:
     )
 
 
+def _split(sheets: DataFrame, carried: list[str]) -> DataFrame:
+    """Each ``line`` with its ``index``, its header's ``width`` and the cell index of each field."""
+    text = F.regexp_replace(F.coalesce("content", F.lit("")), "^\N{BYTE ORDER MARK}", "")
+    titles = F.transform(_cells(F.get("lines", 0)), lambda cell: F.upper(_value(cell)))
+    places = {
+        f"{field}_at": F.array_position("titles", _title(field)).cast("int") - 1
+        for field in REVIEW_FIELDS
+    }
+    is_empty = F.zeroifnull(F.octet_length("content")) == 0
+    return (
+        project(sheets, *carried, is_empty=is_empty, lines=F.split(text, r"\r?\n"))
+        .withColumn("titles", titles)
+        .withColumns({**places, "width": F.array_size("titles")})
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .drop("lines", "titles")
+        .where(F.col("is_empty") | ((F.col("index") > 0) & (F.col("line") != "")))
+    )
+
+
 def _title(field: str) -> Column:
     """The upper-case header of a field on the sheet's list; null for an unknown list."""
     titles = [
@@ -99,7 +107,8 @@ def _cells(line: Column) -> Column:
     """The cells of a line with their quotes, or null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
     cells = F.regexp_extract_all(terminated, F.lit(rf"\G({_CELL}),"), 1)
-    return F.when(terminated.rlike(rf"\A(?:(?:{_CELL}),)*+\z"), cells)
+    is_well_quoted = terminated.rlike(rf"\A(?:(?:{_CELL}),)*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, cells)
 
 
 def _value(cell: Column) -> Column:
@@ -109,7 +118,7 @@ def _value(cell: Column) -> Column:
 
 
 def _reason() -> Column:
-    has_headers = reduce(and_, (F.col(f"{field}_at") > 0 for field in REVIEW_FIELDS))
+    has_headers = reduce(and_, (F.col(f"{field}_at") >= 0 for field in REVIEW_FIELDS))
     reason = (
         F.when(F.col("is_empty"), EMPTY_SHEET)
         .when(~F.coalesce(has_headers, F.lit(False)), "header")

@@ -14,6 +14,7 @@ from creditclose.operators.lookup import fill_missing
 from creditclose.plans.reviews import REVIEW_COLUMNS, REVIEW_PRECEDENCE, REVIEW_TEXT
 from creditclose.plans.scope import open_loans
 from creditclose.plans.snapshot import snapshot_columns, with_system_values
+from creditclose.session import shuffle_partitions
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.folders import PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
@@ -108,7 +109,7 @@ def stream_review_backfill(
     """
     inputs, match = Inputs(spark, data), settings.text_match
     table = Table(output_folder(spark, output) / "live_snapshot" / f"{settings.as_of}", ["bucket"])
-    buckets = table.notes.get("buckets") or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = table.notes.get("buckets") or shuffle_partitions(spark)
     bucket = F.pmod(F.xxhash64("review_key"), F.lit(buckets))
     entries = project(
         review_feed(inputs, pace, settings.as_of).where(F.isnotnull("account_id")),

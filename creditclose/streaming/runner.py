@@ -47,9 +47,11 @@ CATCH_UP = Pace()
 
 def feed(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
     """One input as a stream."""
-    if pace.files_per_batch is None:
-        return inputs.stream(name)
-    return inputs.stream(name, maxFilesPerTrigger=str(pace.files_per_batch))
+    # By default Spark ignores a new file that was written a week before the newest one.
+    options = {"maxFileAge": "36500d"}
+    if pace.files_per_batch is not None:
+        options["maxFilesPerTrigger"] = str(pace.files_per_batch)
+    return inputs.stream(name, **options)
 
 
 def review_feed(inputs: Inputs, pace: Pace, *month_ends: date) -> DataFrame:

@@ -107,12 +107,15 @@ def tables(seed: int, loans: int = 900) -> dict[str, list]:
         )
         for layout in REVIEW_LISTS * 40
     ]
+    # Cases that chance does not produce: misfiled collateral, and one odd score among equals.
+    misfiled = [loan("misfiled", "03-799999-k", category=CATEGORIES[0])] * 2
+    equals = [loan(f"equal{n}", category="Equals", curr_fico=700 if n else 400) for n in range(40)]
     return {
-        "loans": repeated([some_loan() for _ in range(loans)]),
+        "loans": repeated([some_loan() for _ in range(loans)]) + misfiled + equals,
         "origination": lookup(short_keys, 60, SCORES),
         "loan_facts": lookup([f"01-{key}" for key in short_keys] + ODD_IDS, 70, RATIOS, RATIOS),
         "employee_facts": lookup(short_keys, 20, RATIOS, RATIOS),
-        "collateral": lookup(short_keys, 60, SCORES, RATIOS),
+        "collateral": lookup(short_keys, 60, SCORES, RATIOS) + [("0799999K ", None, 70)] * 2,
         **review_lists(*reviews, *respelled),
         "review_sheets": [
             sheet(1000 - number, content, code, period_suffix=suffix, received_at=pick(STAMPS))

@@ -3,6 +3,8 @@
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from creditclose.jobs import sheets
 from creditclose.sources.folders import output_folder
 from creditclose.sources.schemas import REVIEW_FIELDS, SCHEMAS
@@ -71,6 +73,15 @@ def test_a_very_long_remark_is_read_whole(spark):
     assert line.check_status == 'a",' * 100_000
 
 
+def test_one_huge_sheet_is_parsed_by_several_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    huge = sheet(1, "\n".join([HEADER, *(f"{number},,,," for number in range(2, 50_000))]))
+    lines = read_lines(frame(spark, [huge], **SCHEMAS["review_sheets"]))
+    numbered = lines.where("line_no = account_id").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in numbered.collect()]
+    assert sum(sizes) == 49_998 and max(sizes) < 10_000
+
+
 def test_importing_a_sheet_again_replaces_its_lines_wherever_they_were(spark, tmp_path):
     def load(name, *handed_in):
         data = write_tables(tmp_path / name, review_sheets=list(handed_in))

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order, the batching and the stops in between."""
 
+import os
 import random
 from collections import Counter
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from creditclose.sources.folders import output_folder
 from creditclose.sources.schemas import LOOKUP_KEYS, REVIEW_TABLES
 from creditclose.sources.tables import Output, Table
 from creditclose.streaming.ledger import stream_score_drop_alerts
-from creditclose.streaming.reviews import stream_review_backfill
+from creditclose.streaming.reviews import stream_consolidate_reviews, stream_review_backfill
 from creditclose.streaming.runner import STATE_CONF, Pace
 from creditclose.streaming.sheets import stream_sheet_intake
 from tests import awkward
@@ -82,6 +83,18 @@ def test_late_and_restated_scores_raise_and_withdraw_an_alert(spark, tmp_path):
     assert after(loan("A", curr_fico=651, loaded_at=datetime(2018, 3, 1))) == []
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "out"
+    write_tables(data, **review_lists(review("ML", "1")))
+    stream_consolidate_reviews(spark, data, output=output)
+    known = set(data.glob("*/*"))
+    write_tables(data, **review_lists(review("ML", "2"), review("ML", "1 ")))
+    for file in set(data.glob("*/*")) - known:
+        os.utime(file, (1, 1))
+    reviews = stream_consolidate_reviews(spark, data, output=output)
+    assert sorted(row.account_id for row in reviews.collect()) == ["1", "2"]
+
+
 def test_a_newer_review_replaces_fills_and_rewrites_only_its_bucket(spark, tmp_path):
     data = write_tables(tmp_path / "data", loans=[loan(str(n), str(n)) for n in range(40)])
 
