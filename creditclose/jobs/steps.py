@@ -18,9 +18,11 @@ from creditclose.operators.ranking import in_file_order
 from creditclose.plans import reviews, scope, snapshot
 from creditclose.plans.scope import LOAN_IDS
 from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
+from creditclose.sources.folders import PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.schemas import CLOSE_INPUTS, REVIEW_LISTS, SCHEMAS, lookup_values
 from creditclose.sources.staging import materialize, stage
+from creditclose.sources.tables import Table
 
 # Reading and staging
 
@@ -49,11 +51,13 @@ def stage_result(
 
 
 def replace_result(
-    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, name: str = "current_loans"
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output: PathLike | None = None
 ) -> DataFrame:
-    """Roll the view ``name`` from the previous month-end's open loans to this one's."""
-    stage_result(spark, data, replace(settings, as_of=settings.previous_month_end), name)
-    return stage_result(spark, data, settings, name)
+    """Keep the month-end's open loans in the table ``open_loans``, in place of an earlier run's."""
+    table = Table(output_folder(spark, output) / "open_loans", ["date_key"])
+    this_month = [[settings.date_key]]
+    table.replace_partitions(this_month, scope.open_loans(Inputs(spark, data)["loans"], settings))
+    return table.read(this_month)
 
 
 # The review lists

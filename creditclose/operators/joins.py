@@ -60,25 +60,18 @@ def balanced_join(left: DataFrame, *joins: Join, spread_by: Sequence[str] = ())
     """
     joins = [_prepared(left, join) for join in joins]
     shuffled = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.rows)}
-    left_hot, right_hot = _find_hot_keys(left, shuffled)
+    left_hot, table_hot = _find_hot_keys(left, shuffled)
+    few_rows = left if shuffled and fits_broadcast(left) else None
 
-    slice_names = {on: f"_slice_{n}" for n, (on, hot) in enumerate(left_hot.items()) if hot}
-    result = left
-    for on, name in slice_names.items():
-        result = result.withColumn(name, _deal(scatter(left, spread_by), on, left_hot[on]))
-    is_few_rows = bool(shuffled) and fits_broadcast(left)
+    hot_keys = [on for on, hot in left_hot.items() if hot]
+    result = left.withColumns(
+        {_slice_name(on): _deal(scatter(left, spread_by), on, left_hot[on]) for on in hot_keys}
+    )
     for index, join in enumerate(joins):
-        table, on = join.rows, list(join.on)
-        if index in shuffled and is_few_rows and join.how != "inner":
-            # Spark cannot broadcast the kept side of a join, but its keys can thin the table.
-            table = table.join(left.select(*on).distinct(), on, "semi")
-        if index in shuffled and join.on in slice_names:
-            on.append(slice_names[join.on])
-            table = table.withColumn(on[-1], _copy(join.on, left_hot[join.on]))
-        if right_hot.get(index):
-            result = _join_dealt_table(result, table, on, join, right_hot[index])
+        if index in shuffled:
+            result = _sliced_join(result, join, left_hot[join.on], table_hot.get(index), few_rows)
         else:
-            result = result.join(table, on, join.how)
+            result = result.join(join.rows, list(join.on), join.how)
 
     added = [name for join in joins for name in join.rows.columns if name not in join.on]
     return result.select(*left.columns, *added)
@@ -103,10 +96,10 @@ def _place_in_file(rows: DataFrame) -> Column:
     """The row's number in its Parquet file, or 0 if it does not come straight from one."""
     try:
         metadata = rows.metadataColumn("_metadata")
+        offered = rows.select(metadata).schema[0].dataType.names
     except AnalysisException:
         return F.lit(0)
-    is_numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
-    return metadata["row_index"] if is_numbered else F.lit(0)
+    return metadata["row_index"] if "row_index" in offered else F.lit(0)
 
 
 def _prepared(left: DataFrame, join: Join) -> Join:
@@ -124,20 +117,39 @@ def _prepared(left: DataFrame, join: Join) -> Join:
     return replace(join, on=on)
 
 
-def _join_dealt_table(
-    left: DataFrame, table: DataFrame, on: Sequence[str], join: Join, hot: HotKeys
+def _sliced_join(
+    left: DataFrame,
+    join: Join,
+    left_hot: HotKeys,
+    table_hot: HotKeys | None,
+    few_rows: DataFrame | None,
 ) -> DataFrame:
-    """Join with the table's own hot keys dealt into slices, and their left rows copied."""
-    dealt = table.withColumns(
-        {"_table_slice": _deal(scatter(join.rows), join.on, hot), "_found": F.lit(True)}
-    )
-    copied = left.withColumn("_table_slice", _copy(join.on, hot))
+    """One shuffled join of left rows that have already been dealt into their slices."""
+    table, on = join.rows, list(join.on)
+    if table_hot:
+        dealt = _deal(scatter(table), join.on, table_hot)
+        table = table.withColumns({"_table_slice": dealt, "_found": F.lit(True)})
+        left = left.withColumn("_table_slice", _copy(join.on, table_hot))
+        on.append("_table_slice")
+    if few_rows is not None and join.how != "inner":
+        # Spark cannot broadcast the kept side of a join, but its keys can thin the table.
+        table = table.join(few_rows.select(*join.on).distinct(), list(join.on), "semi")
+    if left_hot:
+        table = table.withColumn(_slice_name(join.on), _copy(join.on, left_hot))
+        on.append(_slice_name(join.on))
+
+    joined = left.join(table, on, join.how)
+    if not table_hot:
+        return joined
     # A hot key was seen in the table, so a copy that meets an empty slice is not a miss.
-    is_real = F.isnotnull("_found") | (_slices(join.on, hot) == 1)
-    joined = copied.join(dealt, [*on, "_table_slice"], join.how)
+    is_real = F.isnotnull("_found") | (_slices(join.on, table_hot) == 1)
     return joined.where(is_real).drop("_table_slice", "_found")
 
 
+def _slice_name(on: Sequence[str]) -> str:
+    return "_slice_of_" + "_".join(on)
+
+
 def _slices(on: Sequence[str], hot: HotKeys) -> Column:
     """The number of slices of the row's key."""
     key = F.xxhash64(*on)

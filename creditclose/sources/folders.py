@@ -32,8 +32,13 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``a=*/b=*``."""
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        paths = (item.getPath().toString() for item in self._sorted_matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the pattern."""
+        found = self._sorted_matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
@@ -56,6 +61,9 @@ class Folder:
         if not self._file_system.rename(pending, target._hadoop_path):
             raise FileExistsError(target.path)
 
+    def _sorted_matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -9,6 +9,7 @@ manifest then names the folders that make up the output. Nothing is ever deleted
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from creditclose.operators.conform import no_rows
 from creditclose.operators.joins import Join, balanced_join
 from creditclose.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,9 +49,9 @@ class Output:
         self.root = root
         self._data = root / "data"
         self._manifests = root / "manifests"
-        names = self._manifests.glob("[0-9]*.json")
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        stored = json.loads(self._manifests.read_text(names[-1])) if names else {}
+        latest = self._manifests.last("[0-9]*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
+        stored = json.loads(self._manifests.read_text(latest)) if latest else {}
         self._current = Manifest(**stored)
 
     @property
@@ -91,6 +94,7 @@ class Delivery(Output):
         name = _new_write()
         yield self._data / name
         self._commit([name], None, notes)
+        log.info("delivered %s", self.folder.path)
 
 
 class Table(Output):

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditclose.definitions import definition
+from creditclose.operators import joins
 from creditclose.sources.schemas import SCHEMAS
 
 
@@ -41,6 +44,17 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def split_joins(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables, and treat every repeated key as hot, on both sides of a join."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.multiple(joins, SAMPLE_FRACTION=1.0, MIN_SAMPLED_ROWS=2, SLICES_PER_TASK=12):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def assert_as_defined(result: DataFrame, name: str, folder: Path | str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
     actual, expected = result.toArrow(), run_sql(folder, definition(name))

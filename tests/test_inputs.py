@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from creditclose import InputError, Inputs, reconcile
 from creditclose.audits.inputs import validate_inputs
 from creditclose.sources.inputs import locations_in
-from creditclose.sources.schemas import REVIEW_LISTS
-from tests.comparing import bag
+from creditclose.sources.schemas import CLOSE_INPUTS, REVIEW_LISTS
+from tests.comparing import assert_as_defined, bag, split_joins
 from tests.worked_example import REPORT, SHOWN
 
 
@@ -49,6 +49,34 @@ def test_catalog_tables_other_formats_and_monthly_lists(spark, example_data, tmp
         inputs.check(as_of=date(2017, 11, 30))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "FROM (SELECT * FROM stored)",
+        "SELECT * FROM stored UNION ALL SELECT * FROM stored WHERE false",
+        "SELECT stored.* FROM stored JOIN range(1) ON id = 0",
+        "SELECT /*+ REPARTITION(3) */ * FROM stored",
+    ],
+)
+def test_views_can_be_joined_in_slices(spark, awkward_data, query):
+    data = {
+        name: spark.sql(f"WITH stored AS (FROM parquet.`{place}`) {query}")
+        for name, place in locations_in(awkward_data).items()
+    }
+    with split_joins(spark):
+        assert_as_defined(reconcile(Inputs(spark, data)), "reconcile", awkward_data)
+
+
+@pytest.mark.parametrize("file_format", ["orc", "parquet"])
+def test_catalog_tables_can_be_joined_in_slices(spark, awkward_data, file_format):
+    stored, data = Inputs(spark, awkward_data), {n: f"{n}_{file_format}" for n in CLOSE_INPUTS}
+    for name, table in data.items():
+        partitions = ["date_key"] if name == "loans" else None
+        stored[name].write.saveAsTable(table, file_format, partitionBy=partitions)
+    with split_joins(spark):
+        assert_as_defined(reconcile(Inputs(spark, data)), "reconcile", awkward_data)
+
+
 def test_spreadsheet_numbers_become_plain_ids_and_scores(spark):
     inputs = origination(spark, "12345678D AS Customer_Key, 700.0D AS MIN_FICO, 1 AS extra")
     assert inputs.check(["origination"])["origination"].collect() == [("12345678", 700)]

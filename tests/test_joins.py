@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.joins import Join, balanced_join, scatter
 from creditclose.operators.ranking import in_file_order, with_rank
 from creditclose.sources.staging import materialize
-from tests.comparing import plan_of
+from tests.comparing import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -90,7 +90,13 @@ def test_keys_of_different_types_are_refused(spark):
 def test_a_few_left_rows_thin_a_large_table_before_it_is_shuffled(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "10k")
     left = keyed(spark, 9, "NULLIF(id, 5)", a="id")
-    table = keyed(spark, ROWS, "id % 3 * id", b="id")
+    table = materialize(keyed(spark, ROWS, "id % 3 * id", b="id"))
     joined = balanced_join(left, Join(table, ["k"]))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
     assert_same(joined, left.join(table, "k", "left"))
+
+
+def test_a_rerun_task_scatters_alike_though_its_rows_come_in_another_order(spark):
+    shuffled = keyed(spark, 1000, "0", a="id").repartition("a")
+    first, rerun = (shuffled.sortWithinPartitions(order) for order in (F.asc("a"), F.desc("a")))
+    assert bag(first.select("a", scatter(first))) == bag(rerun.select("a", scatter(rerun)))

@@ -101,6 +101,12 @@ def test_staged_results_replace_earlier_ones(spark, example_data):
     assert unstage(spark, "snapshot") and not unstage(spark, "snapshot")
 
 
+def test_a_stored_step_replaces_its_earlier_run(spark, example_data, empty_data, tmp_path):
+    assert steps.replace_result(spark, example_data, output=tmp_path).count() == 10
+    assert steps.replace_result(spark, example_data, output=tmp_path).count() == 10
+    assert steps.replace_result(spark, empty_data, output=tmp_path).isEmpty()
+
+
 def test_report_files_are_in_order_by_name(spark, awkward_data, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     report = month_end.ordered_snapshot_report(spark, awkward_data, output=tmp_path)

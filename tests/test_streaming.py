@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from creditclose import Inputs
 from creditclose.catalog import GROUPS
 from creditclose.sources.folders import output_folder
 from creditclose.sources.schemas import LOOKUP_KEYS, REVIEW_TABLES
@@ -95,6 +96,12 @@ def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
     assert sorted(row.account_id for row in reviews.collect()) == ["1", "2"]
 
 
+def test_a_partitioned_catalog_table_can_be_streamed(spark, awkward_data):
+    Inputs(spark, awkward_data)["loans"].write.partitionBy("date_key").saveAsTable("landed_loans")
+    alerts = stream_score_drop_alerts(spark, {"loans": "landed_loans"})
+    assert_as_defined(alerts, "stream_score_drop_alerts", awkward_data)
+
+
 def test_a_newer_review_replaces_fills_and_rewrites_only_its_bucket(spark, tmp_path):
     data = write_tables(tmp_path / "data", loans=[loan(str(n), str(n)) for n in range(40)])
 

@@ -62,6 +62,12 @@ def test_replacing_deletes_nothing(table, rows, tmp_path):
     assert all(Path(folder).is_dir() for folder in table.unused_folders())
 
 
+def test_the_highest_manifest_is_current(table, reopen, rows):
+    for number in range(11):
+        table.append(rows(), note=number)
+    assert (reopen().version, reopen().notes) == (12, {"note": 10})
+
+
 def test_a_second_writer_is_refused(table, reopen, rows):
     reopen().append(rows((5, "x")))
     with pytest.raises(FileExistsError):
