@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditclose.functions.aggregates import highest
 from creditclose.functions.text import TextMatch
 from creditclose.operators.conform import stack
-from creditclose.operators.ranking import in_file_order, with_rank
+from creditclose.operators.ranking import ranked_in_order
 from creditclose.plans.reviews import month_end_reviews
 from creditclose.plans.snapshot import build_snapshot, extract, reconcile
 from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
@@ -135,8 +135,7 @@ def ordered_snapshot_report(
     counts through the whole report, and tied rows share it.
     """
     snapshot = materialize(reconcile(Inputs(spark, data).check(as_of=settings.as_of), settings))
-    ranked = with_rank(snapshot, report_order(settings.text_match), "report_rank")
-    report = in_file_order(ranked.select("report_rank", *snapshot.columns), "report_rank")
+    report = ranked_in_order(snapshot, report_order(settings.text_match), "report_rank")
     delivery = Delivery(output_folder(spark, output) / "report")
     with delivery.replacing(as_of=settings.as_of.isoformat()) as target:
         report.write.parquet(target.path)

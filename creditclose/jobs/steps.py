@@ -14,7 +14,7 @@ from creditclose.functions.credit import CREDIT_FIELDS, match_flag
 from creditclose.functions.keys import ledger_key
 from creditclose.jobs.month_end import report_order
 from creditclose.operators.conform import project, stack
-from creditclose.operators.ranking import in_file_order
+from creditclose.operators.ranking import in_order
 from creditclose.plans import reviews, scope, snapshot
 from creditclose.plans.scope import LOAN_IDS
 from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
@@ -241,8 +241,7 @@ def with_orig_balance(spark: SparkSession, data: Data, settings: Settings = DEFA
 
 def order_snapshot(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The finished snapshot in report order."""
-    keyed = reconcile(spark, data, settings).withColumn("order", report_order(settings.text_match))
-    return in_file_order(keyed, "order").drop("order")
+    return in_order(reconcile(spark, data, settings), report_order(settings.text_match))
 
 
 def backfill_from_reviews(

@@ -41,7 +41,9 @@ def impute_orig_fico(
 
     model, estimate = None, F.lit(None).cast("double")
     if not train.isEmpty():
-        regression = LinearRegression(labelCol="orig_fico", regParam=0.1, solver="normal")
+        regression = LinearRegression(
+            labelCol="orig_fico", regParam=0.2, standardization=False, solver="normal"
+        )
         model = training.loan_model(features, regression).fit(train)
         lowest, highest = map(F.lit, SCORE_RANGE)
         loans, estimate = model.transform(loans), F.least(F.greatest("prediction", lowest), highest)

@@ -39,6 +39,8 @@ from creditclose.sources.staging import materialize
 # How far, in points, a review's value may lie from a system's and still count as close.
 CLOSE_WITHIN = {"orig_ltv": 5, "orig_fico": 25, "curr_fico": 25}
 
+LINK_COLUMNS = ("loan_source", "loan_account", "loan_review_key", "loan_is_open")
+
 
 def learned_review_linkage(
     spark: SparkSession,
@@ -73,14 +75,7 @@ def learned_review_linkage(
     )
 
     model = _fit(pairs.where(training.in_split("train")), list(evidence))
-    if model is None:
-        scored = pairs.withColumn("chance", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(pairs).withColumn("chance", training.positive_chance())
-    link = ["loan_source", "loan_account", "loan_review_key", "loan_is_open"]
-    order = [highest("chance"), highest("same_letters"), highest("one_edit"), *link]
-    best = first_per_key(scored, ["case_id"], order, [*link, "chance", "label"], n=F.count("*"))
-    linked = reviews.join(best, "case_id", "left")
+    linked = reviews.join(_best_candidates(pairs, model), "case_id", "left")
 
     scores = linked.where(training.in_split("holdout")).agg(
         F.count("*").alias("holdout_reviews"),
@@ -89,9 +84,8 @@ def learned_review_linkage(
     folder = output_folder(spark, output)
     training.store_model(folder / "linkage_model", model, **scores.first().asDict())
     unmatched = linked.where(training.in_split("unmatched"))
-    return project(
-        unmatched, *REVIEW_COLUMNS, *link, probability="chance", candidates=F.zeroifnull("n")
-    )
+    shown = [*REVIEW_COLUMNS, *LINK_COLUMNS, "probability", "candidates"]
+    return unmatched.select(*shown).fillna(0, "candidates")
 
 
 def _known_loans(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -229,3 +223,21 @@ def _fit(examples: DataFrame, features: list[str]) -> PipelineModel | None:
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
     return Pipeline(stages=[assembler, regression]).fit(examples)
+
+
+def _best_candidates(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each review's likeliest candidate, or without a model the one with the nearest id."""
+    if model is None:
+        scored = pairs.withColumn("chance", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(pairs).withColumn("chance", training.positive_chance())
+    best = first_per_key(
+        scored,
+        ["case_id"],
+        [highest("chance"), highest("same_letters"), highest("one_edit"), *LINK_COLUMNS],
+        [*LINK_COLUMNS, "chance", "label"],
+        candidates=F.count("*"),
+        all_chances=F.sum("chance"),
+    )
+    # Only one candidate can be right, so several convincing ones have to share the probability.
+    return best.withColumn("probability", F.col("chance") / F.greatest("all_chances", F.lit(1.0)))

@@ -40,7 +40,9 @@ def predict_review_differences(
 
     model, chance, area = None, F.lit(None).cast("double"), None
     if not train.isEmpty():
-        regression = LogisticRegression(family="binomial", regParam=0.02, tol=1e-4)
+        regression = LogisticRegression(
+            family="binomial", regParam=0.002, standardization=False, tol=1e-4
+        )
         model = training.loan_model(features, regression).fit(train)
         loans, chance = model.transform(loans), training.positive_chance()
         holdout = loans.where(training.in_split("holdout"))

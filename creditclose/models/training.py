@@ -53,7 +53,10 @@ def size_and_age(as_of: date) -> dict[str, Column]:
 
 
 def loan_model(numeric: Iterable[str], estimator: Estimator) -> Pipeline:
-    """The estimator on the named numeric columns and on ``CATEGORICAL``."""
+    """The estimator on the named numeric columns and on ``CATEGORICAL``.
+
+    It should penalise unstandardised weights, which holds back those of rare categories.
+    """
     hasher = FeatureHasher(
         inputCols=list(CATEGORICAL),
         categoricalCols=list(CATEGORICAL),

@@ -4,6 +4,9 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 pass every node moves to whichever of itself and its neighbours has the smallest hash. That removes
 a constant share of the nodes on average, so even one long chain takes logarithmically many passes
 over ever smaller tables. Neighbours are only ever reduced with ``min``, never listed.
+
+The first pass compares the nodes themselves instead of hashes. A group that is given as links to
+its smallest member then collapses at once, however large it is.
 """
 
 from __future__ import annotations
@@ -48,7 +51,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and the ``target`` that it moves to in this pass."""
 
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+        draw = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("holder"))
 
     offers = project(
         edges, node=F.explode(F.array("low", "high")), offer=F.least(ticket("low"), ticket("high"))

@@ -32,19 +32,27 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name:
     return ranged.withColumn(name, start + within).drop("_range")
 
 
-def with_rank(rows: DataFrame, sort_key: Column, name: str) -> DataFrame:
-    """Add one plus the number of rows with a smaller key, which must not be null.
+def in_order(rows: DataFrame, sort_key: Column) -> DataFrame:
+    """Sorted across partitions like ``orderBy``, except that a large tie may span several."""
+    return _sorted(_keyed(rows, sort_key), "_sort_key").drop("_sort_key")
+
+
+def ranked_in_order(rows: DataFrame, sort_key: Column, name: str) -> DataFrame:
+    """``in_order``, led by one plus the number of rows with a smaller key, which is never null.
 
     Ties are counted first and ranked once, so any number of rows may share a key. The rows are
-    read twice; pass stored rows if they are costly to compute.
+    read more than once; pass stored rows if they are costly to compute.
     """
-    keyed = rows.withColumn("_sort_key", sort_key)
-    ties = with_running_total(keyed.groupBy("_sort_key").count(), ["_sort_key"], "count", "_upto")
+    counts = rows.groupBy(sort_key.alias("_sort_key")).count()
+    ties = with_running_total(counts, ["_sort_key"], "count", "_upto")
     ranks = ties.select("_sort_key", (F.col("_upto") - F.col("count") + 1).alias(name))
-    return balanced_join(keyed, Join(ranks, ["_sort_key"], "inner", unique=True)).drop("_sort_key")
+    ranked = balanced_join(_keyed(rows, sort_key), Join(ranks, ["_sort_key"], unique=True))
+    return _sorted(ranked.select(name, *rows.columns, "_spread"), name)
 
 
-def in_file_order(rows: DataFrame, key: str) -> DataFrame:
-    """Sorted across partitions like ``orderBy``, except that a large tie may span several."""
-    spread = rows.withColumn("_spread", scatter(rows))
-    return spread.repartitionByRange(key, "_spread").drop("_spread").sortWithinPartitions(key)
+def _keyed(rows: DataFrame, sort_key: Column) -> DataFrame:
+    return rows.withColumns({"_sort_key": sort_key, "_spread": scatter(rows)})
+
+
+def _sorted(keyed: DataFrame, key: str) -> DataFrame:
+    return keyed.repartitionByRange(key, "_spread").drop("_spread").sortWithinPartitions(key)

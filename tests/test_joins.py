@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditclose.operators.joins import Join, balanced_join, scatter
-from creditclose.operators.ranking import in_file_order, with_rank
+from creditclose.operators.ranking import ranked_in_order
 from creditclose.sources.staging import materialize
 from tests.comparing import bag, plan_of
 
@@ -68,7 +68,13 @@ def test_identical_rows_within_one_file_are_spread(spark):
     others = keyed(spark, ROWS, "id", b="id")
     assert largest_share(balanced_join(copies, Join(others, ["k"]))) < 0.1
     assert largest_share(balanced_join(others, Join(copies, ["k"]))) < 0.1
-    assert largest_share(in_file_order(with_rank(copies, F.col("k"), "rank"), "rank")) < 0.1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_identical_rows_are_sorted_by_several_tasks(spark, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    copies = materialize(keyed(spark, ROWS, "id % 3 * id", a="1").coalesce(1))
+    assert largest_share(ranked_in_order(copies, F.col("k"), "rank")) < 0.1
 
 
 def test_a_third_of_the_table_is_spread(spark):

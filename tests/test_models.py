@@ -56,6 +56,18 @@ def test_imputed_scores_beat_a_line_on_the_current_score(spark, sample_data, tmp
     assert model and scores == {"holdout_rows": len(holdout), "holdout_rmse": pytest.approx(error)}
 
 
+def test_junk_categories_do_not_spoil_the_imputed_scores(spark, tmp_path):
+    rng = random.Random(0)
+    scores = {f"1{n:07d}": rng.randrange(600, 800) for n in range(1500)}
+    data = write_tables(
+        tmp_path / "data",
+        loans=[loan(key, f"01-{key}", curr_fico=now, category=key) for key, now in scores.items()],
+        origination=[(key, now + rng.choice([-30, 30])) for key, now in scores.items()],
+    )
+    impute_orig_fico(spark, data, output=tmp_path)
+    assert load_model(output_folder(spark, tmp_path) / "score_model")[1]["holdout_rmse"] < 32
+
+
 def test_review_risk_beats_ranking_by_age(spark, sample_data, tmp_path):
     rows = beside_book(predict_review_differences(spark, sample_data, output=tmp_path), sample_data)
     pairs = defined(sample_data, "matched_fields").dropna(subset=["system_value", "review_value"])
@@ -91,6 +103,12 @@ def test_segments_are_tighter_than_score_bands(spark, sample_data, tmp_path):
     assert {row.segment: row.loan_count for row in profiles} == dict(rows.segment.value_counts())
 
 
+def test_mostly_identical_loans_still_fill_every_segment(spark, tmp_path):
+    loans = [loan(str(n), "1", curr_fico=min(600 + n, 720)) for n in range(3000)]
+    data = write_tables(tmp_path, loans=loans, origination=[("1", 700)], loan_facts=[("1", 80, 80)])
+    assert {row.segment for row in credit_segments(spark, data).collect()} == set(range(6))
+
+
 def test_anomalies_are_judged_among_peers(spark, tmp_path):
     ratios = {f"home{n}": 70 + n % 10 for n in range(60)}
     ratios |= {f"car{n}": 120 + n % 10 for n in range(60)}
@@ -121,13 +139,15 @@ def test_linkage_uses_values_to_choose_among_similar_ids(spark, tmp_path):
         loans=[loan(key[3:], key, curr_fico=values[2]) for key, values in facts.items()],
         origination=[(key[3:], values[1]) for key, values in facts.items()],
         loan_facts=[(key, values[0], None) for key, values in facts.items()],
-        **review_lists(*reviews, review("ML", "like nothing")),
+        **review_lists(*reviews, review("ML", "like nothing"), review("ML", "01-1000002?")),
     )
 
     links = learned_review_linkage(spark, data, output=tmp_path).collect()
+    (without_values,) = (row for row in links if row.account_id == "01-1000002?")
+    links.remove(without_values)
+    assert without_values.candidates >= 10 and without_values.probability < 0.2
     assert {row.account_id: row.loan_review_key for row in links} == meant | {"like nothing": None}
     assert all(row.probability > 0.5 for row in links if row.candidates)
-    assert max(row.candidates for row in links) >= 10
     _, scores = load_model(output_folder(spark, tmp_path) / "linkage_model")
     assert scores["holdout_accuracy"] > 0.95
 

@@ -15,7 +15,7 @@ from creditclose.operators.conform import consolidate
 from creditclose.operators.edits import one_edit_pairs
 from creditclose.operators.lookup import backfill
 from creditclose.operators.quantiles import describe_by_histogram
-from creditclose.operators.ranking import with_rank, with_running_total
+from creditclose.operators.ranking import ranked_in_order, with_running_total
 from tests.awkward import CLEF
 from tests.building import frame
 from tests.comparing import bag
@@ -66,7 +66,7 @@ def test_running_totals_and_ranks_cross_ranges(spark, several_ranges, values):
     rows = frame(spark, list(enumerate(values)), place="int", value="int")
     totals = with_running_total(rows, ["place"], "value", "total").select("place", "total")
     assert bag(totals) == Counter(enumerate(accumulate(values)))
-    ranks = with_rank(rows, F.col("value"), "rank").select("value", "rank")
+    ranks = ranked_in_order(rows, F.col("value"), "rank").select("value", "rank")
     assert bag(ranks) == Counter((value, 1 + sum(v < value for v in values)) for value in values)
 
 
@@ -104,7 +104,7 @@ def test_an_edit_at_the_end_of_a_long_text_is_found(spark):
 
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     chain = [(n, n + 1) for n in range(1500)]
-    star = [(2000, n) for n in range(2001, 2800)]
+    star = [(2400, n) for n in range(2000, 2800)]
     odd = [(5000, 5001), (5001, 5000), (6000, 6000), (7000, None)]
     found = connected_components(frame(spark, chain + star + odd, a="int", b="int"), "a", "b")
 
