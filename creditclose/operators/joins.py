@@ -89,10 +89,10 @@ def scatter(rows: DataFrame, columns: Sequence[str] = ()) -> Column:
     Unlike a random number it does not depend on the order in which rows reach a task, so a task
     that is rerun after an executor was lost sends every row to the same place as before.
     """
-    return F.xxhash64(F.spark_partition_id(), _place_in_file(rows), *(columns or rows.columns))
+    return F.xxhash64(F.spark_partition_id(), place_in_file(rows), *(columns or rows.columns))
 
 
-def _place_in_file(rows: DataFrame) -> Column:
+def place_in_file(rows: DataFrame) -> Column:
     """The row's number in its Parquet file, or 0 if it does not come straight from one."""
     try:
         metadata = rows.metadataColumn("_metadata")

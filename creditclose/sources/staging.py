@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from creditclose.sources.folders import scratch_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of them.
@@ -15,10 +21,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows as the write saw them."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows under a name for the rest of the session, replacing what had that name."""
     stored = materialize(rows)
@@ -29,3 +43,16 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 def unstage(spark: SparkSession, name: str) -> bool:
     """Forget a staged result, and tell whether there was one."""
     return spark.catalog.dropTempView(name)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
