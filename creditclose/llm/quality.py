@@ -7,6 +7,7 @@ import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ SIGNALS = (
     "n_lines",
     "n_sentence_lines",
     "n_distinct_words",
+    "n_doubled_words",
     "n_function_words",
     "n_letterless_words",
     "n_non_letters",
@@ -68,16 +70,16 @@ RULES = (
     Rule(
         "function_words",
         bad="n_words >= 20 AND n_function_words < 0.03 * n_words",
-        good="n_function_words BETWEEN 0.1 * n_words AND 0.7 * n_words",
+        good="n_function_words - n_doubled_words BETWEEN 0.08 * n_words AND 0.7 * n_words",
     ),
     Rule(
         "letters",
-        bad="n_non_letters > 0.25 * word_chars",
+        bad="n_non_letters > 0.25 * word_chars + 40",
         good="n_non_letters < 0.1 * word_chars",
     ),
     Rule(
         "sentences",
-        bad="n_words >= 50 AND n_sentence_lines = 0",
+        bad="n_words >= 30 AND n_sentence_lines = 0",
         good="n_sentence_lines > 0.5 * n_lines AND n_non_letters < 0.25 * word_chars",
     ),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
@@ -86,6 +88,7 @@ RULES = (
     Rule("exclamations", bad="n_exclamations > 0.2 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < pow(n_words, 0.65)"),
+    Rule("stutter", bad="n_doubled_words > 0.3 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.15 * n_words"),
 )
@@ -155,6 +158,7 @@ def _measure(text: str) -> dict[str, int]:
         "n_lines": len(lines),
         "n_sentence_lines": sum(bool(_SENTENCE_END.search(line.rstrip()[-6:])) for line in lines),
         "n_distinct_words": len(set(words)),
+        "n_doubled_words": sum(map(eq, words, words[1:])),
         "n_function_words": sum(map(FUNCTION_WORDS.__contains__, words)),
         "n_letterless_words": len(words) - len(lettered.split()),
         "n_non_letters": len(data) - len(lettered),
