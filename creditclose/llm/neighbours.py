@@ -22,7 +22,9 @@ from creditclose.operators.ranking import with_running_total
 from creditclose.sources.staging import materialize
 
 # A task holds this many consecutive vectors of a curve while their queries stream past.
-BLOCK = 512
+BLOCK = 2048
+# Queries that are compared with a block at once, and pairs that are then scored at once.
+QUERY_PORTION, PAIR_PORTION = 256, 4096
 
 _MATCHES = "query_id long, vec_id long, score double"
 
@@ -102,7 +104,9 @@ class _Vectors:
         self.units = self.values / self.norms[:, None]
 
 
-def _top_matches(queries: _Vectors, members: _Vectors, allowed: np.ndarray, k: int) -> pa.RecordBatch:
+def _top_matches(
+    queries: _Vectors, members: _Vectors, allowed: np.ndarray, k: int
+) -> pa.RecordBatch:
     """Each query's ``k`` best allowed members.
 
     A matrix product rounds differently from place to place, so it only makes the shortlist. The
@@ -114,13 +118,15 @@ def _top_matches(queries: _Vectors, members: _Vectors, allowed: np.ndarray, k: i
     cutoff = np.partition(rough, -k, axis=1)[:, [-k]] - 1e-12
     query, member = np.nonzero(allowed & (rough >= cutoff))
 
-    products = (queries.values[query] * members.values[member]).sum(axis=1)
+    products = np.empty(len(query))
+    for first in range(0, len(query), PAIR_PORTION):
+        part = slice(first, first + PAIR_PORTION)
+        products[part] = (queries.values[query[part]] * members.values[member[part]]).sum(axis=1)
     score = products / (queries.norms[query] * members.norms[member])
     order = np.lexsort((members.ids[member], -score, query))
     best = order[places_in_runs(query[order]) < k]
-    return pa.record_batch(
-        {"query_id": queries.ids[query[best]], "vec_id": members.ids[member[best]], "score": score[best]}
-    )
+    ids = {"query_id": queries.ids[query[best]], "vec_id": members.ids[member[best]]}
+    return pa.record_batch(ids | {"score": score[best]})
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -145,12 +151,13 @@ def _positions(points: DataFrame, curves: Curves, width: int) -> DataFrame:
 
     earlier_curves = F.col("curve") * F.lit(points.where(~F.col("is_query")).count()).cast("long")
     place = F.struct("curve", (F.col("total") - earlier_curves).alias("position"))
-    return ranked.groupBy("point").agg(F.sort_array(F.collect_list(place))["position"].alias("positions"))
+    positions = F.sort_array(F.collect_list(place))["position"]
+    return ranked.groupBy("point").agg(positions.alias("positions"))
 
 
 def _brute_force(points: DataFrame, width: int, k: int, max_queries: int) -> DataFrame:
     drawn = points.where("is_query").orderBy("point").limit(max_queries).toArrow().combine_chunks()
-    sample = [_Vectors(rows, width) for rows in drawn.to_batches(BLOCK)]
+    sample = [_Vectors(rows, width) for rows in drawn.to_batches(QUERY_PORTION)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (_Vectors(batch, width) for batch in batches if len(batch)):
@@ -206,5 +213,5 @@ def _blocks_with_queries(
             if not rows["is_query"][0].as_py():
                 held.append(rows)
             elif held:
-                for start in range(0, len(rows), BLOCK):
-                    yield pa.concat_batches(held), rows.slice(start, BLOCK)
+                for start in range(0, len(rows), QUERY_PORTION):
+                    yield pa.concat_batches(held), rows.slice(start, QUERY_PORTION)

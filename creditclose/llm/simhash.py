@@ -63,14 +63,17 @@ def drop_near_duplicates(
 
     It is one with the smallest id. Rows that tie are ordered by a hash of their columns.
     """
-    groups, flag = _groups(docs, shingle_words, radius, max_bucket), spare_name()
-    firsts = groups.where(document_order() == F.col("first")).select(*IDENTITY, F.lit(1).alias(flag))
+    groups = _groups(docs, shingle_words, radius, max_bucket)
+    document, place = spare_name(), spare_name()
+    firsts = groups.where(document_order() == F.col("first")).select(F.struct(*IDENTITY))
+    own = F.struct(*(column.alias(name) for name, column in identity().items()))
+    keyed = docs.withColumns({document: own, place: F.xxhash64(F.struct("*").cast("string"))})
 
     # Spark applies a limit on the rank before the shuffle too, so repeated rows do not pile up.
-    others = F.xxhash64(F.struct(*(docs[i] for i in range(len(docs.columns)))).cast("string"))
-    copy = F.row_number().over(Window.partitionBy(*identity().values()).orderBy(others))
-    single = docs.withColumn(flag, copy).where(F.col(flag) == 1).drop(flag)
-    return attach(single, firsts).where(F.col(flag) == 1).drop(flag)
+    # The join then uses the same shuffle of the texts.
+    copy = F.row_number().over(Window.partitionBy(document).orderBy(place))
+    single = keyed.withColumn(place, copy).where(F.col(place) == 1)
+    return single.join(firsts.toDF(document), document, "semi").drop(document, place)
 
 
 def covering_masks(known: int, radius: int) -> list[int]:
