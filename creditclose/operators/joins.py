@@ -3,7 +3,9 @@
 A table that passes Spark's own broadcast size check is joined as it is: nothing is shuffled, so
 keys do not matter. For the others, one job samples the keys of all sides. The rows of each
 frequent key are then dealt into slices, and the other side's rows of that key are copied to
-every slice. The sample decides only where rows are processed; the result is that of a plain join.
+every slice. Where a frequent key of one table multiplies left rows, their keys in the later joins
+count as frequent too. The sample decides only where rows are processed; the result is that of a
+plain join.
 """
 
 from __future__ import annotations
@@ -13,20 +15,19 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
+from operator import and_, mul
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditclose.operators.conform import quoted
 from creditclose.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # Slices are hashed to tasks, so they are cut smaller than a task to even out collisions.
 SLICES_PER_TASK = 4
-# Bounds what is collected per side. Rarer keys take the ordinary path, under adaptive execution.
-MAX_HOT_KEYS = 256
 
 # The number of slices for each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
@@ -63,15 +64,18 @@ def balanced_join(left: DataFrame, *joins: Join, spread_by: Sequence[str] = ())
     left_hot, table_hot = _find_hot_keys(left, shuffled)
     few_rows = left if shuffled and fits_broadcast(left) else None
 
-    hot_keys = [on for on, hot in left_hot.items() if hot]
-    result = left.withColumns(
-        {_slice_name(on): _deal(scatter(left, spread_by), on, left_hot[on]) for on in hot_keys}
-    )
+    result, dealt = left, {}
+    if any(left_hot.values()):
+        result = left.withColumn("_scatter", scatter(left, spread_by))
     for index, join in enumerate(joins):
-        if index in shuffled:
-            result = _sliced_join(result, join, left_hot[join.on], table_hot.get(index), few_rows)
-        else:
+        if index not in shuffled:
             result = result.join(join.rows, list(join.on), join.how)
+            continue
+        hot = left_hot[index]
+        if hot and dealt.get(join.on) != hot:
+            result = result.withColumn(_slice_name(join.on), _deal(F.col("_scatter"), join.on, hot))
+        result = _sliced_join(result, join, hot, table_hot.get(index), few_rows)
+        dealt = {} if table_hot.get(index) else dealt | {join.on: hot}
 
     added = [name for join in joins for name in join.rows.columns if name not in join.on]
     return result.select(*left.columns, *added)
@@ -127,8 +131,8 @@ def _sliced_join(
     """One shuffled join of left rows that have already been dealt into their slices."""
     table, on = join.rows, list(join.on)
     if table_hot:
-        dealt = _deal(scatter(table), join.on, table_hot)
-        table = table.withColumns({"_table_slice": dealt, "_found": F.lit(True)})
+        table = table.withColumn("_match", scatter(table))
+        table = table.withColumn("_table_slice", _deal(F.col("_match"), join.on, table_hot))
         left = left.withColumn("_table_slice", _copy(join.on, table_hot))
         on.append("_table_slice")
     if few_rows is not None and join.how != "inner":
@@ -142,8 +146,10 @@ def _sliced_join(
     if not table_hot:
         return joined
     # A hot key was seen in the table, so a copy that meets an empty slice is not a miss.
-    is_real = F.isnotnull("_found") | (_slices(join.on, table_hot) == 1)
-    return joined.where(is_real).drop("_table_slice", "_found")
+    joined = joined.where(F.isnotnull("_match") | (_slices(join.on, table_hot) == 1))
+    if "_scatter" in left.columns:
+        joined = joined.withColumn("_scatter", F.xxhash64("_scatter", "_match"))
+    return joined.drop("_table_slice", "_match")
 
 
 def _slice_name(on: Sequence[str]) -> str:
@@ -151,10 +157,13 @@ def _slice_name(on: Sequence[str]) -> str:
 
 
 def _slices(on: Sequence[str], hot: HotKeys) -> Column:
-    """The number of slices of the row's key."""
-    key = F.xxhash64(*on)
-    slices = F.expr(f"map({', '.join(f'{code}L, {count}' for code, count in hot.items())})")
-    return F.when(key.isin(list(hot)), slices[key]).otherwise(1)
+    """The number of slices of the row's key, by one set lookup for each number that occurs."""
+    keys_with = defaultdict(list)
+    for code, count in sorted(hot.items()):
+        keys_with[count].append(f"{code}L")
+    key = f"xxhash64({', '.join(map(quoted, on))})"
+    cases = (f"WHEN {key} IN ({', '.join(codes)}) THEN {n}" for n, codes in keys_with.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _deal(row_hash: Column, on: Sequence[str], hot: HotKeys) -> Column:
@@ -170,8 +179,8 @@ def _copy(on: Sequence[str], hot: HotKeys) -> Column:
 
 def _find_hot_keys(
     left: DataFrame, joins: Mapping[int, Join]
-) -> tuple[dict[Sequence[str], HotKeys], dict[int, HotKeys]]:
-    """Hot keys of the left rows by key columns, and of the tables by position, from one job."""
+) -> tuple[dict[int, HotKeys], dict[int, HotKeys]]:
+    """The hot keys of each join's left rows and of its table, by the join's position."""
     if not joins:
         return {}, {}
     left_keys = list(dict.fromkeys(join.on for join in joins.values()))
@@ -185,10 +194,33 @@ def _find_hot_keys(
         samples.append(matchable.select(F.lit(side), F.xxhash64(*join.on)))
 
     hot = _frequent_keys(reduce(DataFrame.union, samples).toDF("side", "key"))
-    return (
-        {on: hot[side] for side, on in enumerate(left_keys)},
-        {index: hot[side] for side, index in enumerate(tables, start=len(left_keys))},
-    )
+    left_hot = {index: dict(hot[left_keys.index(join.on)]) for index, join in joins.items()}
+    table_hot = {index: hot[side] for side, index in enumerate(tables, start=len(left_keys))}
+    for index, key, slices in _multiplied_keys(left, joins, table_hot):
+        left_hot[index][key] = max(_rounded_up(slices), left_hot[index].get(key, 1))
+    return left_hot, table_hot
+
+
+def _multiplied_keys(
+    left: DataFrame, joins: Mapping[int, Join], table_hot: Mapping[int, HotKeys]
+) -> list[tuple[int, int, float]]:
+    """Position, key and slices for the keys that only earlier joins make hot.
+
+    A left row that meets a hot key of a table comes out as that key's slices' worth of rows. One
+    such row is enough, so all left rows are looked at.
+    """
+    loads = []
+    for index, join in joins.items():
+        factors = [_slices(joins[i].on, hot) for i, hot in table_hot.items() if hot and i < index]
+        if factors:
+            load = F.struct(F.lit(index), F.xxhash64(*join.on), reduce(mul, factors, F.lit(1.0)))
+            loads.append(load.cast("struct<side: int, key: long, load: double>"))
+    if not loads:
+        return []
+    most = _all_slices(left)
+    heavy = left.select(F.inline(F.array(*loads))).where(F.col("load") > 1)
+    total = F.least(F.sum("load"), F.lit(most)).alias("count")
+    return _largest(heavy.groupBy("side", "key").agg(total), most)
 
 
 def _sample(rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
@@ -199,22 +231,32 @@ def _sample(rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
 
 def _frequent_keys(sample: DataFrame) -> dict[int, dict[int, int]]:
     """For each side of the sample, the keys that would overfill a task and their slice counts."""
-    by_size = Window.partitionBy("side").orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    counts = (
-        sample.groupingSets([["side", "key"], ["side"]], "side", "key")
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    totals = {side: count for side, key, count, _ in counts if key is None}
-    tasks = shuffle_partitions(sample.sparkSession)
+    most = _all_slices(sample)
+    counted = sample.groupingSets([["side", "key"], ["side"]], "side", "key").count()
+    counts = _largest(counted.where(F.col("count") >= MIN_SAMPLED_ROWS), most + 1)
+    totals = {side: count for side, key, count in counts if key is None}
 
     hot: dict[int, dict[int, int]] = defaultdict(dict)
-    for side, key, count, _ in counts:
-        # With no more slices than rows seen, the copies never outnumber the join's output.
-        slices = min(count, math.ceil(count / totals[side] * tasks * SLICES_PER_TASK))
+    for side, key, count in counts:
+        # Bounding the slices by the rows seen keeps the copies in proportion to the output.
+        slices = min(count, count / totals[side] * most)
         if key is not None and slices > 1:
-            hot[side][key] = slices
+            hot[side][key] = _rounded_up(slices)
     return hot
+
+
+def _all_slices(rows: DataFrame) -> int:
+    """The slices of a whole side. A hot key fills more than one, so fewer keys than this are hot."""
+    return shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK
+
+
+def _largest(counts: DataFrame, limit: int) -> list[tuple]:
+    """``side``, ``key`` and ``count`` of each side's largest counts."""
+    by_size = Window.partitionBy("side").orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    placed = counts.withColumn("place", F.row_number().over(by_size))
+    return placed.where(F.col("place") <= limit).drop("place").collect()
+
+
+def _rounded_up(slices: float) -> int:
+    """To a power of two, so that only a few different numbers of slices occur."""
+    return 2 ** math.ceil(math.log2(slices))

@@ -82,6 +82,27 @@ def test_a_third_of_the_table_is_spread(spark):
     assert largest_share(balanced_join(left, Join(table, ["k"]))) < 0.1
 
 
+def test_every_one_of_hundreds_of_hot_keys_is_spread(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.shuffle.partitions", 64)
+    monkeypatch.setattr("creditclose.operators.joins.SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("creditclose.operators.joins.SLICES_PER_TASK", 32)
+    left, table = keyed(spark, ROWS, "id % 300", a="id"), keyed(spark, 300, "id", b="id")
+    joined = balanced_join(left, Join(table, ["k"])).withColumn("task", F.spark_partition_id())
+    tasks = [count for _, count in joined.groupBy("k").agg(F.count_distinct("task")).collect()]
+    assert len(tasks) == 300 and min(tasks) > 3
+
+
+@pytest.mark.parametrize("later_key", ["k", "j"])
+def test_one_row_that_the_first_table_multiplies_is_spread_in_the_next_join(spark, later_key):
+    left = keyed(spark, ROWS, "id", j="CAST(id + 7 AS STRING)")
+    first = keyed(spark, ROWS, "id % 3 * id", b="id")
+    second = keyed(spark, ROWS, "id", c="id").withColumnRenamed("k", later_key)
+    joined = balanced_join(left, Join(first, ["k"]), Join(second, [later_key]))
+    plain = left.join(first, "k", "left").join(second, later_key, "left")
+    assert_same(joined, plain.select(*joined.columns))
+    assert largest_share(joined) < 0.1 < largest_share(plain)
+
+
 def test_joins_on_one_key_share_a_shuffle(spark):
     left = keyed(spark, ROWS, "id % 3 * id", a="id")
     joins = [Join(keyed(spark, ROWS, "id", **{name: f"'{name}'"}), ["k"]) for name in "bc"]
