@@ -91,7 +91,7 @@ def linked_loan_groups(
 
     # Linking each holder to a key's first holder connects them all, with one link per holder.
     firsts = Join(sharers.groupBy("key").agg(F.min("loan").alias("first")), ["key"], unique=True)
-    members = connected_components(balanced_join(sharers, firsts), "loan", "first")
+    members = materialize(connected_components(balanced_join(sharers, firsts), "loan", "first"))
 
     groups = members.groupBy("component").agg(F.min("node").alias("head"), F.count("*").alias("n"))
     linked = balanced_join(members, Join(groups, ["component"], unique=True))

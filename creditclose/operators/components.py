@@ -11,40 +11,47 @@ its smallest member then collapses at once, however large it is.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditclose.operators.conform import project
-from creditclose.operators.joins import Join, balanced_join
-from creditclose.sources.staging import materialize
+from creditclose.operators.joins import Join, balanced_join, fits_broadcast
+from creditclose.sources.staging import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another.
 
-    Nodes may be of any orderable type. A component is named by an arbitrary one of its nodes.
+    Nodes may be of any orderable type. A component is named by an arbitrary one of its nodes. The
+    result is a chain of joins; store it if it is read more than once.
     """
-    edges = _stored_edges(links, one_end, other_end)
+    edges, remaining = _stored_edges(links, one_end, other_end)
     passes = []
-    while not edges.isEmpty():
+    while remaining:
         moves = materialize(_moves(edges, seed=len(passes)))
         ends = [Join(moves.toDF(end, f"new_{end}"), [end], unique=True) for end in ("low", "high")]
-        edges = _stored_edges(balanced_join(edges, *ends), "new_low", "new_high")
+        edges, remaining = _stored_edges(balanced_join(edges, *ends), "new_low", "new_high")
         passes.append(moves)
 
-    labels = passes.pop() if passes else edges
-    for moves in reversed(passes):
-        later = Join(labels.toDF("target", "final"), ["target"], unique=True)
-        followed = balanced_join(moves, later)
-        labels = materialize(project(followed, "node", final=F.coalesce("final", "target")))
+    labels = passes[-1] if passes else edges
+    for later_moves, moves in pairwise(reversed(passes)):
+        later = labels.toDF("target", "final")
+        # Spark cannot tell the size of the labels, but they have a row for each stored move.
+        if fits_broadcast(later_moves):
+            followed = moves.join(F.broadcast(later), "target", "left")
+        else:
+            followed = balanced_join(moves, Join(later, ["target"], unique=True))
+        labels = project(followed, "node", final=F.coalesce("final", "target"))
     return labels.toDF("node", "component")
 
 
-def _stored_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Each link between two different nodes, once."""
+def _stored_edges(links: DataFrame, one_end: str, other_end: str) -> tuple[DataFrame, int]:
+    """Each link between two different nodes, once, and their number."""
     proper = links.where(F.col(one_end) != F.col(other_end))
     ordered = project(proper, low=F.least(one_end, other_end), high=F.greatest(one_end, other_end))
-    return materialize(ordered.distinct())
+    return materialize_counted(ordered.distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
