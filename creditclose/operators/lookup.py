@@ -60,15 +60,3 @@ def with_donor(
     chosen = first_per_key(donors, on, order, columns)
     table = as_lookup(chosen, {name: name for name in on}, columns, "donor")
     return balanced_join(target, Join(table, on, unique=True))
-
-
-def backfill(
-    target: DataFrame,
-    donors: DataFrame,
-    on: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Fill null ``columns`` from the first matching donor. Doing it twice changes nothing more."""
-    joined = with_donor(target, donors, on, order, columns)
-    return fill_missing(joined, {name: f"donor_{name}" for name in columns}).select(*target.columns)

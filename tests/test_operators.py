@@ -13,9 +13,9 @@ from creditclose import TextMatch
 from creditclose.operators.components import connected_components
 from creditclose.operators.conform import consolidate
 from creditclose.operators.edits import one_edit_pairs
-from creditclose.operators.lookup import backfill
 from creditclose.operators.quantiles import describe_by_histogram
 from creditclose.operators.ranking import ranked_in_order, with_running_total
+from creditclose.plans.snapshot import update_from_reviews
 from tests.awkward import CLEF
 from tests.building import frame
 from tests.comparing import bag
@@ -43,10 +43,19 @@ def test_backfill_fills_only_nulls_from_one_whole_donor(spark, targets, donors):
         first = min(offers, key=lambda x: [(v is None, v) for v in x], default=(None, None))
         return key, *(offer if value is None else value for value, offer in zip(values, first))
 
-    target, donor = (frame(spark, rows, k="int", a="int", b="int") for rows in (targets, donors))
-    once = backfill(target, donor, ["k"], ["a", "b"], ["a", "b"])
-    assert bag(once) == Counter(filled(*row) for row in targets)
-    assert bag(backfill(once, donor.repartition(3), ["k"], ["a", "b"], ["a", "b"])) == bag(once)
+    shown = {"account_id": "int", "orig_ltv": "int", "orig_fico": "int"}
+    fixed = {"source_code": "AFS", "date_key": 20171231, "period_suffix": "123117"}
+    fixed |= {"formatted_id": "", "curr_fico": 700, "check_status": "Y"}
+    target, donor = (
+        frame(spark, rows, **shown)
+        .withColumns({name: F.lit(value) for name, value in fixed.items()})
+        .withColumn("account_id", F.col("account_id").cast("string"))
+        for rows in (targets, donors)
+    )
+    once = update_from_reviews(target, donor)
+    values = once.select(*(F.col(name).cast("int") for name in shown))
+    assert bag(values) == Counter(filled(*row) for row in targets)
+    assert bag(update_from_reviews(once, donor.repartition(3))) == bag(once)
 
 
 @few_examples
