@@ -22,6 +22,9 @@ NORMAL_IQR = 1.349
 # The least range assumed, in points, for peers that nearly all sit at one policy value.
 MIN_IQR = 5
 
+# The quartiles of few peers are unsure, so the variance is widened by this over their number.
+SMALL_SAMPLE_ALLOWANCE = 8
+
 
 def credit_value_anomalies(
     spark: SparkSession,
@@ -29,14 +32,13 @@ def credit_value_anomalies(
     *,
     settings: Settings = DEFAULTS,
     threshold: float = 3.5,
-    min_peers: int = 30,
 ) -> DataFrame:
     """Flag plausible scores and ratios that lie far from those of similar loans, for review.
 
     Also judges ``score_change``, current minus origination score, which exposes a wrong score
-    that looks ordinary alone. Peers share source, category and lien class, or only the source if
-    those are fewer than ``min_peers``. ``deviation`` is the distance from the peers' median in
-    standard deviations, estimated from their quartiles so that outliers cannot mask each other.
+    that looks ordinary alone. Peers share source, category and lien class. ``deviation`` is the
+    distance from the peers' median in standard deviations, estimated from their quartiles so that
+    outliers cannot mask each other, and widened smoothly as the peers get fewer.
     """
     measures = {
         "orig_ltv": ["orig_ltv"],
@@ -45,37 +47,25 @@ def credit_value_anomalies(
         "score_change": [(F.col("curr_fico") - F.col("orig_fico")).cast(RATIO)],
     }
     kind = F.struct("category", by_lien("lien_position", F.lit("first"), F.lit("other")))
-    levels = {
-        "kind": F.struct("field_name", "source_code", F.col("loan_kind")),
-        "source": F.struct("field_name", "source_code"),
-    }
     values = (
         materialize(loan_book(Inputs(spark, data), settings))
         .withColumns({**usable_values(), "loan_kind": kind})
         .select(*LOAN, "category", "loan_kind", one_row_each(measures, "field_name", "value"))
         .where(F.isnotnull("value"))
-        .withColumns(levels)
+        .withColumn("peers", F.struct("field_name", "source_code", "loan_kind"))
     )
 
-    def peers_by(level: str) -> Join:
-        described = describe_by_histogram(values, [level], "value", [25, 50, 75])
-        peers = F.struct(F.lit(level).alias("level"), "value_count", "p25", "p50", "p75")
-        enough = described.where(F.col("value_count") >= min_peers)
-        table = materialize(enough.select(level, peers.alias(f"{level}_peers")))
-        return Join(table, [level], unique=True)
-
-    judged = balanced_join(values, *map(peers_by, levels)).withColumn(
-        "peers", F.coalesce("kind_peers", "source_peers")
-    )
-    spread = F.greatest(F.col("peers.p75") - F.col("peers.p25"), F.lit(MIN_IQR)) / NORMAL_IQR
+    described = describe_by_histogram(values, ["peers"], "value", [25, 50, 75])
+    judged = balanced_join(values, Join(materialize(described), ["peers"], unique=True))
+    widening = F.sqrt(1 + SMALL_SAMPLE_ALLOWANCE / F.col("value_count"))
+    spread = F.greatest(F.col("p75") - F.col("p25"), F.lit(MIN_IQR)) / NORMAL_IQR * widening
     return project(
         judged,
         *LOAN,
         "category",
         "field_name",
         "value",
-        peer_level="peers.level",
-        peer_count="peers.value_count",
-        peer_median="peers.p50",
-        deviation=(F.col("value") - F.col("peers.p50")) / spread,
+        peer_count="value_count",
+        peer_median="p50",
+        deviation=(F.col("value") - F.col("p50")) / spread,
     ).where(F.abs("deviation") > threshold)

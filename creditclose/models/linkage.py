@@ -1,11 +1,11 @@
 """Find the loan that an unmatched review was meant for.
 
-A review's candidates are the loans that one of its clues singles out: a similar id, a similar id
-together with one agreeing value, its second id, or its three values together. A clue that fits
-several loans tells none of them apart and nominates none, so junk ids and common values create
-no pairs. A logistic regression then weighs the evidence for each candidate.
+A review's candidates are all loans that fit one of its clues: an id at most one keystroke away,
+its second id, or its three values together. The stand-in id and blank ids are not clues. Loans
+that a clue cannot tell apart are one candidate with a count, so a common clue does not pair every
+review with every loan. A logistic regression then weighs the evidence for each candidate.
 
-Matched reviews are the training set, because their loan is known. Their ids are right by
+Reviews whose id names one loan, open or not, are the training set. Their ids are right by
 definition, so most are first given a typing slip; otherwise the model could learn only that
 equal ids match.
 """
@@ -24,7 +24,7 @@ from creditclose.functions.credit import CREDIT_FIELDS, usable_values
 from creditclose.functions.keys import REVIEWED_BY_ACCOUNT, STAND_IN_ID
 from creditclose.functions.text import fold, folded
 from creditclose.models import training
-from creditclose.operators.conform import project
+from creditclose.operators.conform import one_row_each, project
 from creditclose.operators.edits import one_edit_pairs, with_swap, without_character
 from creditclose.operators.joins import Join, balanced_join
 from creditclose.operators.lookup import first_per_key
@@ -65,6 +65,7 @@ def learned_review_linkage(
             _candidates(reviews, loans),
             "case_id",
             "split",
+            "alike",
             loan_source="loan.source_code",
             loan_account="loan.account_id",
             loan_review_key="loan.review_key",
@@ -102,37 +103,51 @@ def _known_loans(inputs: Inputs, settings: Settings) -> DataFrame:
     latest = materialize(first_per_key(ledger, identity, nearest, facts))
     latest = latest.withColumnRenamed("review_key", "known_as")
     valued = with_system_values(latest, inputs, settings).withColumns(
-        {**usable_values(), "review_key": F.col("known_as"), "second_id": fold("formatted_id")}
+        {**usable_values(), "review_key": F.col("known_as"), "second_id": _real("formatted_id")}
     )
     known = first_per_key(valued, identity, CREDIT_FIELDS, [*CREDIT_FIELDS, "second_id", "is_open"])
     return known.withColumn("entry_id", F.monotonically_increasing_id())
 
 
+def _real(key: str) -> Column:
+    """The folded id, unless it is the stand-in or has neither a letter nor a digit."""
+    return F.when((fold(key) != STAND_IN_ID) & (_letters(key) != ""), fold(key))
+
+
 def _cases(reviews: DataFrame, loans: DataFrame, settings: Settings) -> DataFrame:
-    """The unmatched reviews, and as examples those of exactly one open loan, their ``answer``."""
-    owners = (
-        loans.where("is_open")
-        .groupBy("review_key")
-        .agg(F.count("*").alias("owners"), F.min(F.struct(*LOAN)).alias("answer"))
+    """The unmatched reviews, and as examples those with a known ``answer``.
+
+    That is the key's only open loan or, where none is open, its only loan.
+    """
+    loan, open_owners = F.struct(*LOAN), F.count_if("is_open")
+    only = F.when(F.count("*") == 1, F.min(loan))
+    owners = loans.groupBy("review_key").agg(
+        open_owners.alias("open_owners"),
+        only.when(open_owners == 1, F.min(F.when(F.col("is_open"), loan))).alias("owner"),
     )
     keyed = materialize(reviews.withColumn("review_key", settings.text_match.key("account_id")))
     matched = balanced_join(keyed, Join(owners, ["review_key"], unique=True))
-    is_example = (F.col("owners") == 1) & F.isnotnull("answer.account_id")
-    second_id = F.nullif(fold("formatted_id"), F.lit(STAND_IN_ID))
-    return matched.where(F.isnull("owners") | is_example).withColumns(
+
+    is_example = F.isnotnull("owner.account_id") & F.isnotnull(_real("review_key"))
+    splits = F.array(
+        F.when(F.zeroifnull("open_owners") == 0, "unmatched"),
+        F.when(is_example, training.holdout_or_train("owner.account_id")),
+    )
+    cases = matched.withColumn("split", F.explode(F.array_compact(splits)))
+    is_asked = training.in_split("unmatched")
+    return cases.withColumns(
         {
             "case_id": F.monotonically_increasing_id(),
-            "split": F.nvl2(
-                "answer", training.holdout_or_train("answer.account_id"), F.lit("unmatched")
-            ),
-            "written": F.nvl2("answer", _with_slip(F.col("review_key")), "review_key"),
-            "second_id": F.when(F.col("source_code") == REVIEWED_BY_ACCOUNT, second_id),
+            "answer": F.when(~is_asked, F.col("owner")),
+            "written": F.when(is_asked, F.col("review_key")).otherwise(_with_slip("review_key")),
+            "second_id": F.when(F.col("source_code") == REVIEWED_BY_ACCOUNT, _real("formatted_id")),
         }
     )
 
 
-def _with_slip(key: Column) -> Column:
+def _with_slip(name: str) -> Column:
     """The key with one of the usual slips, or none, chosen repeatably by its hash."""
+    key = F.col(name)
 
     def draw(purpose: str, choices: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), key), choices).cast("int")
@@ -156,47 +171,48 @@ def _letters(key: ColumnOrName) -> Column:
     return F.translate(F.regexp_replace(F.upper(key), r"[^\p{L}\p{N}]", ""), "O", "0")
 
 
-def _clues(letters: str) -> Column:
-    """One row per clue that the row's columns offer, as a hash."""
-    combinations = [
-        [letters],
-        *([letters, name] for name in CREDIT_FIELDS),
-        ["second_id"],
-        list(CREDIT_FIELDS),
-    ]
-    clues = [
-        F.when(F.isnotnull(F.concat(*parts)), F.xxhash64(F.lit(number), *parts))
-        for number, parts in enumerate(combinations)
-    ]
-    return F.explode(F.array_compact(F.array(*clues)))
+def _clues(letters: Column) -> Column:
+    """One row for each clue that the row offers: its ``kind``, and the ``clue`` as a hash."""
+    kinds = {"id": [letters], "second_id": ["second_id"], "values": list(CREDIT_FIELDS)}
+    clues = {
+        kind: [F.when(F.isnotnull(F.concat(*parts)), F.xxhash64(F.lit(kind), *parts))]
+        for kind, parts in kinds.items()
+    }
+    return one_row_each(clues, "kind", "clue")
 
 
-def _candidates(reviews: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each review beside every ``loan`` that one of its clues singles out."""
-    named = loans.where(F.isnotnull("account_id")).withColumn("letters", _letters("review_key"))
-    # Of one loan's several review keys, an open one is preferred.
-    entry = F.coalesce(F.min(F.when(F.col("is_open"), F.col("entry_id"))), F.min("entry_id"))
-    singled_out = (
-        project(named, "entry_id", "is_open", owner=F.xxhash64(*LOAN), clue=_clues("letters"))
-        .groupBy("clue")
-        .agg(entry.alias("entry_id"), (F.min("owner") == F.max("owner")).alias("is_telling"))
-        .where("is_telling")
+def _owners(loans: DataFrame) -> DataFrame:
+    """Per ``clue``, one ``entry_id`` for each set of its owners that are ``alike`` to a review."""
+    clued = loans.select("*", _clues(_letters(_real("review_key")))).dropna(subset="clue")
+    # Ids that resemble the review's are found by their own clues, so here they need not differ.
+    ids = F.when(F.col("kind") != "values", F.struct("review_key", "second_id"))
+    folds = clued.groupBy("clue", "source_code", "is_open", ids, *CREDIT_FIELDS).agg(
+        F.min_by("entry_id", F.struct("account_id", "review_key")).alias("entry_id"),
+        F.count("*").alias("alike"),
     )
+    folds = materialize(folds.select("clue", "entry_id", "alike"))
+    totals = folds.groupBy("clue").agg(F.sum("alike").alias("clue_owners"))
+    return materialize(balanced_join(folds, Join(totals, ["clue"], unique=True)))
+
 
+def _candidates(reviews: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each review beside every ``loan`` that fits one of its clues."""
     cases = reviews.withColumn("typed", _letters("written"))
     typed = cases.select("typed").dropna().distinct()
-    similar = one_edit_pairs(typed, named.select("letters").dropna().distinct())
+    similar = one_edit_pairs(typed, loans.select(_letters(_real("review_key"))).dropna().distinct())
     readings = similar.select("typed", "target").union(typed.select("typed", "typed"))
     read = balanced_join(cases, Join(materialize(readings), ["typed"]))
-    clues = materialize(project(read, "case_id", clue=_clues("target")))
-    nominated = balanced_join(clues, Join(singled_out, ["clue"], "inner", unique=True))
-    pairs = materialize(nominated.select("case_id", "entry_id").distinct())
+    clues = materialize(read.select("case_id", _clues(F.col("target"))).dropna().distinct())
+
+    nominated = balanced_join(clues, Join(_owners(loans), ["clue"], "inner"))
+    narrowest = (F.min(name).alias(name) for name in ("alike", "clue_owners"))
+    pairs = materialize(nominated.groupBy("case_id", "entry_id").agg(*narrowest))
     details = Join(project(loans, "entry_id", loan=F.struct("*")), ["entry_id"], unique=True)
-    return balanced_join(pairs, details).join(cases, "case_id")
+    return balanced_join(pairs, details, Join(cases, ["case_id"], unique=True))
 
 
 def _evidence() -> dict[str, Column]:
-    """Indicators of agreement between a review and a candidate; a missing value sets none."""
+    """How a review and a candidate agree, where both have a value, and how common the clue is."""
     edits = F.levenshtein("typed", _letters("loan.review_key"), 2)
     tests = {
         "same_id": F.col("written") == F.col("loan.review_key"),
@@ -207,13 +223,15 @@ def _evidence() -> dict[str, Column]:
         "same_second_id": F.col("second_id") == F.col("loan.second_id"),
         "other_second_id": F.col("second_id") != F.col("loan.second_id"),
         "own_list": F.col("source_code") == F.col("loan.source_code"),
+        "is_open": F.col("loan.is_open"),
     }
     for name, tolerance in CLOSE_WITHIN.items():
         gap = F.abs(F.col(name).cast("double") - F.col(f"loan.{name}").cast("double"))
         tests[f"same_{name}"] = gap == 0
         tests[f"close_{name}"] = (gap > 0) & (gap <= tolerance)
         tests[f"other_{name}"] = gap > tolerance
-    return {name: F.when(test, 1.0).otherwise(0.0) for name, test in tests.items()}
+    indicators = {name: F.when(test, 1.0).otherwise(0.0) for name, test in tests.items()}
+    return indicators | {"log_clue_owners": F.log("clue_owners")}
 
 
 def _fit(examples: DataFrame, features: list[str]) -> PipelineModel | None:
@@ -234,10 +252,10 @@ def _best_candidates(pairs: DataFrame, model: PipelineModel | None) -> DataFrame
     best = first_per_key(
         scored,
         ["case_id"],
-        [highest("chance"), highest("same_letters"), highest("one_edit"), *LINK_COLUMNS],
+        [*map(highest, ["chance", "same_letters", "one_edit", "is_open"]), *LINK_COLUMNS],
         [*LINK_COLUMNS, "chance", "label"],
-        candidates=F.count("*"),
-        all_chances=F.sum("chance"),
+        candidates=F.sum("alike"),
+        all_chances=F.sum(F.col("chance") * F.col("alike")),
     )
     # Only one candidate can be right, so several convincing ones have to share the probability.
     return best.withColumn("probability", F.col("chance") / F.greatest("all_chances", F.lit(1.0)))

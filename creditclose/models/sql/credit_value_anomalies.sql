@@ -7,15 +7,12 @@ WITH judged AS (
           FROM usable_book)
     WHERE value IS NOT NULL
 ), with_peers AS (
-    SELECT *, if(count(*) OVER kind >= 30, 'kind', 'source') AS peer_level,
-           if(peer_level = 'kind', count(*) OVER kind, count(*) OVER whole) AS peer_count,
-           if(peer_level = 'kind', quantile_disc(value, [0.25, 0.5, 0.75]) OVER kind,
-              quantile_disc(value, [0.25, 0.5, 0.75]) OVER whole) AS q
+    SELECT *, count(*) OVER kind AS peer_count,
+           quantile_disc(value, [0.25, 0.5, 0.75]) OVER kind AS q
     FROM judged
-    WINDOW kind AS (PARTITION BY field_name, source_code, category, is_first),
-           whole AS (PARTITION BY field_name, source_code)
+    WINDOW kind AS (PARTITION BY field_name, source_code, category, is_first)
 )
-SELECT source_code, account_id, category, field_name, value, peer_level, peer_count,
-       q[2] AS peer_median, (value - q[2]) / (greatest(q[3] - q[1], 5) / 1.349) AS deviation
+SELECT source_code, account_id, category, field_name, value, peer_count, q[2] AS peer_median,
+       (value - q[2]) / (greatest(q[3] - q[1], 5) / 1.349 * sqrt(1 + 8 / peer_count)) AS deviation
 FROM with_peers
-WHERE peer_count >= 30 AND abs(deviation) > 3.5
+WHERE abs(deviation) > 3.5

@@ -123,6 +123,39 @@ def test_anomalies_are_judged_among_peers(spark, tmp_path):
     assert is_too_high == {"HOME-ODD": True, "CAR-ODD": False}
 
 
+@pytest.mark.parametrize("peers", [8, 29, 30])
+def test_a_small_category_is_judged_like_a_large_one(spark, tmp_path, peers):
+    ratios = {f"home{n}": 70 + n % 10 for n in range(300)}
+    ratios |= {f"car{n}": 120 + n % 10 for n in range(peers)}
+    ratios |= {f"boat{n}": 70 + n % 10 for n in range(peers - 1)} | {"boat-odd": 199}
+    data = write_tables(
+        tmp_path,
+        loans=[loan(name, "01-1" + name, category=name[:3]) for name in ratios],
+        loan_facts=[("01-1" + name, ratio, None) for name, ratio in ratios.items()],
+    )
+    flagged = credit_value_anomalies(spark, data).select("account_id", "peer_count")
+    assert flagged.collect() == [("BOAT-ODD", peers)]
+
+
+def test_every_owner_of_an_id_is_a_candidate_except_of_the_stand_in(spark, tmp_path):
+    loans = [
+        loan("NOW", "01-10000001"),
+        loan("BEFORE", "01-10000001", date_key=20170630, loan_status="CLOSED"),
+        *(loan("TWICE", "02-22222222", source_code=s, loan_status="CLOSED") for s in ("ML", "IL")),
+        *(loan(f"CROWD{n}", "03-33333333", loan_status="CLOSED") for n in range(200)),
+        *(loan(f"NO ID{n}", "00-00000000") for n in range(200)),
+    ]
+    typed = ["01-1000000X", "02-22222222", "03-3333333", "00-0000000"]
+    data = write_tables(tmp_path, loans=loans, **review_lists(*(review("ML", key) for key in typed)))
+    links = learned_review_linkage(spark, data).select("account_id", "loan_account", "candidates")
+    assert sorted(links.collect()) == [
+        ("00-0000000", None, 0),
+        ("01-1000000X", "NOW", 2),
+        ("02-22222222", "TWICE", 2),
+        ("03-3333333", "CROWD0", 200),
+    ]
+
+
 def test_linkage_uses_values_to_choose_among_similar_ids(spark, tmp_path):
     # Made-up loans with consecutive ids, so that every mistyped id lies near many of them.
     rng = random.Random(0)
@@ -155,6 +188,12 @@ def test_linkage_uses_values_to_choose_among_similar_ids(spark, tmp_path):
 def test_linkage_on_the_sample_data(spark, sample_data, tmp_path):
     links = learned_review_linkage(spark, sample_data, output=tmp_path)
     assert links.count() == len(defined(sample_data, "orphan_reviews"))
+    keys = """SELECT upper(rtrim(if(upper(rtrim(source_code)) = 'AFS', account_id, formatted_id)))
+              AS key FROM loans WHERE regexp_matches(key, '[1-9A-Z]')"""
+    reachable = set(run_sql(sample_data, keys)["key"].to_pylist())
+    reachable |= set(defined(sample_data, "orphan_review_suggestions").iloc[:, 0])
+    unlinked = links.where("candidates = 0 AND account_id IS NOT NULL").collect()
+    assert not {row.account_id.rstrip(" ").upper() for row in unlinked} & reachable
     _, scores = load_model(output_folder(spark, tmp_path) / "linkage_model")
     assert scores["holdout_reviews"] > 300 and scores["holdout_accuracy"] > 0.85
 
