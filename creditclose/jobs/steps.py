@@ -29,7 +29,7 @@ from creditclose.sources.tables import Table
 
 def scan_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Read the eight inputs in their declared schemas, and count their rows and non-null cells."""
-    inputs = Inputs(spark, data)
+    inputs = Inputs(spark, data).check()
     receipts = [
         inputs[name].agg(F.lit(name), F.count("*"), sum(map(F.count, SCHEMAS[name])))
         for name in CLOSE_INPUTS
@@ -241,7 +241,8 @@ def with_orig_balance(spark: SparkSession, data: Data, settings: Settings = DEFA
 
 def order_snapshot(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The finished snapshot in report order."""
-    return in_order(reconcile(spark, data, settings), report_order(settings.text_match))
+    stored = materialize(reconcile(spark, data, settings))
+    return in_order(stored, report_order(settings.text_match))
 
 
 def backfill_from_reviews(

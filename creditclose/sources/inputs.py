@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark import InheritableThread
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,15 @@ Data = PathLike | Mapping[str, PathLike | DataFrame]
 # In a location, stands for the MMddyy suffix of a list that is kept as one table per month-end.
 PERIOD = "{period}"
 
+# By default Spark drops or shifts the cells of a broken line, and a CSV scan of only some columns
+# does not count a line's cells at all.
+_STRICT = {"mode": "FAILFAST"}
+_STRICT_CSV = {**_STRICT, "columnPruning": "false", "enforceSchema": "false"}
+_MALFORMED = re.compile("MALFORMED_|Malformed records|INVALID_JSON|CSV header|in schema inference")
+
 _FILE_FORMATS = {
-    ".csv": {"format": "csv", "header": "true", "escape": '"'},
-    ".json": {"format": "json"},
+    ".csv": {"format": "csv", "header": "true", "escape": '"', **_STRICT_CSV},
+    ".json": {"format": "json", **_STRICT},
     ".orc": {"format": "orc"},
 }
 
@@ -76,26 +83,45 @@ class Inputs:
         return self
 
     def check(self, names: Sequence[str] = CLOSE_INPUTS, as_of: date | None = None) -> Inputs:
-        """Raise ``InputError`` now for a missing table or column or an unconvertible value.
+        """Raise ``InputError`` now for a missing table or column, a broken line or a bad value.
 
         With ``as_of``, a list that is kept as one table per month-end must have that month's.
         """
         self.open(names)
         for name in names:
-            check_values(self._stored(name), name, SCHEMAS[name])
-            place = self._locations[name]
+            rows, place = self._stored(name), self._locations[name]
+            if isinstance(place, str) and _is_path(place) and "mode" in _file_format(place):
+                with _naming_broken_lines(name, place):
+                    rows.write.format("noop").mode("append").save()
+            check_values(rows, name, SCHEMAS[name])
             if as_of and _is_per_period(place):
                 _read(self.spark, name, place.replace(PERIOD, to_suffix(as_of)))
         return self
 
-    def loaded_before(self, cutoff: datetime, names: Iterable[str]) -> Inputs:
-        """The inputs with the named tables as they stood at an earlier time."""
+    def loaded_before(self, cutoff: datetime, names: Sequence[str]) -> Inputs:
+        """The inputs with the named tables as they stood at an earlier time.
+
+        Raises ``InputError`` if any of their rows has no load stamp to tell that by.
+        """
+        self.open(names)
+        stamps = stack(self[name].select(F.lit(name).alias("name"), "loaded_at") for name in names)
+        if unstamped := stamps.where(F.isnull("loaded_at")).distinct().collect():
+            listed = ", ".join(sorted(row.name for row in unstamped))
+            raise InputError(f"{listed}: rows without loaded_at are neither early nor late")
         early = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
         return self.replacing(**{name: self[name].where(early) for name in names})
 
+    def ignoring_stamps(self, names: Sequence[str]) -> Inputs:
+        """The inputs with null for ``loaded_at`` in the named tables, which need not have it."""
+        blank, changed = F.lit(None).cast("timestamp_ntz"), self.open(names).replacing()
+        changed._opened |= {name: self._stored(name).withColumn("loaded_at", blank) for name in names}
+        return changed
+
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The inputs with other rows in place of some tables."""
-        return Inputs(self.spark, {**self._locations, **self._opened, **tables})
+        changed = Inputs(self.spark, {**self._locations, **tables})
+        changed._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
+        return changed
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream of its present and future rows."""
@@ -132,12 +158,23 @@ class Inputs:
 def _read(spark: SparkSession, name: str, place: str) -> DataFrame:
     try:
         if _is_path(place):
-            return spark.read.load(place, **_file_format(place))
+            with _naming_broken_lines(name, place):
+                return spark.read.load(place, **_file_format(place))
         return spark.table(place)
     except AnalysisException as error:
         raise InputError(f"{name} cannot be read from {place}: {error.getCondition()}") from error
 
 
+@contextmanager
+def _naming_broken_lines(name: str, place: str) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if not _MALFORMED.search(str(error)):
+            raise
+        raise InputError(f"{name} has a line that cannot be parsed in {place}") from error
+
+
 def _read_periods(spark: SparkSession, name: str, pattern: str) -> DataFrame:
     """All month-end tables of one list. A filter on the suffix prunes whole tables."""
     tables = []

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from creditclose import InputError, Inputs, reconcile
 from creditclose.audits.inputs import validate_inputs
+from creditclose.jobs.month_end import month_end_reconciliation
+from creditclose.jobs.steps import scan_sources
 from creditclose.sources.inputs import locations_in
 from creditclose.sources.schemas import CLOSE_INPUTS, REVIEW_LISTS
 from tests.comparing import assert_as_defined, bag, split_joins
@@ -18,6 +20,26 @@ def origination(spark, select: str) -> Inputs:
     return Inputs(spark, {"origination": spark.sql(f"SELECT {select}")})
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("facts.json", '{"loan_key": "1", "ltv": 80, "cltv": 90}\n{"loan_key": "2", "ltv": 6O}'),
+        ("facts.csv", "loan_key,ltv,cltv\n1,80,90\n2,80,5,90"),
+        ("facts.csv", "loan_key,ltv,cltv\n1,80,90\n2,80"),
+    ],
+    ids=["broken JSON", "too many cells", "too few cells"],
+)
+def test_a_broken_line_stops_the_close_before_any_write(spark, example_data, tmp_path, name, content):
+    # The last line of each file is corrupted on purpose.
+    (tmp_path / name).write_text(content)
+    data = locations_in(example_data) | {"loan_facts": tmp_path / name}
+    with pytest.raises(InputError, match="loan_facts has a line"):
+        month_end_reconciliation(spark, data, output=tmp_path / "out")
+    with pytest.raises(InputError, match="loan_facts has a line"):
+        scan_sources(spark, data)
+    assert not (tmp_path / "out").exists()
+
+
 def test_catalog_tables_other_formats_and_monthly_lists(spark, example_data, tmp_path):
     example, data = Inputs(spark, example_data), locations_in(example_data)
     spark.sql("CREATE DATABASE IF NOT EXISTS bank")
