@@ -29,6 +29,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``a=*/b=*``."""
         depth = pattern.count("/") + 1

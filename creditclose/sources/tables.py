@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Appending merges a partition's small folders once it has more than this many.
+MAX_FOLDERS = 8
+
 # The values of the partition columns, in their order.
 Partition = Sequence[Any]
 
@@ -41,6 +45,11 @@ class Manifest:
     schema: dict | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def without(self, column: str) -> Manifest:
+        """The same files, with one of their columns hidden from readers."""
+        fields = [item for item in self.schema["fields"] if item["name"] != column]
+        return Manifest(self.folders, self.schema | {"fields": fields}, self.notes)
+
 
 class Output:
     """The manifests of one output. An instance sees the version it opened, and its own commits."""
@@ -122,6 +131,7 @@ class Table(Output):
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add the rows to the table."""
         self.publish(self.write(rows), replacing=(), **notes)
+        self._compact()
 
     def replace_partitions(
         self, partitions: Iterable[Partition], rows: DataFrame, **notes: Any
@@ -170,6 +180,25 @@ class Table(Output):
         paths = [(self._data / folder).path for folder in manifest.folders]
         return reader.parquet(*paths).select(*schema.names)
 
+    def _compact(self) -> None:
+        """In crowded partitions, merge all folders but those that outweigh the smaller together.
+
+        So a row is rewritten only into a folder at least twice the size of its last one.
+        """
+        partitions, merging = defaultdict(list), []
+        for folder in self._current.folders:
+            partitions[_partition_of(folder)].append(folder)
+        for folders in partitions.values():
+            if len(folders) > MAX_FOLDERS:
+                sized = sorted(((self._data / folder).size(), folder) for folder in folders)
+                while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                    sized.pop()
+                merging += [folder for _, folder in sized]
+        if merging:
+            draft = self.write(self.scan(Manifest(merging, self._current.schema)))
+            kept = sorted(set(self._current.folders) - set(merging))
+            self._commit(kept + draft.folders, self._current.schema, {})
+
     def _partitions_holding(self, keys: DataFrame) -> list[Partition]:
         def partitions_of(rows: DataFrame) -> list[Partition]:
             return rows.select(*self.partition_by).distinct().collect()
