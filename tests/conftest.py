@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditclose import build_session
+from creditclose.catalog import JOBS
 from tests import awkward, worked_example
-from tests.building import write_tables
+from tests.building import review_lists, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,18 @@ def no_broadcasts(set_conf) -> None:
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def rows_of(spark, tmp_path):
+    """Run a job on the given reviews and tables, and sort its rows with nulls first."""
+
+    def run(job: str, *reviews: dict, **tables: list) -> list[tuple]:
+        data = write_tables(tmp_path / "data", **review_lists(*reviews), **tables)
+        rows = map(tuple, JOBS[job](spark, data).collect())
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
