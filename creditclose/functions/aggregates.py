@@ -24,6 +24,16 @@ def count_total(count: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of a row that tells which of its cells are null, in a type that sums without loss."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+
+
+def fingerprint(digest: ColumnOrName) -> Column:
+    """Text that changes when a row is added, removed or edited, but not with the rows' order."""
+    return F.coalesce(F.sum(digest), F.lit(0)).cast("string")
+
+
 def ranked_row(order: Sequence[ColumnOrName], carry: Sequence[str] = ()) -> Column:
     """A struct that sorts by ``order``, ascending with nulls last.
 

@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditclose.functions.aggregates import highest, newest
+from creditclose.functions.aggregates import fingerprint, highest, newest, row_digest
+from creditclose.functions.text import folded
 from creditclose.operators.lookup import first_per_key
-from creditclose.plans.ledger import is_loan_month, loan_months, version_precedence
+from creditclose.plans.ledger import is_loan_month, version_precedence
 from creditclose.plans.scope import BY_LOAN, LOAN
-from creditclose.sources.folders import PathLike, output_folder, scratch_folder
+from creditclose.session import shuffle_partitions
+from creditclose.sources.casting import InputError
+from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 CURRENT_STATE = ("formatted_id", "category", "orig_balance", "curr_fico", "loan_status")
+MAX_BUCKETS = 256
+
 _KEPT = ("last_key", "loaded_at", *CURRENT_STATE)
+_STORED = (*BY_LOAN, "bucket", *_KEPT, "first_key", "rows_seen")
+# The bucket of rows that name no loan or no month-end.
+_REJECTED = -1
+
+# By load and then by bucket, a fingerprint of the ledger rows.
+Contents = dict[str, dict[str, str]]
 
 
 def loan_master_upsert(
@@ -26,75 +42,124 @@ def loan_master_upsert(
 ) -> DataFrame:
     """Merge the ledger into ``loan_master`` load by load; a late row never hides a newer month.
 
-    A load is the rows that landed in one calendar month. Each merge records the last stamp that
-    it covers, so a rerun applies only what is new. Rows that name no loan or no month-end go to
-    ``loan_master_rejects``. Returns the master.
+    A load is all rows that landed in one calendar month. Its summary and a fingerprint of its
+    rows are kept in ``loan_master_loads``. On a rerun an unchanged load is skipped, a changed one
+    replaces what it contributed before, and one that the ledger no longer holds stays. Only the
+    buckets of affected loans are rewritten. ``rejected_rows`` gives the rows that name no loan or
+    no month-end. Returns the master.
     """
-    loans = Inputs(spark, data)["loans"].withColumn("load", _load_month())
     folder = output_folder(spark, output)
-    master, rejects = Table(folder / "loan_master"), Table(folder / "loan_master_rejects")
-
-    pending = _not_applied(loans, master)
-    stamps = dict(pending.groupBy("load").agg(F.max("loaded_at").cast("string")).collect())
-    if stamps or not rejects.exists:
-        unusable = _not_applied(loans, rejects).where(~F.coalesce(is_loan_month(), F.lit(False)))
-        rejects.append(unusable.drop("load"), applied=_applied(rejects) | stamps)
-
-    # The ledger is read once; each merge then reads only its own load's summary.
-    summaries = Table(scratch_folder(spark), ["load"])
-    summaries.replace(_summarise(pending))
-    for load in sorted(stamps):
-        merge_load(master, summaries.read([[load]]).drop("load"), {load: stamps[load]})
-        log.info("merged the load of %s", load)
+    loads, master = _loads(folder), Table(folder / "loan_master", ["bucket"])
+    _take_in(Inputs(spark, data)["loans"], loads)
+
+    contents, applied = loads.notes["contents"], master.notes.get("contents", {})
+    changed = {load: contents[load] for load in applied if applied[load] != contents[load]}
+    if changed:
+        _redo_loads(master, loads, changed)
+    for load in sorted(contents.keys() - applied.keys()):
+        merge_load(master, loads, load)
     if not master.exists:
-        master.replace(summaries.read().drop("load"))
+        master.replace(loads.read().select(*_STORED))
     return master.read().select(*LOAN, "first_key", "last_key", "rows_seen", *CURRENT_STATE)
 
 
-def merge_load(master: Table, summary: DataFrame, covers: dict[str, str]) -> None:
-    """Insert the summary's new loans and update the known ones.
+def rejected_rows(folder: Folder) -> DataFrame:
+    """Each different ledger row that was set aside, and how often it occurred in ``rows_seen``."""
+    rejected = _loads(folder).read().where(F.col("bucket") == _REJECTED)
+    return rejected.select("rejected.*", "rows_seen")
 
-    A monthly load holds every live loan, so the master is rewritten rather than patched.
-    """
-    merged = summary
+
+def merge_load(master: Table, loads: Table, load: str) -> None:
+    """Insert a load's new loans and update the known ones."""
+    contents = loads.notes["contents"][load]
+    states = _states(loads, [load], contents)
     if master.exists:
-        # Each side has one row per loan, so there is nothing to combine before the shuffle.
-        merged = first_per_key(
-            master.read().unionByName(summary).repartition(*BY_LOAN),
-            BY_LOAN,
-            [highest("last_key"), newest("loaded_at")],
-            _KEPT,
-            first_key=F.min("first_key"),
-            rows_seen=F.sum("rows_seen"),
-        )
-    master.replace(merged, applied=_applied(master) | covers)
-
-
-def _summarise(loans: DataFrame) -> DataFrame:
-    """Each loan's state as one load alone has it."""
+        states = states.unionByName(master.read([bucket] for bucket in contents))
+    _store(master, states, loads.notes["buckets"], contents, {load: contents})
+
+
+def _redo_loads(master: Table, loads: Table, changed: Contents) -> None:
+    """Rebuild the buckets in which applied loads have changed, from the kept summaries."""
+    applied = master.notes["contents"]
+    touched = {bucket for n in changed for bucket, _ in changed[n].items() ^ applied[n].items()}
+    _store(master, _states(loads, applied, touched), loads.notes["buckets"], touched, changed)
+
+
+def _loads(folder: Folder) -> Table:
+    return Table(folder / "loan_master_loads", ["load"])
+
+
+def _states(loads: Table, names: Iterable[str], buckets: Iterable[str]) -> DataFrame:
+    wanted = F.col("bucket").isin(set(map(int, buckets)) - {_REJECTED})
+    return loads.read([name] for name in names).where(wanted).select(*_STORED)
+
+
+def _store(
+    master: Table, states: DataFrame, buckets: int, touched: Iterable[str], covers: Contents
+) -> None:
+    # Buckets use the shuffle's own hash, so with a multiple of their number a task fills one.
+    tasks = math.ceil(shuffle_partitions(states.sparkSession) / buckets) * buckets
+    merged = first_per_key(
+        states.repartition(tasks, *BY_LOAN),
+        [*BY_LOAN, "bucket"],
+        [highest("last_key"), newest("loaded_at")],
+        _KEPT,
+        first_key=F.min("first_key"),
+        rows_seen=F.sum("rows_seen"),
+    )
+    contents = master.notes.get("contents", {}) | covers
+    master.replace_partitions([[bucket] for bucket in touched], merged, contents=contents)
+    log.info("merged the loads of %s", ", ".join(covers))
+
+
+def _take_in(loans: DataFrame, loads: Table) -> None:
+    """Summarise new and changed loads. A rerun first finds them, in a scan without a shuffle."""
+    spark, known = loans.sparkSession, loads.notes.get("contents", {})
+    buckets = loads.notes.get("buckets") or min(shuffle_partitions(spark), MAX_BUCKETS)
+    usable = F.coalesce(is_loan_month(), F.lit(False))
+    rows = loans.withColumns(
+        {
+            "load": F.trunc(F.col("loaded_at").cast("date"), "month").cast("string"),
+            "digest": row_digest(loans.columns),
+            "rejected": F.when(~usable, F.struct(*loans.columns)),
+        }
+    ).withColumns(folded(*LOAN, "category", "loan_status"))
+    bucket = F.when(usable, F.pmod(F.hash(*BY_LOAN), F.lit(buckets))).otherwise(_REJECTED)
+    rows = rows.withColumn("bucket", bucket)
+
+    if known:
+        pending = [load for load, contents in _contents(rows).items() if known.get(load) != contents]
+        if not pending:
+            return
+        rows = rows.where(reduce(or_, map(_landed_in, pending)))
+    draft = loads.write(_summarise(rows))
+    found = _contents(loads.scan(draft))
+    loads.publish(draft, [[load] for load in found], contents=known | found, buckets=buckets)
+
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    """Each loan's state as one load alone has it, and each different rejected row."""
     return first_per_key(
-        loan_months(loans).withColumnRenamed("date_key", "last_key"),
-        [*BY_LOAN, "load"],
+        rows.withColumnRenamed("date_key", "last_key"),
+        [*BY_LOAN, "load", "bucket", "rejected"],
         [highest("last_key"), *version_precedence(CURRENT_STATE)],
         _KEPT,
         first_key=F.min("last_key"),
         rows_seen=F.count("*"),
+        digest=F.sum("digest"),
     )
 
 
-def _load_month() -> Column:
-    return F.trunc(F.col("loaded_at").cast("date"), "month").cast("string")
-
-
-def _applied(table: Table) -> dict[str, str]:
-    """The last stamp that the table has taken from each load."""
-    return table.notes.get("applied", {})
+def _contents(rows: DataFrame) -> Contents:
+    contents: Contents = defaultdict(dict)
+    for load, bucket, value in rows.groupBy("load", "bucket").agg(fingerprint("digest")).collect():
+        if load is None:
+            raise InputError("loans: rows without loaded_at belong to no load")
+        contents[load][str(bucket)] = value
+    return dict(contents)
 
 
-def _not_applied(loans: DataFrame, table: Table) -> DataFrame:
-    applied = _applied(table)
-    if not applied:
-        return loans
-    stamps = F.map_from_arrays(F.lit(list(applied)), F.lit(list(applied.values())))
-    covered_to = F.try_element_at(stamps.cast("map<string,timestamp_ntz>"), F.col("load"))
-    return loans.where(F.coalesce(F.col("loaded_at") > covered_to, F.lit(True)))
+def _landed_in(load: str) -> Column:
+    """A range of the bare stamp, which Parquet readers can skip by."""
+    start = F.lit(load).cast("timestamp_ntz")
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 MONTH"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from creditclose import Inputs
 from creditclose.history import master, migration, movements, renumbering, timelines
 from creditclose.sources.folders import output_folder
-from creditclose.sources.tables import Table
 from tests.building import loan, write_tables
 from tests.comparing import assert_as_defined, bag
 
@@ -54,6 +53,48 @@ def test_the_roll_forward_uses_the_restated_rows(spark, two_loans):
     assert december.first()[2:] == (2, 0, 1, 1, 2000, 0, 1000, 500, 1500)
 
 
+def test_the_newest_version_counts_whole_and_ties_go_to_the_lowest_values(rows_of):
+    loans = [
+        loan("new", curr_fico=500),
+        loan("NEW ", curr_fico=None, loaded_at=datetime(2018, 2, 1)),
+        *(loan("score", curr_fico=score) for score in (None, 650, 640)),
+        loan("status", "1", loan_status="open"),
+        loan("status", "2", loan_status="closed"),
+        loan("id", "a", lien_position=1),
+        loan("id", "B", lien_position=2),
+        loan("mid-month", date_key=20171215),
+        loan(None),
+    ]
+    found = rows_of("latest_loan_months", loans=loans)
+    assert [(*row[2:4], *row[6:8], row[9], row[11]) for row in found] == [
+        ("ID", "B", 700, 2, "OPEN", 2),
+        ("NEW", None, None, 1, "OPEN", 2),
+        ("SCORE", None, 640, 1, "OPEN", 3),
+        ("STATUS", "2", 700, 1, "CLOSED", 2),
+    ]
+
+
+def test_a_new_current_score_is_not_a_change(rows_of):
+    november = [loan(name, "1", date_key=20171130) for name in ("SAME", "GONE", "MOVED")]
+    december = [loan("SAME", "1", curr_fico=1), loan("NEW", "1"), loan("MOVED", lien_position=2)]
+    found = rows_of("month_over_month_changes", loans=november + december, origination=[("1", 650)])
+    assert found == [
+        ("ML", "GONE", "dropped", None, 650, None, None, None),
+        ("ML", "MOVED", "changed", "lien_position,orig_fico", 650, None, None, None),
+        ("ML", "NEW", "added", None, None, 650, None, None),
+    ]
+
+
+def test_loans_move_between_bands_or_are_gone(rows_of):
+    november = [loan(name, date_key=20171130, curr_fico=680) for name in "ABCD"]
+    december = [loan("A", curr_fico=679), loan("B", curr_fico=0), loan("C", loan_status="CLOSED")]
+    assert rows_of("score_band_migration", loans=november + december) == [
+        (20171130, "680-739", "620-679", 1, 0.25),
+        (20171130, "680-739", "gone", 2, 0.5),
+        (20171130, "680-739", "unknown", 1, 0.25),
+    ]
+
+
 def test_a_projection_keeps_its_total(spark, awkward_data):
     mixes = migration.score_band_projection(spark, awkward_data, months=3)
     totals = [total for _, total in mixes.groupBy("months_ahead").sum("expected_loans").collect()]
@@ -63,12 +104,27 @@ def test_a_projection_keeps_its_total(spark, awkward_data):
 def test_loads_may_come_in_any_order_in_part_and_again(spark, awkward_data, tmp_path):
     loans = Inputs(spark, awkward_data)["loans"]
     landed = F.col("loaded_at").cast("string")
-    for part in (landed >= "2018-02", landed < "2018-01-10", F.lit(True), F.lit(True)):
+    one_source = F.col("source_code") == "ML"
+    for part in (landed >= "2018-02", landed < "2018-01-10", one_source, F.lit(True), F.lit(True)):
+        files = set(tmp_path.rglob("*"))
         stored = master.loan_master_upsert(spark, {"loans": loans.where(part)}, output=tmp_path)
 
+    assert set(tmp_path.rglob("*")) == files
     assert_as_defined(stored, "loan_master_upsert", awkward_data)
-    rejects = Table(output_folder(spark, tmp_path) / "loan_master_rejects").read()
-    assert rejects.count() == loans.count() - stored.agg(F.sum("rows_seen")).first()[0] > 0
+    rejects = master.rejected_rows(output_folder(spark, tmp_path))
+    merged, set_aside = (rows.agg(F.sum("rows_seen")).first()[0] for rows in (stored, rejects))
+    assert set_aside == loans.count() - merged > 0
+
+
+def test_a_corrected_row_rewrites_only_its_bucket(spark, tmp_path):
+    def stored(name: str, score: int):
+        loans = [loan(str(n)) for n in range(40)] + [loan("A", curr_fico=score)]
+        data = write_tables(tmp_path / name, loans=loans)
+        return master.loan_master_upsert(spark, data, output=tmp_path / "out")
+
+    before, after = set(stored("first", 500).inputFiles()), stored("second", 800)
+    assert after.where("account_id = 'A'").select("curr_fico", "rows_seen").collect() == [(800, 1)]
+    assert len(before - set(after.inputFiles())) == 1 < len(before) and after.count() == 41
 
 
 def test_the_master_resumes_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
