@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from creditclose.audits import inputs, keys, lookups, reviews, tie_out
 from creditclose.history import master, migration, movements, renumbering, timelines
-from creditclose.jobs import month_end, periods, sheets, steps, updates
+from creditclose.jobs import month_end, patches, periods, sheets, steps, updates
 from creditclose.models import anomalies, imputation, linkage, review_risk, segments
 from creditclose.monitors import feeds
 from creditclose.reports import portfolio, review_effort
@@ -34,7 +34,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 GROUPS = {
-    "Month-end close": _jobs_in(month_end, updates, periods, sheets),
+    "Month-end close": _jobs_in(month_end, updates, periods, sheets, patches),
     "Audits": _jobs_in(inputs, tie_out, keys, lookups, reviews),
     "Reports": _jobs_in(portfolio, review_effort),
     "History": _jobs_in(timelines, renumbering, movements, migration, master),

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from enum import StrEnum, auto
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditclose.functions.aggregates import highest
 from creditclose.functions.text import TextMatch
-from creditclose.operators.conform import stack
 from creditclose.operators.ranking import ranked_in_order
-from creditclose.plans.reviews import month_end_reviews
-from creditclose.plans.snapshot import build_snapshot, extract, reconcile
+from creditclose.plans.reviews import month_end_reviews, reviews_fingerprint
+from creditclose.plans.snapshot import build_snapshot, is_included, reconcile
 from creditclose.settings import DEFAULTS, REAL_ESTATE_CATEGORIES, Settings
 from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
@@ -21,6 +22,17 @@ from creditclose.sources.staging import materialize
 from creditclose.sources.tables import Delivery, Table
 
 
+class Stage(StrEnum):
+    """What has been done to the table ``snapshot``, which several jobs share."""
+
+    BUILT = auto()
+    BACKFILLED = auto()
+    BUILT_EARLY = auto()
+    REFRESHED = auto()
+    CLOSED = auto()
+    AMENDED = auto()
+
+
 def month_end_reconciliation(
     spark: SparkSession,
     data: Data,
@@ -34,15 +46,24 @@ def month_end_reconciliation(
     loans of each source system in ``extracts``, and returns the stored snapshot. After a failure,
     simply run it again.
     """
-    inputs = Inputs(spark, data).check(as_of=settings.as_of)
-    folder = output_folder(spark, output)
-    snapshot = Table(folder / "snapshot").replace(
-        reconcile(inputs, settings), as_of=settings.as_of.isoformat()
-    )
-    deliver_extracts(snapshot, folder, settings)
+    return close(Inputs(spark, data), output_folder(spark, output), settings)
+
+
+def close(inputs: Inputs, folder: Folder, settings: Settings) -> DataFrame:
+    """``month_end_reconciliation`` of inputs that are already at hand."""
+    rows = reconcile(inputs.check(as_of=settings.as_of), settings)
+    notes = snapshot_notes(Stage.CLOSED, inputs, settings)
+    snapshot = Table(folder / "snapshot").replace(rows, **notes)
+    deliver_extracts(folder)
     return snapshot
 
 
+def snapshot_notes(stage: Stage, inputs: Inputs, settings: Settings) -> dict:
+    """What a new snapshot records, so that a later job can tell whether it may continue from it."""
+    reviews = reviews_fingerprint(inputs, settings.as_of)
+    return {"stage": stage, "settings": settings.as_note(), "reviews": reviews}
+
+
 def reviewed_loan_extracts(
     spark: SparkSession,
     data: Data,
@@ -56,23 +77,30 @@ def reviewed_loan_extracts(
     return read_extracts(folder)
 
 
-def deliver_extracts(snapshot: DataFrame, folder: Folder, settings: Settings) -> None:
-    """Replace all extracts together. A source without reviewed loans gets an empty one."""
-    names = [settings.text_match.literal(source) for source in settings.sources]
-    notes = {"as_of": settings.as_of.isoformat(), "names": names, "schema": snapshot.schema.toDDL()}
+def deliver_extracts(folder: Folder) -> None:
+    """Replace all extracts together, in one scan of the output folder's stored snapshot.
+
+    A source without reviewed loans gets an empty extract.
+    """
+    table = Table(folder / "snapshot")
+    snapshot, settings = table.read(), table.notes["settings"]
+    match = TextMatch(settings["text_match"])
+    rows = snapshot.where(is_included()).select(match.key("source_code").alias("extract_name"), "*")
+
+    notes = {"as_of": settings["as_of"], "snapshot": table.version, "schema": rows.schema.toDDL()}
     with Delivery(folder / "extracts").replacing(**notes) as target:
-        for name in names:
-            extract(snapshot, name, settings.text_match).write.parquet((target / name).path)
+        rows.write.partitionBy("extract_name").parquet(target.path)
+        written = {unquote(name.partition("=")[2]) for name in target.glob("extract_name=*")}
+        for name in set(map(match.literal, settings["sources"])) - written:
+            snapshot.limit(0).write.parquet((target / f"extract_name={quote(name, '')}").path)
 
 
 def read_extracts(folder: Folder) -> DataFrame:
     """The extracts that were last delivered to an output folder, led by ``extract_name``."""
     delivery = Delivery(folder / "extracts")
-    reader = folder.spark.read.schema(delivery.notes["schema"])
-    return stack(
-        reader.parquet((delivery.folder / name).path).select(F.lit(name).alias("extract_name"), "*")
-        for name in delivery.notes["names"]
-    )
+    path = delivery.folder.path
+    rows = folder.spark.read.schema(delivery.notes["schema"]).parquet(path)
+    return rows.select("extract_name", *rows.drop("extract_name").columns)
 
 
 def consolidate_reviews(
@@ -88,7 +116,7 @@ def consolidate_reviews(
     The result replaces the table and the session view called ``name``.
     """
     inputs = Inputs(spark, data).check(REVIEW_TABLES, settings.as_of)
-    return _keep(month_end_reviews(inputs, settings), output, name, settings)
+    return _keep(month_end_reviews(inputs, settings), output, name, settings=settings.as_note())
 
 
 def build_credit_snapshot(
@@ -105,7 +133,8 @@ def build_credit_snapshot(
     from the table ``snapshot``.
     """
     inputs = Inputs(spark, data).check(as_of=settings.as_of)
-    return _keep(build_snapshot(inputs, settings), output, name, settings)
+    notes = snapshot_notes(Stage.BUILT, inputs, settings)
+    return _keep(build_snapshot(inputs, settings), output, name, **notes)
 
 
 def real_estate_snapshot_with_balance(
@@ -142,8 +171,8 @@ def ordered_snapshot_report(
     return spark.read.schema(report.schema).parquet(delivery.folder.path)
 
 
-def _keep(rows: DataFrame, output: PathLike | None, name: str, settings: Settings) -> DataFrame:
+def _keep(rows: DataFrame, output: PathLike | None, name: str, **notes: object) -> DataFrame:
     table = Table(output_folder(rows.sparkSession, output) / name)
-    stored = table.replace(rows, as_of=settings.as_of.isoformat())
+    stored = table.replace(rows, **notes)
     stored.createOrReplaceTempView(name)
     return stored

@@ -1,20 +1,30 @@
-"""Bring a stored snapshot up to date with the review lists, without rebuilding it."""
+"""Bring a stored snapshot and its extracts up to date with the review lists.
+
+Several jobs keep their result in the table ``snapshot``, which records how it was made. An update
+continues from it only if it is the snapshot that the update is defined on. One of other settings
+is refused, and one of another stage is built anew from the inputs.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditclose.plans.reviews import review_entries
+from creditclose.jobs.month_end import Stage, close, deliver_extracts, read_extracts, snapshot_notes
+from creditclose.plans.reviews import review_entries, reviews_fingerprint
 from creditclose.plans.snapshot import build_snapshot, update_from_reviews
 from creditclose.settings import DEFAULTS, Settings
-from creditclose.sources.folders import PathLike, output_folder
+from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.schemas import REVIEW_TABLES
 from creditclose.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def backfill_stored_snapshot(
     spark: SparkSession,
@@ -25,13 +35,20 @@ def backfill_stored_snapshot(
 ) -> DataFrame:
     """Fill the missing scores and ratios of the stored snapshot from the review lists.
 
-    No value is overwritten and no row is added. If ``output`` has no ``snapshot`` yet, the
-    unfilled one is stored first. Returns the updated table.
+    Continues from the unfilled snapshot of ``build_credit_snapshot``, which is stored first if
+    need be. No value is overwritten and no row is added. Delivers the extracts anew, and returns
+    the updated table.
     """
     inputs = Inputs(spark, data).check(REVIEW_TABLES, settings.as_of)
-    table = _stored_snapshot(inputs, output, settings)
-    entries = review_entries(inputs, settings.as_of)
-    return table.replace(update_from_reviews(table.read(), entries, settings.text_match))
+    folder = output_folder(spark, output)
+    if not _holds(folder, settings, (Stage.BUILT, Stage.BACKFILLED)):
+        _store_unfilled(folder, inputs, settings, Stage.BUILT)
+
+    table, entries = Table(folder / "snapshot"), review_entries(inputs, settings.as_of)
+    filled = update_from_reviews(table.read(), entries, settings.text_match)
+    table.replace(filled, stage=Stage.BACKFILLED)
+    deliver_extracts(folder)
+    return table.read()
 
 
 def refresh_review_flags(
@@ -46,13 +63,18 @@ def refresh_review_flags(
 ) -> DataFrame:
     """Apply late reviews to the stored snapshot: its flag, its status and its missing values.
 
-    The update reads neither the ledger nor the lookups. If ``output`` has no ``snapshot`` yet,
-    the one from the reviews that had landed by ``cutoff`` (by default the first close) is stored
-    first. ``was_included`` keeps each row's flag from before the update.
+    Continues from the unfilled snapshot of the reviews that had landed by ``cutoff`` (by default
+    the first close), which is stored first if need be. The update reads neither the ledger nor
+    the lookups. Delivers the extracts anew, and returns the updated rows with ``was_included``,
+    their flag from before.
     """
     inputs = Inputs(spark, data).check(REVIEW_TABLES, settings.as_of)
     early = inputs.loaded_before(cutoff or settings.first_close, REVIEW_TABLES)
-    table = _stored_snapshot(early, output, settings)
+    folder = output_folder(spark, output)
+    if not _holds(folder, settings, (Stage.BUILT, Stage.BUILT_EARLY, Stage.REFRESHED), early):
+        _store_unfilled(folder, early, settings, Stage.BUILT_EARLY)
+
+    table = Table(folder / "snapshot")
     refreshed = update_from_reviews(
         table.read().withColumn("was_included", F.col("included")),
         review_entries(inputs, settings.as_of),
@@ -60,14 +82,58 @@ def refresh_review_flags(
         refresh_flag=refresh_flag,
         refresh_status=refresh_status,
     )
-    return table.replace(refreshed)
+    draft = table.write(refreshed)
+    table.publish(draft.without("was_included"), replacing=[()], stage=Stage.REFRESHED)
+    deliver_extracts(folder)
+    return table.scan(draft)
+
+
+def redeliver_extracts(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Apply late reviews to a stored close, and deliver its extracts anew without rebuilding it.
+
+    Continues from the close of the reviews that had landed by ``cutoff`` (by default the first
+    close), which is run first if need be. Flags and statuses follow the reviews of today, and
+    values that the close filled stay. Returns the delivered extracts, each under its name.
+    """
+    inputs = Inputs(spark, data).check(REVIEW_TABLES, settings.as_of)
+    early = inputs.loaded_before(cutoff or settings.first_close, REVIEW_TABLES)
+    folder = output_folder(spark, output)
+    if not _holds(folder, settings, (Stage.CLOSED, Stage.AMENDED), early):
+        close(early, folder, settings)
+
+    table, entries = Table(folder / "snapshot"), review_entries(inputs, settings.as_of)
+    amended = update_from_reviews(
+        table.read(), entries, settings.text_match, refresh_flag=True, refresh_status=True
+    )
+    table.replace(amended, stage=Stage.AMENDED)
+    deliver_extracts(folder)
+    return read_extracts(folder)
 
 
-def _stored_snapshot(inputs: Inputs, output: PathLike | None, settings: Settings) -> Table:
-    table = Table(output_folder(inputs.spark, output) / "snapshot")
-    as_of = settings.as_of.isoformat()
+def _holds(
+    folder: Folder, settings: Settings, stages: Collection[Stage], made_from: Inputs | None = None
+) -> bool:
+    """Whether the stored snapshot is of one of the stages and, if given, of these reviews."""
+    table = Table(folder / "snapshot")
     if not table.exists:
-        table.replace(build_snapshot(inputs.check(), settings), as_of=as_of)
-    elif table.notes.get("as_of") != as_of:
-        raise ValueError(f"{table.root.path} is of {table.notes.get('as_of')}, not of {as_of}")
-    return table
+        return False
+    if table.notes.get("settings") != settings.as_note():
+        raise ValueError(f"{table.root.path} has other settings: {table.notes.get('settings')}")
+    fits = table.notes["stage"] in stages and (
+        made_from is None or table.notes["reviews"] == reviews_fingerprint(made_from, settings.as_of)
+    )
+    if not fits:
+        log.warning("rebuilding %s, which is not the one to update", table.root.path)
+    return fits
+
+
+def _store_unfilled(folder: Folder, inputs: Inputs, settings: Settings, stage: Stage) -> None:
+    rows = build_snapshot(inputs.check(), settings)
+    Table(folder / "snapshot").replace(rows, **snapshot_notes(stage, inputs, settings))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditclose.functions.aggregates import fingerprint, row_digest
 from creditclose.functions.credit import CREDIT_FIELDS
 from creditclose.functions.periods import suffix_date_key, to_suffix
 from creditclose.functions.text import TextMatch
@@ -42,6 +43,11 @@ def review_entries(inputs: Inputs, *month_ends: date) -> DataFrame:
     return entries.where(F.col("period_suffix").isin([to_suffix(day) for day in month_ends]))
 
 
+def reviews_fingerprint(inputs: Inputs, month_end: date) -> str:
+    """Tells later whether a result was made from the same entries of the month-end."""
+    return review_entries(inputs, month_end).agg(fingerprint(row_digest(REVIEW_COLUMNS))).first()[0]
+
+
 def distinct_reviews(entries: DataFrame, match: TextMatch) -> DataFrame:
     """Entries without repeats. An account that was entered with other values stays twice."""
     return consolidate(entries.select(*REVIEW_COLUMNS, "period_suffix"), REVIEW_TEXT, match)

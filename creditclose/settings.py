@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, time, timedelta
 
 from creditclose.functions.periods import FIRST_YEAR, LAST_YEAR, to_date_key, to_suffix
@@ -62,6 +62,11 @@ class Settings:
         if not self.sources:
             raise ValueError("sources must name at least one source system")
 
+    def as_note(self) -> dict:
+        """The settings as they read back from JSON, to record them with a stored table."""
+        plain = {name: list(x) if isinstance(x, tuple) else x for name, x in asdict(self).items()}
+        return plain | {"as_of": self.as_of.isoformat(), "text_match": self.text_match.value}
+
     @property
     def date_key(self) -> int:
         """The month-end as the ledger spells it."""

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditclose import InputError, Inputs, Settings, TextMatch, reconcile
-from creditclose.jobs import month_end, periods, steps, updates
+from creditclose.audits.tie_out import late_arrival_impact
+from creditclose.jobs import month_end, patches, periods, steps, updates
 from creditclose.sources.folders import output_folder
 from creditclose.sources.inputs import locations_in
 from creditclose.sources.staging import unstage
 from creditclose.sources.tables import Delivery, Table
-from tests.building import loan, review, review_lists, write_tables
+from tests.building import loan, review, review_lists, sheet, write_tables
 from tests.comparing import assert_as_defined, bag
 from tests.worked_example import CRE, REPORT, SHOWN, TABLES
 
@@ -49,13 +50,13 @@ def test_a_rerun_replaces_everything_and_delivers_empty_extracts(spark, example_
 
     assert accounts(month_end.reviewed_loan_extracts(spark, one, output=output)) == ["B"]
     delivered = Delivery(output_folder(spark, output) / "extracts").folder
-    empty = pq.read_table((delivered / "AFS").path)
+    empty = pq.read_table((delivered / "extract_name=AFS").path)
     assert (empty.num_rows, empty.num_columns) == (0, 12)
 
 
 def test_a_restart_completes_a_stopped_close(spark, example_data, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(month_end, "extract", fail)
+        patch.setattr(month_end, "is_included", fail)
         month_end.month_end_reconciliation(spark, example_data, output=tmp_path)
     assert not Delivery(output_folder(spark, tmp_path) / "extracts").exists
 
@@ -135,6 +136,109 @@ def test_an_update_refuses_the_snapshot_of_another_month(spark, example_data, tm
         updates.backfill_stored_snapshot(spark, example_data, output=tmp_path, settings=november)
 
 
+def test_jobs_that_share_a_folder_each_give_their_own_result(spark, awkward_data, tmp_path):
+    folder = output_folder(spark, tmp_path)
+    month_end.build_credit_snapshot(spark, awkward_data, output=tmp_path)
+    for job in (
+        month_end.month_end_reconciliation,
+        updates.redeliver_extracts,
+        updates.backfill_stored_snapshot,
+        updates.refresh_review_flags,
+        updates.backfill_stored_snapshot,
+    ):
+        assert_as_defined(job(spark, awkward_data, output=tmp_path), job.__name__, awkward_data)
+        included = Table(folder / "snapshot").read().where("included = 'Y'")
+        assert len(included.columns) == 12
+        assert bag(month_end.read_extracts(folder).drop("extract_name")) == bag(included)
+
+
+def test_late_reviews_reach_the_extracts_of_a_close_despite_a_stop(spark, tmp_path, monkeypatch):
+    loans, output = [loan("A", "1"), loan("B", "2")], tmp_path / "out"
+    data = write_tables(tmp_path / "data", loans=loans, **review_lists(review("ML", "1", 80)))
+    month_end.month_end_reconciliation(spark, data, output=output)
+    late = [review("AFS", key, 60, 650, loaded_at=datetime(2018, 2, 1)) for key in "12"]
+    write_tables(data, **review_lists(*late))
+    lists = {name: place for name, place in locations_in(data).items() if name.startswith("review_")}
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(updates, "deliver_extracts", fail)
+        updates.redeliver_extracts(spark, lists, output=output)
+    extracts = updates.redeliver_extracts(spark, lists, output=output)
+    values = extracts.select("extract_name", "account_id", "orig_ltv", "orig_fico")
+    assert sorted(values.collect()) == [("ML", "A", 80, 650), ("ML", "B", 60, 650)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        late_arrival_impact,
+        periods.rerun_replaces_period,
+        steps.refresh_included,
+        updates.redeliver_extracts,
+        updates.refresh_review_flags,
+    ],
+)
+def test_late_row_jobs_refuse_a_list_without_stamps(spark, example_data, tmp_path, job):
+    Inputs(spark, example_data)["review_il"].drop("loaded_at").write.parquet(f"{tmp_path}/il_123117")
+    with pytest.raises(InputError, match="review_il: rows without loaded_at"):
+        job(spark, locations_in(example_data) | {"review_il": f"{tmp_path}/il_{{period}}"})
+
+
+def test_a_handed_in_line_counts_as_an_entry_of_its_list(rows_of):
+    content = "Account #,Original LTV Used,Original FICO,Current FICO,CHECKED\n1,80,,,Y\n2,70,,,N"
+    sheets = [sheet(1, content + "\n3,bad,,,Y", period_suffix="123117"), sheet(2, content + "\n3,,,,")]
+    loans = [loan(key, key) for key in "123"]
+    found = rows_of("reconcile_with_sheets", review("ML", "1", 80), loans=loans, review_sheets=sheets)
+    assert [row[-3:] for row in found] == [(80, "Y", "Y"), (70, "N", "Y"), (None, None, "N")]
+
+
+def test_only_undisputed_values_of_a_single_loan_are_patched(spark, tmp_path):
+    loans = [loan(key, key) for key in "1234"] + [loan(None, "4"), loan("5", "5", category=CRE)]
+    reviews = [review("ML", key, 80) for key in "12345"] + [review("IL", "3", 81)]
+    tables = {"loans": loans, "employee_facts": [("2", None, 99)], **review_lists(*reviews)}
+    proposals = patches.lookup_patch_feeds(spark, write_tables(tmp_path, **tables), output=tmp_path)
+    assert sorted(proposals.collect()) == [
+        ("collateral", "5", "final_ltv", 80, 80, 1, "insert"),
+        ("employee_facts", "2", "ltv", 80, 80, 1, "update"),
+        ("loan_facts", "1", "ltv", 80, 80, 1, "insert"),
+        ("loan_facts", "3", "ltv", 80, 81, 1, "disputed"),
+        ("loan_facts", "4", "ltv", 80, 80, 2, "shared"),
+    ]
+    folder = Delivery(output_folder(spark, tmp_path) / "lookup_patches").folder
+    sent = {name: pq.read_table((folder / name).path).to_pylist() for name in folder.glob("*")}
+    assert sent["loan_facts"] == [{"loan_key": "1", "ltv": 80, "cltv": None}]
+    assert sent["origination"] == [] and len(sent["held_back"]) == 2
+
+
+def test_a_month_end_of_other_settings_is_not_finished(spark, example_data, tmp_path):
+    periods.store_period(spark, example_data, output=tmp_path, settings=Settings(sources=("AFS",)))
+    caught_up = periods.reconcile_all_periods(spark, example_data, output=tmp_path)
+    assert_as_defined(caught_up, "reconcile_all_periods", example_data)
+
+
+def test_only_month_ends_with_changed_content_are_closed_again(spark, tmp_path):
+    def reclose(name: str, months: list[int], ratio: int, **lookups) -> list[tuple]:
+        loans = [loan("A", "1", date_key=key) for key in months]
+        tables = {"loans": loans, **review_lists(review("ML", "1", ratio)), **lookups}
+        data = locations_in(write_tables(tmp_path / name, **tables))
+        data["loans"] = spark.read.parquet(data["loans"]).drop("loaded_at")
+        return periods.reclose_changed_periods(spark, data, output=tmp_path).collect()
+
+    def november_files() -> list[str]:
+        return periods.snapshot_history(spark, tmp_path).read([[20171130]]).inputFiles()
+
+    reclose("first", [20171031, 20171130, 20171231], 80)
+    files, months = november_files(), [20171130, 20171231, 20180131]
+    assert reclose("second", months, 81) == [
+        (20171130, "kept", None, 1, 0, 0),
+        (20171231, "redone", "review_ml", 1, 1, 1),
+        (20180131, "added", "loans", 1, 1, 0),
+    ]
+    assert november_files() == files
+    assert sorted(row[0] for row in periods.snapshot_history(spark, tmp_path).read().collect()) == months
+    assert {row.action for row in reclose("third", months, 81, origination=[("1", 700)])} == {"redone"}
+
+
 def test_a_refresh_needs_only_the_review_lists(spark, tmp_path):
     late = review("ML", "1", 80, status="late", loaded_at=datetime(2018, 1, 10))
     loans = [loan("A", "1"), loan("B", "2")]
