@@ -110,7 +110,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--include-balance", action="store_true", help="add orig_balance to the snapshot")
         add("--text-match", type=TextMatch, metavar="{folded,exact}", help="how text is compared")
     if "pace" in parameters:
-        add("--files-per-batch", type=int, metavar="N", help="files of one input per batch")
+        add("--bytes-per-batch", type=int, metavar="N", help="bytes of one input per batch")
+        add("--files-per-batch", type=int, metavar="N", help="or else its files per batch")
         add("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     for name, parameter in parameters.items():
         if name in _SHARED_PARAMETERS:

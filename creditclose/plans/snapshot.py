@@ -74,12 +74,18 @@ def employee_or_standard(ratio: str) -> Column:
     )
 
 
+def lookup_joins(inputs: Inputs, match: TextMatch) -> list[Join]:
+    return [lookup_join(inputs, name, match) for name in LOOKUP_KEYS]
+
+
 def with_system_values(
     loans: DataFrame, inputs: Inputs, settings: Settings, *further: Join
 ) -> DataFrame:
     """Join the four lookups and any further tables; resolve ``orig_fico`` and ``orig_ltv``."""
-    match = settings.text_match
-    lookups = [lookup_join(inputs, name, match) for name in LOOKUP_KEYS]
+    return _resolve(loans, [*lookup_joins(inputs, settings.text_match), *further], settings)
+
+
+def _resolve(loans: DataFrame, joins: Sequence[Join], settings: Settings) -> DataFrame:
     commercial = is_commercial(settings)
     score = credit.orig_fico(commercial, "collateral_guarantor_fico", "origination_min_fico")
     ratio = credit.orig_ltv(
@@ -89,8 +95,8 @@ def with_system_values(
         employee_or_standard("ltv"),
         employee_or_standard("cltv"),
     )
-    narrowing_first = sorted([*lookups, *further], key=lambda join: join.how == "left")
-    joined = join_loans(with_keys(loans, match), *narrowing_first)
+    narrowing_first = sorted(joins, key=lambda join: join.how == "left")
+    joined = join_loans(with_keys(loans, settings.text_match), *narrowing_first)
     return joined.withColumns({"orig_fico": score, "orig_ltv": ratio})
 
 
@@ -98,8 +104,17 @@ def match_loans(
     loans: DataFrame, entries: DataFrame, inputs: Inputs, settings: Settings
 ) -> DataFrame:
     """The given ledger rows with system values, review flag and all the columns behind them."""
-    matched = with_system_values(loans, inputs, settings, review_join(entries, settings.text_match))
-    return matched.withColumns(
+    return match_with(loans, close_joins(entries, inputs, settings.text_match), settings)
+
+
+def close_joins(entries: DataFrame, inputs: Inputs, match: TextMatch) -> list[Join]:
+    """The five joins of a close: the lookups, and the distinct reviews among the entries."""
+    return [*lookup_joins(inputs, match), review_join(entries, match)]
+
+
+def match_with(loans: DataFrame, joins: Sequence[Join], settings: Settings) -> DataFrame:
+    """``match_loans`` through ``close_joins`` that were prepared beforehand."""
+    return _resolve(loans, joins, settings).withColumns(
         {
             "check_status": F.col("review_check_status"),
             "included": credit.match_flag("review_found"),

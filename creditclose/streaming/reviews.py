@@ -45,7 +45,7 @@ def stream_consolidate_reviews(
             table.append(reviews.where("is_new").drop("is_new"), batch=batch_id)
 
     distinct = tracked_groups(entries, ["period_suffix", *REVIEW_COLUMNS])
-    run_stream(distinct, add_new, table.root / "checkpoint", pace)
+    run_stream(distinct, add_new, table.root / "checkpoint", pace, stateful=True)
     return table.read()
 
 
@@ -89,7 +89,7 @@ def stream_review_progress(
         F.count("*").alias("review_rows"),
         F.count_if("is_incomplete").alias("incomplete_rows"),
     )
-    run_stream(groups, update_counts, table.root / "checkpoint", pace)
+    run_stream(groups, update_counts, table.root / "checkpoint", pace, stateful=True)
     return table.read()
 
 

@@ -33,11 +33,14 @@ class Pace:
     """How a stream takes in its rows.
 
     Attributes:
-        files_per_batch: The most files of one input that a batch takes; ``None`` takes all.
+        bytes_per_batch: About the most that a batch takes of one input, in whole files. A backlog
+            is worked off in such batches, so a stop loses no more than one.
+        files_per_batch: Bound the batches by this number of files instead.
         every: Keep running, and look for new rows at this interval, such as ``"5 minutes"``.
             By default the job stops when it has caught up, and resumes on its next run.
     """
 
+    bytes_per_batch: int = 16 << 30
     files_per_batch: int | None = None
     every: str | None = None
 
@@ -49,7 +52,9 @@ def feed(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
     """One input as a stream."""
     # By default Spark ignores a new file that was written a week before the newest one.
     options = {"maxFileAge": "36500d"}
-    if pace.files_per_batch is not None:
+    if pace.files_per_batch is None:
+        options["maxBytesPerTrigger"] = str(pace.bytes_per_batch)
+    else:
         options["maxFilesPerTrigger"] = str(pace.files_per_batch)
     return inputs.stream(name, **options)
 
@@ -77,20 +82,27 @@ def is_due(table: Table, batch_id: int) -> bool:
 
 
 def run_stream(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: Folder, pace: Pace
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    checkpoint: Folder,
+    pace: Pace,
+    *,
+    stateful: bool = False,
 ) -> None:
     """Hand the new or changed rows of each batch to ``apply``, until the pace says to stop.
 
     After a stop the last batch is handed over again, so ``apply`` must check ``is_due``. If no
-    batch comes, it is given an empty one, so that its tables exist afterwards.
+    batch comes, it is given an empty one, so that its tables exist afterwards. Only the batches of
+    a ``stateful`` stream are cached; any other is read from its files again.
     """
     spark, has_run = stream.sparkSession, False
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         nonlocal has_run
         has_run = True
-        # Computing the batch also commits its state, even if ``apply`` has nothing left to do.
-        batch.persist().count()
+        if stateful:
+            # Computing the batch also commits its state, even if ``apply`` has nothing left to do.
+            batch.persist().count()
         try:
             apply(batch, batch_id)
         finally:

@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -14,13 +14,14 @@ from creditclose import Inputs
 from creditclose.catalog import GROUPS
 from creditclose.sources.folders import output_folder
 from creditclose.sources.schemas import LOOKUP_KEYS, REVIEW_TABLES
-from creditclose.sources.tables import Output, Table
-from creditclose.streaming.ledger import stream_score_drop_alerts
+from creditclose.sources.tables import MAX_FOLDERS, Output, Table
+from creditclose.streaming import ledger
+from creditclose.streaming.ledger import stream_reconcile_loans, stream_score_drop_alerts
 from creditclose.streaming.reviews import stream_consolidate_reviews, stream_review_backfill
 from creditclose.streaming.runner import STATE_CONF, Pace
 from creditclose.streaming.sheets import stream_sheet_intake
 from tests import awkward
-from tests.building import loan, review, review_lists, sheet, write_tables
+from tests.building import LANDED, loan, review, review_lists, sheet, write_tables
 from tests.comparing import assert_as_defined, bag
 
 STREAMS = GROUPS["Streams"]
@@ -73,6 +74,47 @@ def test_shuffled_batches_with_stops(spark, tmp_path, name):
     assert all(spark.conf.get(key, None) is None for key in STATE_CONF)
 
 
+def test_a_backlog_is_worked_off_in_batches_that_share_the_lookups(spark, tmp_path):
+    tables = awkward.tables(seed=2)
+    loans = tables.pop("loans")
+    data = write_tables(tmp_path / "data", loans=loans[::3], **tables)
+    for part in (1, 2):
+        write_tables(data, loans=loans[part::3])
+    pace = Pace(bytes_per_batch=max(file.stat().st_size for file in data.glob("loans.parquet/*")))
+
+    with patch.object(ledger, "close_joins", wraps=ledger.close_joins) as prepare:
+        result = stream_reconcile_loans(spark, data, output=tmp_path, pace=pace)
+    assert_as_defined(result, "stream_reconcile_loans", data)
+    assert Table(output_folder(spark, tmp_path) / "landed_snapshots").notes["batch"] == 2
+    assert prepare.call_count == 1
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path):
+    table = Table(output_folder(spark, tmp_path), ["part"])
+    for batch in range(2 * MAX_FOLDERS + 3):
+        table.append(spark.range(0, 2, 1, 1).selectExpr(f"{batch} AS n", "id AS part"), batch=batch)
+        assert len({file.rpartition("/")[0] for file in table.read([[1]]).inputFiles()}) <= MAX_FOLDERS
+    assert bag(table.read()) == Counter((n, part) for n in range(batch + 1) for part in (0, 1))
+    assert table.notes["batch"] == batch
+
+
+def test_a_wait_of_exactly_thirty_days_counts_either_way(rows_of):
+    month, instant = timedelta(days=30), timedelta(microseconds=1)
+    waits = [month, month + instant, -month, -month - instant, timedelta(seconds=-1.5)]
+    reviews = [review("IL", "1 ", loaded_at=LANDED + wait) for wait in waits]
+    found = rows_of("stream_review_turnaround", *reviews, loans=[loan("a", "1")])
+    assert found == [(20171231, "ML", "a", "IL", wait) for wait in (-2_592_000, -1, 2_592_000)]
+
+
+def test_progress_counts_rows_accounts_and_gaps_by_day(rows_of):
+    complete = [review("ML", account, 0, 0, 0) for account in ("a", "A ", None)]
+    later = review("ML", "a", 80, 700, loaded_at=datetime(2018, 1, 3))
+    assert rows_of("stream_review_progress", *complete, later) == [
+        ("ML", "123117", date(2018, 1, 2), 3, 1, 1),
+        ("ML", "123117", date(2018, 1, 3), 1, 1, 1),
+    ]
+
+
 def test_late_and_restated_scores_raise_and_withdraw_an_alert(spark, tmp_path):
     def after(*loans):
         data = write_tables(tmp_path / "data", loans=list(loans))
