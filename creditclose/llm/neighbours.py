@@ -56,7 +56,7 @@ def nearest_neighbours(
         ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, and the ``window`` that was used.
     """
     points = _points(vectors, queries, k)
-    width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
+    width = _width(points)
     index = materialize(points.join(_positions(points, curves, width), "point"))
     window = max(min_window, k + 1, _needed_window(index, width, k, recall, calibration_queries))
     return _best(_window_matches(index, width, k, window), k).withColumn("window", F.lit(window))
@@ -65,8 +65,7 @@ def nearest_neighbours(
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
     """The true neighbours of at most ``max_queries`` queries, drawn by hash, to measure recall."""
     points = _points(vectors, queries, k)
-    width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
-    return _brute_force(points, width, k, max_queries)
+    return _brute_force(points, _width(points), k, max_queries)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _points(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Vectors and queries in one numbered table.
+    """Vectors and queries in one table, each named by a hash in ``point``.
 
     Equal vectors tie with each other, so their ``k + 1`` smallest ids stand for them all: no
     other can be an answer. Spark applies that limit before the shuffle too.
@@ -88,6 +87,10 @@ def _points(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return materialize(points.withColumn("point", F.unhex(F.md5(F.struct("*").cast("string")))))
 
 
+def _width(points: DataFrame) -> int:
+    return points.agg(F.max(F.size("embedding"))).first()[0] or 1
+
+
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two so that its squares cannot overflow."""
     sizes = embeddings.value_lengths().to_numpy()
@@ -155,8 +158,12 @@ def _positions(points: DataFrame, curves: Curves, width: int) -> DataFrame:
     return ranked.groupBy("point").agg(positions.alias("positions"))
 
 
+def _drawn_queries(points: DataFrame, max_queries: int) -> DataFrame:
+    return points.where("is_query").orderBy("point").limit(max_queries)
+
+
 def _brute_force(points: DataFrame, width: int, k: int, max_queries: int) -> DataFrame:
-    drawn = points.where("is_query").orderBy("point").limit(max_queries).toArrow().combine_chunks()
+    drawn = _drawn_queries(points, max_queries).toArrow().combine_chunks()
     sample = [_Vectors(rows, width) for rows in drawn.to_batches(QUERY_PORTION)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +177,11 @@ def _brute_force(points: DataFrame, width: int, k: int, max_queries: int) -> Dat
 def _needed_window(index: DataFrame, width: int, k: int, recall: float, max_queries: int) -> int:
     """A quantile of how far true neighbours lie from their query on the curve that suits them."""
     truth = _brute_force(index, width, k, max_queries)
-    asking = project(index.where("is_query"), query_id="vec_id", own="positions")
+    asking = project(_drawn_queries(index, max_queries), query_id="vec_id", own="positions")
     members = index.where(~F.col("is_query")).select("vec_id", "positions")
     pairs = members.join(F.broadcast(asking.join(F.broadcast(truth), "query_id")), "vec_id")
     gap = F.array_min(F.zip_with("own", "positions", lambda one, other: F.abs(one - other)))
-    gaps = [row[0] for row in pairs.select(gap).collect()]
+    gaps = [row[-1] for row in pairs.groupBy("query_id", "vec_id").agg(F.min(gap)).collect()]
     return int(np.quantile(gaps, recall, method="higher")) if gaps else 0
 
 
