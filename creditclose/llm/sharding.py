@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from creditclose.llm.cuts import KEY_LIMIT, weighted_cuts
-from creditclose.llm.frames import constants, identity, spare_name, text_bytes
+from creditclose.llm.frames import IDENTITY, attach, constants, identity, spare_name, text_bytes
 from creditclose.operators.conform import project, quoted
-from creditclose.operators.joins import place_in_file
+from creditclose.operators.joins import Join, balanced_join, place_in_file
 from creditclose.session import shuffle_partitions
 from creditclose.sources.staging import materialize
 
@@ -51,31 +51,25 @@ def assign_shards(
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
-    own, group = spare_name(), spare_name()
+    own, common, axes = spare_name(), spare_name(), [f"x{i}" for i in range(len(dimensions))]
     size = F.length(text_bytes()).cast("long") + RECORD_OVERHEAD
     point = F.struct(
-        F.xxhash64(text_bytes()).alias("text_hash"),
         F.xxhash64(identity()["row_hash"], place_in_file(docs)).alias("tie"),
-        *(_coordinate(docs, name).alias(f"x{axis}") for axis, name in enumerate(dimensions)),
+        *(_coordinate(docs, name).alias(axis) for axis, name in zip(axes, dimensions, strict=True)),
     )
-    rows = docs.withColumns({own: point, "size": size, "text_crc32": F.crc32(text_bytes())})
-    points = materialize(rows.select(f"{own}.*", "size"))
+    text_hash = F.xxhash64(text_bytes())
+    points = materialize(project(docs, **identity(), text_hash=text_hash, size=size, **{own: point}))
 
-    axes = [f"x{axis}" for axis in range(len(dimensions))]
     total = points.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
-    groups = materialize(_small_groups(points, axes, MAX_GROUP_SHARE * total / shards))
-    groups = groups.select(F.struct("*").alias(group))
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        joined = rows.join(groups, F.col(own)["text_hash"] == F.col(group)["text_hash"], "left")
-        return joined.withColumn(group, F.coalesce(group, own))
+    groups = _small_groups(points, own, MAX_GROUP_SHARE * total / shards).toDF("text_hash", common)
+    points = materialize(balanced_join(points, Join(groups, ["text_hash"], unique=True)))
+    shard = _grow(points, _Tree(F.coalesce(common, own), axes, shards)).shard()
 
-    points = points.select(F.struct("text_hash", "tie", *axes).alias(own), "size")
-    points = materialize(grouped(points))
-    shard = _grow(points, _Tree(F.col(group), axes, shards)).shard()
-    rows, points = (table.withColumn("shard", shard) for table in (grouped(rows), points))
-    return _with_slots(rows, points, F.col(own)["tie"], shards).drop(own, group)
+    rows = docs.withColumns({own: point, "size": size, "text_crc32": F.crc32(text_bytes())})
+    rows = attach(rows, points.select(*IDENTITY, common).dropna(subset=common).distinct())
+    rows, points = (table.withColumn("shard", shard) for table in (rows, points))
+    return _with_slots(rows, points, F.col(own)["tie"], shards).drop(own, common)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -100,12 +94,13 @@ def _coordinate(docs: DataFrame, name: str) -> Column:
     return F.when(value.isNotNull(), clamped.cast("long")).otherwise(0)
 
 
-def _small_groups(points: DataFrame, axes: Sequence[str], limit: float) -> DataFrame:
+def _small_groups(points: DataFrame, own: str, limit: float) -> DataFrame:
     """One common point for each group of equal texts that is to stay together."""
-    corner = (F.min(name).alias(name) for name in ("tie", *axes))
+    fields = points.schema[own].dataType.names
+    corner = F.struct(*(F.min(F.col(own)[name]).alias(name) for name in fields))
     stays = (F.count("*") > 1) & (F.sum("size") <= limit)
-    groups = points.groupBy("text_hash").agg(*corner, stays.alias("stays"))
-    return groups.where("stays").drop("stays")
+    groups = points.groupBy("text_hash").agg(corner.alias("corner"), stays.alias("stays"))
+    return materialize(groups.where("stays").drop("stays"))
 
 
 class _Tree:
@@ -140,7 +135,8 @@ class _Tree:
 
 def _grow(points: DataFrame, tree: _Tree) -> _Tree:
     """Split all nodes of a level in the same passes. Only a few numbers per node are collected."""
-    extents, whole = [F.max(x) - F.min(x) for x in tree.coordinates], None
+    extents = [F.zeroifnull(F.max(x) - F.min(F.nullifzero(x))) for x in tree.coordinates]
+    whole = None
     while tree.depth < tree.full_depth:
         nodes, goals = points.withColumn("group", tree.node()), {}
         for node, size, *widths in nodes.groupBy("group").agg(F.sum("size"), *extents).collect():
