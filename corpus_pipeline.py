@@ -7,17 +7,20 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditclose.llm.frames import keeping_columns
 from creditclose.llm.mixing import mix_sources, repeat_copies
-from creditclose.llm.packing import pack_documents
+from creditclose.llm.packing import build_sequences, pack_documents
 from creditclose.llm.quality import score_quality
 from creditclose.llm.queries import MIX, NEAR_DUPLICATES, SEQUENCE_TOKENS, TOKENIZER, read_table
 from creditclose.llm.secret_scan import scan_secrets
 from creditclose.llm.simhash import drop_near_duplicates
 from creditclose.llm.tokens import tokenizer_file
+from creditclose.session import build_session
 from creditclose.sources.staging import materialize
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    given = parser.parse_args()
+    build_sequences(run(build_session("corpus"), given.data)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
