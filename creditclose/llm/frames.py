@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from creditclose.operators.joins import Join, balanced_join
+
 # Together these tell documents apart, even where ids are null or repeat.
 IDENTITY = ("row_hash", "doc_id")
 
@@ -64,12 +66,15 @@ def keeping_columns(
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, which has at most one row per ``IDENTITY``; null if none."""
-    name = spare_name()
-    fact, own = F.col(name), identity()
-    same = (own["row_hash"] == fact["row_hash"]) & own["doc_id"].eqNullSafe(fact["doc_id"])
-    joined = docs.join(facts.select(F.struct("*").alias(name)), same, "left")
-    added = {column: fact[column] for column in facts.columns if column not in IDENTITY}
-    return joined.withColumns(added).drop(name)
+    # The id is wrapped in a struct, in which null equals null.
+    keys, own, fact = ["row_hash", "id"], identity(), spare_name()
+    left = docs.select("*", own["row_hash"], F.struct(own["doc_id"].alias("doc_id")))
+    left = left.toDF(*(spare_name() for _ in docs.columns), *keys)
+    right = facts.select("row_hash", F.struct("doc_id"), F.struct("*")).toDF(*keys, fact)
+    joined = balanced_join(left, Join(right, keys, unique=True), spread_by=keys).drop(*keys)
+
+    added = {column: F.col(fact)[column] for column in facts.columns if column not in IDENTITY}
+    return joined.toDF(*docs.columns, fact).withColumns(added).drop(fact)
 
 
 def per_row(function: Callable, result_type: str, *columns: Column) -> Column:
