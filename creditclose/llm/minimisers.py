@@ -166,7 +166,9 @@ def _suspect_ranges(texts: DataFrame, windows: Windows) -> DataFrame:
 
     schema = "minimiser long, repeats boolean, row_hash long, doc_id long, start int, end int"
     meetings = F.count("*").over(Window.partitionBy("minimiser"))
-    runs = texts.mapInArrow(sketches, schema).withColumn("meetings", meetings)
+    # Where a run is sent depends on its batch, so a task that is rerun must form the same batches.
+    in_fixed_order = texts.sortWithinPartitions(*IDENTITY)
+    runs = in_fixed_order.mapInArrow(sketches, schema).withColumn("meetings", meetings)
     return _merged(runs.where(F.col("repeats") | (F.col("meetings") > 1)))
 
 
