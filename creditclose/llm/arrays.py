@@ -72,7 +72,9 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
             yield batch.slice(first, stop - first)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by ``key``, in batches of about ``rows`` that never divide a key."""
     held = None
     for batch in batches:

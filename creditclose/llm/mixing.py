@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditclose.llm.cuts import KEY_LIMIT, weighted_cuts
@@ -72,29 +72,20 @@ def mix_sources(
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = share_budget(sizes, np.array(shares, float), budget * sizes.sum(), max_repeats)
 
-    sources = pa.table(
-        {
-            "name": pa.array(names, pa.string()),
-            "index": np.arange(len(names), dtype=np.int32),
-            "size": sizes,
-            "target": targets,
-        }
-    )
     found = spare_name()
-    table = F.broadcast(docs.sparkSession.createDataFrame(sources).select(F.struct("*").alias(found)))
-    source = F.col(found)
-    rows = rows.join(table, name.eqNullSafe(source["name"])).withColumn("index", source["index"])
-    rows = rows.where((F.col("size") > 0) & (source["target"] > 0))
+    source, table = F.col(found), _source_table(docs.sparkSession, names, sizes, targets)
+    same, table = name.eqNullSafe(source["name"]), F.broadcast(table.toDF(found))
+    takes_part = (F.col("size") > 0) & (source["target"] > 0)
+    rows = rows.join(table, same).where(takes_part).withColumn("index", source["index"])
 
     rate, copies = F.lit(0.0), F.lit(0)
     if targets.any():
         rates = _balance(rows, sizes, targets, max_repeats, length_slack)
         rounding = _fit_rounding(rows.withColumn("rate", rates.column(F.col("index"))), targets)
-        is_taken = (F.col("size") > 0) & (source["target"] > 0)
-        rate = F.when(is_taken, rates.column(source["index"])).otherwise(0.0)
+        rate = F.when(takes_part, rates.column(source["index"])).otherwise(0.0)
         copies = rounding.copies(source["index"], identity()["row_hash"])
 
-    mixed = docs.withColumn("size", size).join(table, name.eqNullSafe(source["name"]))
+    mixed = docs.withColumn("size", size).join(table, same)
     added = {"source_size": source["size"], "target": source["target"], "rate": rate}
     return mixed.withColumns(added).withColumn("copies", copies).drop(found)
 
@@ -131,6 +122,15 @@ def _source_sizes(rows: DataFrame) -> tuple[list[str | None], np.ndarray]:
     return [name for name, _ in found], np.array([size for _, size in found], np.int64)
 
 
+def _source_table(
+    spark: SparkSession, names: Sequence[str | None], sizes: np.ndarray, targets: np.ndarray
+) -> DataFrame:
+    """One struct per source."""
+    columns = {"name": pa.array(names, pa.string()), "index": np.arange(len(names), dtype=np.int32)}
+    table = pa.table(columns | {"size": sizes, "target": targets})
+    return spark.createDataFrame(table).select(F.struct("*"))
+
+
 @dataclass(frozen=True)
 class _Rates:
     """One point of the dual. ``centre`` and ``spread`` standardise the log length."""
@@ -180,7 +180,10 @@ def _balance(
         value, residual, newton = _newton(_sums(cells, trial), trial, free, targets, ridge)
         if residual < TOLERANCE:
             return trial
-        rates, lowest, step = (trial, value, newton) if value < lowest else (rates, lowest, step / 2)
+        if value < lowest:
+            rates, lowest, step = trial, value, newton
+        else:
+            step = step / 2
     return rates
 
 
@@ -245,7 +248,7 @@ class _Rounding:
         return 2 * index + is_fine.cast("int")
 
     def ticket(self, draw: Column) -> Column:
-        """Rosén's Pareto order: low with the chance of the rate's fraction. Null if it has none."""
+        """Rosén's Pareto order: the larger the rate's fraction, the likelier a low ticket."""
         uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
         fraction = F.col("rate") - F.floor("rate")
         odds = uniform * (1 - fraction)

@@ -23,6 +23,7 @@ from creditclose.sources.staging import materialize
 # Texts are tokenised in portions of this size.
 PORTION_BYTES = 1 << 22
 
+_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PACKINGS = "pool long, island int, packing array<int>, bins long, evenness long"
 
 
@@ -80,7 +81,7 @@ def pack_documents(
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     piece = F.struct("offset", "doc_id", "token_ids")
     lists = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     tokens = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
@@ -110,7 +111,7 @@ def _pieces(
             )
 
     texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=whole_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def _search(pieces: DataFrame, capacity: int, plan: Evolution) -> DataFrame:
@@ -133,7 +134,7 @@ def _search(pieces: DataFrame, capacity: int, plan: Evolution) -> DataFrame:
     return winners.mapInArrow(_lay_out, "item long, sequence_id long, offset long")
 
 
-def _epoch(epoch: int, capacity: int, plan: Evolution):
+def _epoch(epoch: int, capacity: int, plan: Evolution) -> Callable[[tuple, pa.Table], pa.Table]:
     """The work of one island, on one row of ``lengths`` and a row for each packing it holds."""
 
     def evolve(key: tuple, rows: pa.Table) -> pa.Table:
@@ -165,7 +166,8 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in zip(batch["items"], batch["lengths"], batch["packing"], strict=True):
             order = np.argsort(lists[2].values.to_numpy(), kind="stable")
             items, lengths, packing = (values.values.to_numpy()[order] for values in lists)
-            first, before = np.arange(len(items)) - places_in_runs(packing), offsets_of(lengths)[:-1]
+            first = np.arange(len(items)) - places_in_runs(packing)
+            before = offsets_of(lengths)[:-1]
             yield pa.record_batch(
                 {"item": items, "sequence_id": items[first], "offset": before - before[first]}
             )

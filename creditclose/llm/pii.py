@@ -129,8 +129,8 @@ def _fit(labelers: LabelModel, sample: pa.Table) -> SpanClassifier:
         by_words = np.bincount(owner, of_features[slots], len(labels))
         error = sigmoid(votes @ of_votes + by_words) - labels
         both_errors = error + 0.5 * (sigmoid(by_words) - labels)
-        slope = np.concatenate((error @ votes, np.bincount(slots, both_errors[owner], FEATURE_SLOTS)))
-        slope += penalty * (weights - start)
+        by_slot = np.bincount(slots, both_errors[owner], FEATURE_SLOTS)
+        slope = np.concatenate((error @ votes, by_slot)) + penalty * (weights - start)
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
     return SpanClassifier(labelers, of_votes, of_features)

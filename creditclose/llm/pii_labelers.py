@@ -188,7 +188,7 @@ def impersonal_cue(span: Candidate) -> int:
 
 
 def unannounced(span: Candidate) -> int:
-    """Most dates, numbers and capitalised words that nothing introduces are about something else."""
+    """Most dates, numbers and capitalised words that nothing introduces are not personal."""
     return -int(not (personal_cue(span) or distinctive_form(span) or known_name(span)))
 
 

@@ -57,8 +57,8 @@ def assign_shards(
         F.xxhash64(identity()["row_hash"], place_in_file(docs)).alias("tie"),
         *(_coordinate(docs, name).alias(axis) for axis, name in zip(axes, dimensions, strict=True)),
     )
-    text_hash = F.xxhash64(text_bytes())
-    points = materialize(project(docs, **identity(), text_hash=text_hash, size=size, **{own: point}))
+    columns = identity() | {"text_hash": F.xxhash64(text_bytes()), "size": size, own: point}
+    points = materialize(project(docs, **columns))
 
     total = points.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))

@@ -20,7 +20,7 @@ from creditclose.llm.arrays import offsets_of, ranges, split_words
 MAX_CACHED_WORDS = 1_500_000
 
 # Shows whether a tokenizer treats every word on its own, whatever white space is around it.
-_PROBE = " The  quick\tfox's\n\n2017 dogs, (Ärger) été\r\nCAFÉ! ñandú Straße. of the \u0301a 東京 a\x0bb\x0c"
+_PROBE = " The  quick\tfox's\n\n2017 dogs, (Ärger)\r\nCAFÉ! Straße. of the \u0301a 東京 a\x0bb\x0c"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

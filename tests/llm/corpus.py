@@ -58,7 +58,7 @@ ODD_ROWS = [
     (4, "", "", ""),
     (5, " \t\n\x0b\x0c\r ", "en", "books"),
     (6, "one", "en", "web"),
-    (7, " non breaking \x1c\x85 \U0001d11e \x00 İSTANBUL Ünï", "tr", "Ünï"),
+    (7, "\u00a0non\u00a0breaking \x1c\x85 \U0001d11e \x00 İSTANBUL Ünï", "tr", "Ünï"),
     (8, "a" * 5000, "en", "web"),
     (9, "ab ba " * 700, "en", "books"),
     (-(2**63), prose(4, 30_000), "en", "web"),
@@ -73,5 +73,5 @@ def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
 
 
 def assert_odd_rows_pass_through(rows: list) -> None:
-    assert Counter((row.doc_id, row.text, row.lang, row.source) for row in rows) == Counter(ODD_ROWS)
+    assert Counter(tuple(row[name] for name in COLUMNS) for row in rows) == Counter(ODD_ROWS)
     assert {row[name] for row in rows for name in (*WORKING_NAMES, OWN_COLUMN)} == {"mine"}

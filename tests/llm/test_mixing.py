@@ -25,7 +25,8 @@ def by_source(rows: list) -> dict:
 def uneven(spark):
     """A large source of short texts, and smaller ones of longer texts."""
     rng = random.Random(0)
-    kinds = [("short", 30)] * 1500 + [("long", 200)] * 300 + [("rare", 90)] * 40 + [(None, 90)] * 200
+    kinds = [("short", 30)] * 1500 + [("long", 200)] * 300
+    kinds += [("rare", 90)] * 40 + [(None, 90)] * 200
     rows = [
         (n, "w " * math.ceil(rng.lognormvariate(math.log(mean), 0.8)), "en", source)
         for n, (source, mean) in enumerate(kinds)
@@ -102,4 +103,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
-    assert [row.copies for row in mix_sources(documents(spark, rows), **MIX).collect()] == [0] * len(rows)
+    mixed = mix_sources(documents(spark, rows), **MIX)
+    assert [row.copies for row in mixed.collect()] == [0] * len(rows)

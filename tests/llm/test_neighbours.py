@@ -29,7 +29,8 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 @pytest.mark.parametrize(("clustering", "widest"), [(0, 600), (3, 30)], ids=["noise", "clusters"])
 def test_recall_beyond_the_calibrating_queries(spark, clustering, widest):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(4000, 32)) + clustering * rng.normal(size=(200, 32)).repeat(20, axis=0)
+    points = rng.normal(size=(4000, 32))
+    points += clustering * rng.normal(size=(200, 32)).repeat(20, axis=0)
     points[rng.choice(4000, 1300)] = points[0]
     vectors = table(spark, enumerate(points.tolist()))
     queries = vectors.where("vec_id % 10 = 0")
@@ -49,9 +50,9 @@ def test_recall_beyond_the_calibrating_queries(spark, clustering, widest):
 
 
 def test_odd_vectors_ties_and_clashing_columns(spark):
-    rows = [(0, [1.0, 0]), (0, [1.0, 0]), (7, [2.0, 0]), (3, [1e300]), (4, [0, 1e-300]), (5, [-1, 0])]
-    rows += [(5, [1.0, 1]), (None, [1.0, 0]), (10, None), (11, [0.0, 0]), (12, [1, None]), (13, [])]
-    rows += [(14, [math.nan, 1]), (15, [1, -math.inf])]
+    rows = [(0, [1.0, 0]), (0, [1.0, 0]), (7, [2.0, 0]), (3, [1e300]), (4, [0, 1e-300])]
+    rows += [(5, [-1, 0]), (5, [1.0, 1]), (None, [1.0, 0]), (10, None), (11, [0.0, 0])]
+    rows += [(12, [1, None]), (13, []), (14, [math.nan, 1]), (15, [1, -math.inf])]
     vectors = table(spark, rows).withColumns({x: F.lit("mine") for x in ("score", "point", "rank")})
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10")).drop("window")
     half = pytest.approx(math.sqrt(0.5))

@@ -41,7 +41,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 500)
     path, rng = tokenizer_file(name), random.Random(0)
     plain, encoder = Tokenizer.from_file(str(path)), Encoder(path.read_text())
-    parts = [*" \t\n\x0b\x1c\x85 ́̈\x00.,'!İΣẞßÿÀ×÷ªµ東7\U0001d11e", "  ", " ", " "]
+    parts = [*" \t\n\x0b\x1c\x85\u00a0\u0301\u0308\x00.,'!İΣẞßÿÀ×÷ªµ東7\U0001d11e", "  ", " ", " "]
     parts += ["the", "Über", "É", "e", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "ﬁ"]
     for _ in range(30):
         texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(50)]

@@ -60,7 +60,8 @@ def examples(seed: int, count: int) -> list[tuple[str, str | None]]:
 
 def test_base_spans_of_jumbled_fragments():
     rng, kinds = random.Random(0), set()
-    parts = ["a", "@", "b.c", "_", ".", "-", " ", "+1", "(", "0.", "25.", "256", "4111", "1111", "é"]
+    parts = ["a", "@", "b.c", "_", ".", "-", " ", "é"]
+    parts += ["+1", "(", "0.", "25.", "256", "4111", "1111"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=40))
         assert [span[:3] for span in candidates(text) if span.base] == base_spans(text)

@@ -14,7 +14,8 @@ SECRET = "k3Jq9Zr7Lm2X"
 def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(n, prose(n, 200), "en", "abc"[n % 3]) for n in range(60)]
     clean[0] = (0, f"{prose(0)} password={SECRET}", "en", "a")
-    copies = [(100, prose(1, 200), "en", "a"), (101, prose(2, 200).replace("the", "The"), "en", "a")]
+    copies = [(100, prose(1, 200), "en", "a")]
+    copies += [(101, prose(2, 200).replace("the", "The"), "en", "a")]
     junk = [(200, None, "en", "a"), (201, prose(99).replace(" ", "$$$ "), "en", "a")]
     docs = documents(spark, clean + copies + junk)
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -65,7 +65,8 @@ def test_further_kinds_and_the_end_of_a_very_long_text(spark):
         "bearer": f"Authorization: Bearer {blob[3:]}",
         "random": "xyz" * 300_000 + f" {blob}",
     }
-    rows = scan_secrets(documents(spark, list(enumerate(texts.values())))).orderBy("doc_id").collect()
+    docs = documents(spark, list(enumerate(texts.values())))
+    rows = scan_secrets(docs).orderBy("doc_id").collect()
     assert [[secret.kind for secret in row.secrets] for row in rows] == [[kind] for kind in texts]
     assert not any(blob[9:14] in row.redacted_text for row in rows)
 

@@ -39,8 +39,8 @@ def test_bytes_are_even_despite_a_hot_source_and_a_flood_of_one_row(spark, tmp_p
 
 
 def test_leaves_are_boxes_of_the_target_size_and_become_files(spark, tmp_path):
-    grid = documents(spark, [(n, f"{n:04}") for n in range(400)]).withColumns(
-        {"day": F.expr("date_add('2020-01-01', int(doc_id % 20))"), "score": F.expr("doc_id div 20")}
+    grid = documents(spark, [(n, f"{n:04}") for n in range(400)]).selectExpr(
+        "*", "date_add('2020-01-01', int(doc_id % 20)) AS day", "doc_id div 20 AS score"
     )
     sharded = assign_shards(grid, ["day", "score"], target_bytes=100 * 12)
     shards = gapless_shards(sharded.collect())
