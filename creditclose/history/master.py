@@ -128,7 +128,7 @@ def _take_in(loans: DataFrame, loads: Table) -> None:
     rows = rows.withColumn("bucket", bucket)
 
     if known:
-        pending = [load for load, contents in _contents(rows).items() if known.get(load) != contents]
+        pending = [load for load, now in _contents(rows).items() if known.get(load) != now]
         if not pending:
             return
         rows = rows.where(reduce(or_, map(_landed_in, pending)))

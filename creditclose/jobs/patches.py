@@ -81,7 +81,8 @@ def _proposals(inputs: Inputs, settings: Settings) -> DataFrame:
         field: [home, F.when(F.isnull(field), F.col(f"review_{field}").cast(VALUE))]
         for field, home in homes.items()
     }
-    offered = reviewed_loans(inputs, settings).select(one_row_each(offers, "field", "cell", "value"))
+    reviewed = reviewed_loans(inputs, settings)
+    offered = reviewed.select(one_row_each(offers, "field", "cell", "value"))
     usable = offered.select("cell.*", "value").where("value IS NOT NULL AND lookup_key != ''")
     return usable.groupBy(*_CELL).agg(
         F.min("value").alias("low_value"), F.max("value").alias("high_value")

@@ -126,9 +126,9 @@ def _holds(
         return False
     if table.notes.get("settings") != settings.as_note():
         raise ValueError(f"{table.root.path} has other settings: {table.notes.get('settings')}")
-    fits = table.notes["stage"] in stages and (
-        made_from is None or table.notes["reviews"] == reviews_fingerprint(made_from, settings.as_of)
-    )
+    fits = table.notes["stage"] in stages
+    if fits and made_from is not None:
+        fits = table.notes["reviews"] == reviews_fingerprint(made_from, settings.as_of)
     if not fits:
         log.warning("rebuilding %s, which is not the one to update", table.root.path)
     return fits

@@ -246,7 +246,7 @@ def _frequent_keys(sample: DataFrame) -> dict[int, dict[int, int]]:
 
 
 def _all_slices(rows: DataFrame) -> int:
-    """The slices of a whole side. A hot key fills more than one, so fewer keys than this are hot."""
+    """The slices of a whole side. A hot key fills more than one, so fewer keys are hot."""
     return shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK
 
 

@@ -114,7 +114,8 @@ class Inputs:
     def ignoring_stamps(self, names: Sequence[str]) -> Inputs:
         """The inputs with null for ``loaded_at`` in the named tables, which need not have it."""
         blank, changed = F.lit(None).cast("timestamp_ntz"), self.open(names).replacing()
-        changed._opened |= {name: self._stored(name).withColumn("loaded_at", blank) for name in names}
+        for name in names:
+            changed._opened[name] = self._stored(name).withColumn("loaded_at", blank)
         return changed
 
     def replacing(self, **tables: DataFrame) -> Inputs:

@@ -100,13 +100,15 @@ def test_exact_matching_loses_respelled_codes_and_keys(rows_of):
 def test_rows_from_the_first_close_on_are_late(rows_of):
     late = {"loaded_at": datetime(2018, 1, 10)}
     loans = [loan("A", "1"), loan("B", "2", **late), loan("C", "3")]
-    found = rows_of("late_arrival_impact", review("ML", "1", **late), review("ML", "3"), loans=loans)
+    reviews = review("ML", "1", **late), review("ML", "3")
+    found = rows_of("late_arrival_impact", *reviews, loans=loans)
     shown = [(row[2], *row[-3:]) for row in found]
     assert shown == [("A", "N", 1, 0), ("A", "Y", 0, 1), ("B", "N", 0, 1)]
 
 
 def test_the_crosswalk_rejects_no_id(rows_of):
-    loans = [loan("A", "01-712345-9")] * 2 + [loan("B", "01-7", source_code="afs "), loan("C", None)]
+    loans = [loan("A", "01-712345-9")] * 2
+    loans += [loan("B", "01-7", source_code="afs "), loan("C", None)]
     assert rows_of("loan_key_crosswalk", loans=loans) == [
         ("ML", "A", "01-712345-9", "07123459", "01-07123459", "712345-9", "01-712345-9"),
         ("ML", "C", None, None, None, None, None),

@@ -29,7 +29,7 @@ def origination(spark, select: str) -> Inputs:
     ],
     ids=["broken JSON", "too many cells", "too few cells"],
 )
-def test_a_broken_line_stops_the_close_before_any_write(spark, example_data, tmp_path, name, content):
+def test_a_broken_line_stops_the_close_unwritten(spark, example_data, tmp_path, name, content):
     # The last line of each file is corrupted on purpose.
     (tmp_path / name).write_text(content)
     data = locations_in(example_data) | {"loan_facts": tmp_path / name}

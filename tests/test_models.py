@@ -146,7 +146,8 @@ def test_every_owner_of_an_id_is_a_candidate_except_of_the_stand_in(spark, tmp_p
         *(loan(f"NO ID{n}", "00-00000000") for n in range(200)),
     ]
     typed = ["01-1000000X", "02-22222222", "03-3333333", "00-0000000"]
-    data = write_tables(tmp_path, loans=loans, **review_lists(*(review("ML", key) for key in typed)))
+    reviews = [review("ML", key) for key in typed]
+    data = write_tables(tmp_path, loans=loans, **review_lists(*reviews))
     links = learned_review_linkage(spark, data).select("account_id", "loan_account", "candidates")
     assert sorted(links.collect()) == [
         ("00-0000000", None, 0),

@@ -13,6 +13,7 @@ from creditclose.audits.tie_out import late_arrival_impact
 from creditclose.jobs import month_end, patches, periods, steps, updates
 from creditclose.sources.folders import output_folder
 from creditclose.sources.inputs import locations_in
+from creditclose.sources.schemas import REVIEW_TABLES
 from creditclose.sources.staging import unstage
 from creditclose.sources.tables import Delivery, Table
 from tests.building import loan, review, review_lists, sheet, write_tables
@@ -158,7 +159,7 @@ def test_late_reviews_reach_the_extracts_of_a_close_despite_a_stop(spark, tmp_pa
     month_end.month_end_reconciliation(spark, data, output=output)
     late = [review("AFS", key, 60, 650, loaded_at=datetime(2018, 2, 1)) for key in "12"]
     write_tables(data, **review_lists(*late))
-    lists = {name: place for name, place in locations_in(data).items() if name.startswith("review_")}
+    lists = {name: locations_in(data)[name] for name in REVIEW_TABLES}
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(updates, "deliver_extracts", fail)
@@ -179,16 +180,18 @@ def test_late_reviews_reach_the_extracts_of_a_close_despite_a_stop(spark, tmp_pa
     ],
 )
 def test_late_row_jobs_refuse_a_list_without_stamps(spark, example_data, tmp_path, job):
-    Inputs(spark, example_data)["review_il"].drop("loaded_at").write.parquet(f"{tmp_path}/il_123117")
+    unstamped = Inputs(spark, example_data)["review_il"].drop("loaded_at")
+    unstamped.write.parquet(f"{tmp_path}/il_123117")
     with pytest.raises(InputError, match="review_il: rows without loaded_at"):
         job(spark, locations_in(example_data) | {"review_il": f"{tmp_path}/il_{{period}}"})
 
 
 def test_a_handed_in_line_counts_as_an_entry_of_its_list(rows_of):
     content = "Account #,Original LTV Used,Original FICO,Current FICO,CHECKED\n1,80,,,Y\n2,70,,,N"
-    sheets = [sheet(1, content + "\n3,bad,,,Y", period_suffix="123117"), sheet(2, content + "\n3,,,,")]
-    loans = [loan(key, key) for key in "123"]
-    found = rows_of("reconcile_with_sheets", review("ML", "1", 80), loans=loans, review_sheets=sheets)
+    sheets = [sheet(1, content + "\n3,bad,,,Y", period_suffix="123117")]
+    sheets += [sheet(2, content + "\n3,,,,")]
+    tables = {"loans": [loan(key, key) for key in "123"], "review_sheets": sheets}
+    found = rows_of("reconcile_with_sheets", review("ML", "1", 80), **tables)
     assert [row[-3:] for row in found] == [(80, "Y", "Y"), (70, "N", "Y"), (None, None, "N")]
 
 
@@ -235,8 +238,10 @@ def test_only_month_ends_with_changed_content_are_closed_again(spark, tmp_path):
         (20180131, "added", "loans", 1, 1, 0),
     ]
     assert november_files() == files
-    assert sorted(row[0] for row in periods.snapshot_history(spark, tmp_path).read().collect()) == months
-    assert {row.action for row in reclose("third", months, 81, origination=[("1", 700)])} == {"redone"}
+    stored = periods.snapshot_history(spark, tmp_path).read()
+    assert sorted(row.date_key for row in stored.collect()) == months
+    with_new_lookup = reclose("third", months, 81, origination=[("1", 700)])
+    assert {row.action for row in with_new_lookup} == {"redone"}
 
 
 def test_a_refresh_needs_only_the_review_lists(spark, tmp_path):

@@ -93,7 +93,8 @@ def test_many_batches_leave_few_folders(spark, tmp_path):
     table = Table(output_folder(spark, tmp_path), ["part"])
     for batch in range(2 * MAX_FOLDERS + 3):
         table.append(spark.range(0, 2, 1, 1).selectExpr(f"{batch} AS n", "id AS part"), batch=batch)
-        assert len({file.rpartition("/")[0] for file in table.read([[1]]).inputFiles()}) <= MAX_FOLDERS
+        files = table.read([[1]]).inputFiles()
+        assert len({file.rpartition("/")[0] for file in files}) <= MAX_FOLDERS
     assert bag(table.read()) == Counter((n, part) for n in range(batch + 1) for part in (0, 1))
     assert table.notes["batch"] == batch
 
