@@ -79,7 +79,8 @@ def drop_near_duplicates(
 def covering_masks(known: int, radius: int) -> list[int]:
     """Masks that add bits to ``known``, one of which hides any ``radius`` of the other bits."""
     hidden = [bit for bit in range(64) if not known >> bit & 1]
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors as the first labels, no mask hides all of more than ``radius`` bits.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     labelled = [(1 << bit, vectors[place % len(vectors)]) for place, bit in enumerate(hidden)]
     shown = (sum(bit for bit, label in labelled if (label & v).bit_count() % 2) for v in vectors)
     return sorted({_signed(known | bits) for bits in shown})
@@ -132,7 +133,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -
 def _in_small_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """``fingerprint``, ``mask`` and ``bucket``, such that every near pair shares a bucket.
 
-    Each covering hides under half of the bits that the one before hid, and a bucket with few
+    Each covering hides about half of the bits that the one before hid, and a bucket with few
     hidden bits cannot hold many different fingerprints.
     """
 
@@ -143,7 +144,7 @@ def _in_small_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) ->
 
     masks = covering_masks(0, radius)
     settled, entries = [], covered(fingerprints, F.lit(masks).cast("array<long>"))
-    while 2 ** _hidden_bits(loosest := max(masks, key=_hidden_bits)) > max(max_bucket, 4**radius):
+    while 2 ** _hidden_bits(loosest := max(masks, key=_hidden_bits)) > max(max_bucket, 2**radius):
         sizes = entries.groupBy("bucket").count()
         crowded, count = materialize_counted(sizes.where(F.col("count") > max_bucket))
         if not count:

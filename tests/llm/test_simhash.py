@@ -42,6 +42,12 @@ def test_some_mask_hides_any_bits_within_the_radius(radius):
         assert all(any(not m & sum(bits) for m in masks) for bits in combinations(hidden, radius))
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_covering_again_always_shows_more_bits(radius):
+    for hidden in range(radius + 1, 20):
+        assert -1 << hidden not in covering_masks(-1 << hidden, radius)
+
+
 def test_a_dense_cloud_is_linked_without_all_its_pairs(spark):
     rng = random.Random(0)
     centre = rng.getrandbits(63)
