@@ -57,11 +57,14 @@ def keeping_columns(
 
     ``changed`` gives new values, from the step's result, for columns that ``docs`` has.
     """
+    # No step overwrites the text, so the saved row need not carry a second copy of it.
     name = spare_name()
-    own = F.col(name)
+    saved = docs.withColumn(name, F.struct("*"))
+    saved = saved.withColumn(name, F.col(name).withField("text", F.lit("")))
+    own = F.col(name).withField("text", F.col("text"))
     for column in changed.keys() & docs.columns:
         own = own.withField(column, changed[column])
-    return step(docs.withColumn(name, F.struct("*"))).select(own.alias(name)).select(f"{name}.*")
+    return step(saved).select(own.alias(name)).select(f"{name}.*")
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:

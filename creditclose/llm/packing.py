@@ -74,10 +74,10 @@ def pack_documents(
     added = {"ids_crc32": F.crc32("token_ids"), "item": F.monotonically_increasing_id()}
     pieces = materialize(pieces.withColumns(added))
 
-    places = _search(pieces.where(F.col("length") < capacity), capacity, evolution)
-    alone = {"sequence_id": F.col("item"), "offset": F.lit(0)}
-    placed = pieces.join(places, "item", "left")
-    return placed.withColumns({name: F.coalesce(name, x) for name, x in alone.items()}).drop("item")
+    is_full = F.col("length") == capacity
+    full, short = pieces.where(is_full), pieces.where(~is_full)
+    alone = full.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0)})
+    return alone.unionByName(short.join(_search(short, capacity, evolution), "item")).drop("item")
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
