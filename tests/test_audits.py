@@ -204,6 +204,36 @@ def test_ratios_off_by_a_hundred_get_their_likely_value(rows_of):
     ]
 
 
+def test_an_orphan_gets_the_first_reason_that_applies(rows_of):
+    loans = [
+        loan("A", "open"),
+        loan("B", "closed", loan_status="CLOSED"),
+        *(loan("C", key, source_code="CC") for key in ("closed", "card")),
+        *(loan("D", key, date_key=None) for key in ("card", "earlier")),
+    ]
+    accounts = [None, "OPEN ", "closed", "card", "earlier", "nobody"]
+    found = rows_of("orphan_reviews", *(review("IL", key) for key in accounts), loans=loans)
+    assert [(row[0], row[-1]) for row in found] == [
+        (None, "no_account"),
+        ("card", "other_source"),
+        ("closed", "not_open"),
+        ("earlier", "other_period"),
+        ("nobody", "unknown"),
+    ]
+
+
+def test_only_unknown_accounts_get_suggestions_and_only_of_open_loans(rows_of):
+    loans = [loan("A", key) for key in ("213", "1234", "12", "129", "321")]
+    loans.append(loan("B", "124", loan_status="CLOSED"))
+    reviews = review("ML", "123"), review("ML", "124")
+    assert rows_of("orphan_review_suggestions", *reviews, loans=loans) == [
+        ("123", "12", "delete", 4),
+        ("123", "1234", "insert", 4),
+        ("123", "129", "replace", 4),
+        ("123", "213", "swap", 4),
+    ]
+
+
 def test_a_match_is_suspect_by_its_list_or_its_second_id(rows_of):
     found = rows_of(
         "suspect_review_matches",

@@ -6,6 +6,7 @@ from creditclose import Inputs
 from creditclose.definitions import definition
 from creditclose.monitors import feeds
 from creditclose.sources.schemas import LOOKUP_KEYS
+from tests.building import loan
 from tests.comparing import run_sql
 
 DATA_SETS = ["sample_data", "awkward_data", "empty_data"]
@@ -69,3 +70,16 @@ def test_key_overlap_beyond_the_size_of_the_sketches(spark, empty_data):
     row = feeds.approx_key_overlap(spark, data).where("lookup_name = 'loan_facts'").first()
     assert row[1:3] == pytest.approx((400_000, 300_000), rel=0.02)
     assert row.shared_keys == pytest.approx(100_000, abs=0.01 * 600_000)
+
+
+def test_score_quantiles_leave_out_impossible_scores(rows_of):
+    scores = [*range(601, 621), 0, 9999, None]
+    found = rows_of("approx_score_quantiles", loans=[loan("A", curr_fico=x) for x in scores])
+    quantiles = {5: 601, 25: 605, 50: 610, 75: 615, 95: 619}
+    assert [row[2:] for row in found] == [(pct, 20, score) for pct, score in quantiles.items()]
+
+
+def test_a_key_is_hot_from_a_thousandth_of_the_rows(rows_of):
+    loans = [loan("A", key) for key in ("a", "A ", "A", "b")] + [loan("A", None)] * 2996
+    names = ["collateral_key", "customer_key", "loan_key", "review_key"]
+    assert rows_of("approx_hot_keys", loans=loans) == [(name, "A", 3) for name in names]

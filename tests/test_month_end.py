@@ -93,6 +93,13 @@ def test_commercial_categories_and_balance_are_options(spark, example_data):
     assert (row.orig_ltv, row.orig_balance) == (52, 1000)
 
 
+def test_the_real_estate_snapshot_shows_the_balance_after_the_category(rows_of):
+    categories = ["mf / comm'l construction ", "Auto", None]
+    loans = [loan("A", category=name, orig_balance=5) for name in categories]
+    found = rows_of("real_estate_snapshot_with_balance", loans=loans)
+    assert [row[4:7] for row in found] == [(categories[0], 5, 700)]
+
+
 def test_staged_results_replace_earlier_ones(spark, example_data):
     month_end.consolidate_reviews(spark, example_data)
     month_end.build_credit_snapshot(spark, example_data)

@@ -107,3 +107,14 @@ def test_worklists_can_be_handed_in_again(spark, tmp_path):
         ["AFS", None, ' 0,"7', "01-1", None, None, 700, None],
         ["ML", None, "007", "007", Decimal("80.5"), None, 0, None],
     ]
+
+
+def test_rejects_keep_their_line_numbers_and_text(rows_of):
+    content = f"{HEADER}\r\n1,80,700,700,Y\r\n\r\n,80%,,,\r\n2,80%,N/A,,\r\n"
+    handed_in = [sheet(1, content), sheet(2, None), sheet(3, f"{HEADER}\n1,,,,", "IL")]
+    assert rows_of("review_sheet_rejects", review_sheets=handed_in) == [
+        (1, 4, "ML", "account", ",80%,,,"),
+        (1, 5, "ML", "orig_ltv", "2,80%,N/A,,"),
+        (2, 0, "ML", "empty_sheet", None),
+        (3, 2, "IL", "header", "1,,,,"),
+    ]
