@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Catches keys that only become hot after an earlier join has multiplied their rows.
+    # A second line of defence, for keys whose rows are few but very large.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
