@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from creditclose.operators.conform import project
 from creditclose.operators.joins import Join, balanced_join, fits_broadcast
-from creditclose.sources.staging import materialize, materialize_counted
+from creditclose.sources.staging import materialize, materialize_if_any
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -27,15 +27,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     Nodes may be of any orderable type. A component is named by an arbitrary one of its nodes. The
     result is a chain of joins; store it if it is read more than once.
     """
-    edges, remaining = _stored_edges(links, one_end, other_end)
+    edges = _stored_edges(links, one_end, other_end)
     passes = []
-    while remaining:
+    while edges is not None:
         moves = materialize(_moves(edges, seed=len(passes)))
         ends = [Join(moves.toDF(end, f"new_{end}"), [end], unique=True) for end in ("low", "high")]
-        edges, remaining = _stored_edges(balanced_join(edges, *ends), "new_low", "new_high")
+        edges = _stored_edges(balanced_join(edges, *ends), "new_low", "new_high")
         passes.append(moves)
 
-    labels = passes[-1] if passes else edges
+    labels = passes[-1] if passes else links.select(one_end, other_end).limit(0)
     for later_moves, moves in pairwise(reversed(passes)):
         later = labels.toDF("target", "final")
         # Spark cannot tell the size of the labels, but they have a row for each stored move.
@@ -47,11 +47,11 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     return labels.toDF("node", "component")
 
 
-def _stored_edges(links: DataFrame, one_end: str, other_end: str) -> tuple[DataFrame, int]:
-    """Each link between two different nodes, once, and their number."""
+def _stored_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame | None:
+    """Each link between two different nodes, once; ``None`` if there is none."""
     proper = links.where(F.col(one_end) != F.col(other_end))
     ordered = project(proper, low=F.least(one_end, other_end), high=F.greatest(one_end, other_end))
-    return materialize_counted(ordered.distinct())
+    return materialize_if_any(ordered.distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

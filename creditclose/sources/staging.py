@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditclose.sources.folders import scratch_folder
@@ -26,11 +26,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows as the write saw them."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """``materialize``, or ``None`` if there are no rows, which takes no further job to find out.
+
+    A partitioned write makes a folder only for rows. An ``Observation`` would tell as well, but
+    in Spark 4.1 it leaves the session unable to send fitted MLlib models to its executors.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession) / "rows"
+    marked = rows.withColumn("stored_part", F.lit(0))
+    with _freeing_shuffles(spark):
+        marked.write.partitionBy("stored_part").parquet(folder.path)
+    part = folder / "stored_part=0"
+    return spark.read.schema(rows.schema).parquet(part.path) if part.exists() else None
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:

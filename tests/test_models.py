@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from creditclose.audits.keys import linked_loan_groups
 from creditclose.definitions import definition
 from creditclose.models.anomalies import credit_value_anomalies
 from creditclose.models.imputation import impute_orig_fico
@@ -210,6 +211,11 @@ def test_dirty_tiny_and_empty_books_lose_no_loan(spark, request, data_set):
     assert learned_review_linkage(spark, folder).count() == len(defined(folder, "orphan_reviews"))
 
 
+def test_a_model_can_be_applied_after_groups_were_linked_in_its_session(spark, awkward_data):
+    assert linked_loan_groups(spark, awkward_data).where("group_size > 1").count() > 0
+    assert impute_orig_fico(spark, awkward_data).first().fico_estimate is not None
+
+
 def test_without_training_rows_there_are_no_estimates(spark, tmp_path):
     data = write_tables(tmp_path / "data", loans=[loan("A")])
     assert impute_orig_fico(spark, data, output=tmp_path).first().fico_estimate is None
