@@ -37,7 +37,7 @@ from creditclose.llm.arrays import (
 from creditclose.llm.frames import IDENTITY, attach, document_order, identity, text_bytes
 from creditclose.operators.conform import project, stack
 from creditclose.operators.joins import Join, balanced_join
-from creditclose.sources.staging import materialize, materialize_counted
+from creditclose.sources.staging import materialize, materialize_if_any
 
 # Texts are hashed in portions that stay in the processor's cache.
 PORTION_BYTES = 1 << 17
@@ -252,8 +252,8 @@ def _in_small_buckets(strings: DataFrame, windows: Windows, max_bucket: int) ->
     settled, strings = [], _combined(strings)
     for width in windows.minimiser_widths[1:]:
         sizes = strings.groupBy("minimiser").count()
-        crowded, count = materialize_counted(sizes.where(F.col("count") > max_bucket))
-        if not count:
+        crowded = materialize_if_any(sizes.where(F.col("count") > max_bucket))
+        if crowded is None:
             break
         small, large = (
             balanced_join(strings, Join(crowded, ["minimiser"], how, unique=True))

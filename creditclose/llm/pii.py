@@ -17,7 +17,7 @@ from creditclose.llm.label_model import LabelModel, fit_label_model, sigmoid
 from creditclose.llm.pii_labelers import LABELERS, Candidate, candidates
 from creditclose.llm.spans import redacted
 from creditclose.operators.conform import project
-from creditclose.sources.staging import materialize, materialize_counted
+from creditclose.sources.staging import materialize
 
 FEATURE_SLOTS = 1 << 14
 TRAINING_STEPS = 300
@@ -50,11 +50,12 @@ def train_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanCl
     """
     found = project(docs, **identity(), found=per_row(_examples, _EXAMPLES, whole_text()))
     examples = materialize(found.select("row_hash", F.inline("found")))
-    patterns, kinds = materialize_counted(examples.groupBy("votes").count())
-    labelers = fit_label_model([labeler.__name__ for labeler in LABELERS], patterns.collect())
+    patterns = materialize(examples.groupBy("votes").count())
+    counts = patterns.collect()
+    labelers = fit_label_model([labeler.__name__ for labeler in LABELERS], counts)
 
     draw = F.pmod(F.xxhash64("row_hash", "start"), F.col("count"))
-    drawn = examples.join(F.broadcast(patterns), "votes").where(draw * kinds < max_examples)
+    drawn = examples.join(F.broadcast(patterns), "votes").where(draw * len(counts) < max_examples)
     sample = drawn.select("row_hash", "start", "votes", "features").distinct()
     return _fit(labelers, sample.orderBy(*sample.columns).limit(max_examples).toArrow())
 

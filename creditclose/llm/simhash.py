@@ -30,7 +30,7 @@ from creditclose.llm.frames import (
 from creditclose.operators.components import connected_components
 from creditclose.operators.conform import project, stack
 from creditclose.operators.joins import Join, balanced_join
-from creditclose.sources.staging import materialize, materialize_counted
+from creditclose.sources.staging import materialize, materialize_if_any
 
 HASH_SEED = 42
 
@@ -146,8 +146,8 @@ def _in_small_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) ->
     settled, entries = [], covered(fingerprints, F.lit(masks).cast("array<long>"))
     while 2 ** _hidden_bits(loosest := max(masks, key=_hidden_bits)) > max(max_bucket, 2**radius):
         sizes = entries.groupBy("bucket").count()
-        crowded, count = materialize_counted(sizes.where(F.col("count") > max_bucket))
-        if not count:
+        crowded = materialize_if_any(sizes.where(F.col("count") > max_bucket))
+        if crowded is None:
             break
         small, large = (
             balanced_join(entries, Join(crowded, ["bucket"], how, unique=True))
