@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Appending merges a partition's small folders once it has more than this many.
+# Adding rows merges a partition's small folders once it has more than this many.
 MAX_FOLDERS = 8
 
 # The values of the partition columns, in their order.
@@ -149,6 +149,7 @@ class Table(Output):
             kept = balanced_join(self.read(touched), Join(keys, keys.columns, "anti"))
             rows = kept.unionByName(rows)
         self.replace_partitions(touched, rows, **notes)
+        self._compact()
 
     def write(self, rows: DataFrame) -> Manifest:
         """Write a draft, which readers do not see until it is published."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditclose.operators.conform import no_rows
 from creditclose.plans.reviews import review_entries
+from creditclose.session import shuffle_partitions
 from creditclose.sources.folders import Folder
 from creditclose.sources.inputs import Inputs
 from creditclose.sources.schemas import REVIEW_TABLES
@@ -34,13 +35,14 @@ class Pace:
 
     Attributes:
         bytes_per_batch: About the most that a batch takes of one input, in whole files. A backlog
-            is worked off in such batches, so a stop loses no more than one.
+            is worked off in such batches, so a stop loses no more than one. By default it is one
+            scan task's bytes for each shuffle partition, and so follows the cluster's size.
         files_per_batch: Bound the batches by this number of files instead.
         every: Keep running, and look for new rows at this interval, such as ``"5 minutes"``.
             By default the job stops when it has caught up, and resumes on its next run.
     """
 
-    bytes_per_batch: int = 16 << 30
+    bytes_per_batch: int | None = None
     files_per_batch: int | None = None
     every: str | None = None
 
@@ -53,12 +55,17 @@ def feed(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
     # By default Spark ignores a new file that was written a week before the newest one.
     options = {"maxFileAge": "36500d"}
     if pace.files_per_batch is None:
-        options["maxBytesPerTrigger"] = str(pace.bytes_per_batch)
+        options["maxBytesPerTrigger"] = str(pace.bytes_per_batch or _full_wave(inputs.spark))
     else:
         options["maxFilesPerTrigger"] = str(pace.files_per_batch)
     return inputs.stream(name, **options)
 
 
+def _full_wave(spark: SparkSession) -> int:
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return task_bytes * shuffle_partitions(spark)
+
+
 def review_feed(inputs: Inputs, pace: Pace, *month_ends: date) -> DataFrame:
     """The three review lists as one stream of entries."""
     streams = {name: feed(inputs, name, pace) for name in REVIEW_TABLES}

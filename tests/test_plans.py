@@ -38,6 +38,10 @@ def test_stored_month_ends_are_pruned_by_partition(spark, example_data):
     assert re.search(r"PartitionFilters: .*date_key.* = 20171130", plan_of(one_month, "formatted"))
 
 
+def test_the_sort_samples_stored_rows_and_not_the_joins(spark, example_data):
+    assert "Join" not in plan_of(JOBS["order_snapshot"](spark, example_data))
+
+
 def test_top_loans_are_limited_before_the_shuffle(spark, sample_data):
     plan = plan_of(JOBS["highest_ltv_loans"](spark, sample_data))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

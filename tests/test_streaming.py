@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from creditclose import Inputs
 from creditclose.catalog import GROUPS
+from creditclose.session import shuffle_partitions
 from creditclose.sources.folders import output_folder
 from creditclose.sources.schemas import LOOKUP_KEYS, REVIEW_TABLES
 from creditclose.sources.tables import MAX_FOLDERS, Output, Table
@@ -74,16 +75,17 @@ def test_shuffled_batches_with_stops(spark, tmp_path, name):
     assert all(spark.conf.get(key, None) is None for key in STATE_CONF)
 
 
-def test_a_backlog_is_worked_off_in_batches_that_share_the_lookups(spark, tmp_path):
+def test_a_backlog_is_worked_off_in_batches_that_share_the_lookups(spark, tmp_path, set_conf):
     tables = awkward.tables(seed=2)
     loans = tables.pop("loans")
     data = write_tables(tmp_path / "data", loans=loans[::3], **tables)
     for part in (1, 2):
         write_tables(data, loans=loans[part::3])
-    pace = Pace(bytes_per_batch=max(file.stat().st_size for file in data.glob("loans.parquet/*")))
+    largest = max(file.stat().st_size for file in data.glob("loans.parquet/*"))
+    set_conf("spark.sql.files.maxPartitionBytes", largest // shuffle_partitions(spark))
 
     with patch.object(ledger, "close_joins", wraps=ledger.close_joins) as prepare:
-        result = stream_reconcile_loans(spark, data, output=tmp_path, pace=pace)
+        result = stream_reconcile_loans(spark, data, output=tmp_path)
     assert_as_defined(result, "stream_reconcile_loans", data)
     assert Table(output_folder(spark, tmp_path) / "landed_snapshots").notes["batch"] == 2
     assert prepare.call_count == 1
