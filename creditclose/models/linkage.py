@@ -231,16 +231,18 @@ def _evidence() -> dict[str, Column]:
         tests[f"close_{name}"] = (gap > 0) & (gap <= tolerance)
         tests[f"other_{name}"] = gap > tolerance
     indicators = {name: F.when(test, 1.0).otherwise(0.0) for name, test in tests.items()}
-    return indicators | {"log_clue_owners": F.log("clue_owners")}
+    return indicators | {"log_clue_owners": F.ceil(F.log2("clue_owners"))}
 
 
 def _fit(examples: DataFrame, features: list[str]) -> PipelineModel | None:
     """The model, or ``None`` unless there are both right and wrong candidates to learn from."""
-    if examples.select("label").distinct().count() < 2:
+    # The evidence has few combinations, so the optimiser passes over their counts only.
+    patterns = materialize(examples.groupBy("label", *features).count())
+    if patterns.agg(F.min("label") < F.max("label")).first()[0] is not True:
         return None
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    return Pipeline(stages=[assembler, regression]).fit(examples)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, tol=1e-4)
+    return Pipeline(stages=[assembler, regression]).fit(patterns)
 
 
 def _best_candidates(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
