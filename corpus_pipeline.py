@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on all that the one before it kept, and all but the last return the columns of
-their input. Nulls, empty texts and repeated rows are treated as each operator describes, and an
-empty table stays empty.
+their input, extra ones of any name included. Texts of any length are read whole, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -25,29 +25,45 @@ from creditclose.sources.staging import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    Only the text decides, so other columns may be null and repeated rows stay or go together.
+    """
     return keeping_columns(docs, lambda rows: score_quality(rows).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the smallest id from each group of exact or near duplicates."""
+    """Keep one row with the smallest id from each group of exact or near duplicates.
+
+    Null ids come last and ties go by a hash, so repeated rows leave one. Null and empty texts are
+    one group.
+    """
     return drop_near_duplicates(docs, **NEAR_DUPLICATES)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` recounted where the text changed."""
+    """Keep every row, with its secrets masked and ``n_chars`` recounted where the text changed.
+
+    Null and empty texts stay as they are, a null source is one owner, and repeats stay repeated.
+    """
     text = F.col("redacted_text")
     n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
     return keeping_columns(docs, scan_secrets, text=text, n_chars=n_chars)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows until each source has its share. Copies keep their document's id."""
+    """Drop or repeat rows until each source has its share. Copies keep their document's id.
+
+    Null and empty texts go, null is a source of its own, and repeated rows get equally many copies.
+    """
     return keeping_columns(docs, lambda rows: repeat_copies(mix_sources(rows, **MIX)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its tokens and its place in a sequence."""
+    """One row per piece of every row, with its tokens and its place in a sequence.
+
+    Every copy of a row is packed, whatever its id. A null or empty text is the separator alone.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
 
 
