@@ -1,4 +1,4 @@
-"""Send what only the reviewers know back to the systems that lack it."""
+"""Send values that were found by hand back to the systems that lack them."""
 
 from __future__ import annotations
 

@@ -258,7 +258,7 @@ def test_conflicts_count_a_null_against_a_value(rows_of):
     ]
 
 
-def test_a_reviewer_contradicts_only_values_that_exist(rows_of):
+def test_a_review_contradicts_only_values_that_exist(rows_of):
     tables = {"loans": [loan("a", "1")] * 2, "origination": [("1", 0)]}
     found = rows_of("review_system_differences", review("ML", "1", 80, 640, 700, "N"), **tables)
     assert found == [("ML", "A", "orig_fico", 0, 640, 640)]
