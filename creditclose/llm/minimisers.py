@@ -93,8 +93,8 @@ def with_repeated_spans(
     """Add ``removed``: the maximal ``[start, end)`` runs of units that repeated windows cover."""
     texts = project(docs, **identity(), text=text_bytes())
     suspects = materialize(_suspect_ranges(texts, windows))
-    strings = _packed_strings(attach(texts, suspects).where(F.isnotnull("starts")), windows)
-    cleared = _cleared_ranges(_in_small_buckets(strings, windows, max_bucket), windows, judge)
+    passages = _passages(attach(texts, suspects).where(F.isnotnull("starts")), windows)
+    cleared = _cleared_ranges(_in_small_buckets(passages, windows, max_bucket), windows, judge)
     spans = materialize(_covered_spans(suspects, cleared, windows.length))
     return attach(docs, spans).withColumn("removed", F.coalesce("removed", F.array()))
 
@@ -197,46 +197,46 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _super_kmers(passages: pa.RecordBatch, windows: Windows, width: int) -> pa.RecordBatch:
-    """Cut passages, which begin at unit ``start`` of their documents, where minimisers change."""
-    units = windows.split(passages["text"])
-    runs = _runs(units, windows.length, width)
-    start = passages["start"].to_numpy()[runs.text] + runs.start - units.bounds[runs.text]
-    return pa.record_batch(
-        {
-            "minimiser": runs.minimiser,
-            "text": _pack(units, runs.start, runs.end + windows.length - 1),
-            **{name: passages[name].take(runs.text) for name in IDENTITY},
-            "start": start.astype(np.int32),
-            "copies": passages["copies"].take(runs.text),
-        }
-    )
-
+def _passages(suspected: DataFrame, windows: Windows) -> DataFrame:
+    """The text of each suspect range. Equal ones are combined before overlaps multiply them."""
 
-def _packed_strings(suspected: DataFrame, windows: Windows) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text", PORTION_BYTES):
             units = windows.split(portion["text"])
             text = np.repeat(np.arange(len(portion)), portion["starts"].value_lengths())
             start, end = (portion[name].flatten().to_numpy() for name in ("starts", "ends"))
             origin = units.bounds[text]
-            passages = {
-                "text": _pack(units, origin + start, origin + end + windows.length - 1),
-                **{name: portion[name].take(text) for name in IDENTITY},
-                "start": start,
-                "copies": np.ones(len(start), np.int64),
-            }
-            yield _super_kmers(pa.record_batch(passages), windows, windows.minimiser_widths[0])
+            yield pa.record_batch(
+                {
+                    "text": _pack(units, origin + start, origin + end + windows.length - 1),
+                    **{name: portion[name].take(text) for name in IDENTITY},
+                    "start": start,
+                }
+            )
+
+    passages = suspected.mapInArrow(extract, "text binary, row_hash long, doc_id long, start int")
+    return _combined(passages.withColumns({"minimiser": F.xxhash64("text"), "copies": F.lit(1)}))
 
-    return suspected.mapInArrow(cut, _STRINGS)
 
+def _super_kmers(strings: DataFrame, windows: Windows, width: int) -> DataFrame:
+    """Cut strings, which begin at unit ``start`` of their documents, where minimisers change."""
 
-def _recut(strings: DataFrame, windows: Windows, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text", PORTION_BYTES):
-            yield _super_kmers(portion, windows, width)
+            units = windows.split(portion["text"])
+            runs = _runs(units, windows.length, width)
+            origin = portion["start"].to_numpy() - units.bounds[:-1]
+            yield pa.record_batch(
+                {
+                    "minimiser": runs.minimiser,
+                    "text": _pack(units, runs.start, runs.end + windows.length - 1),
+                    **{name: portion[name].take(runs.text) for name in IDENTITY},
+                    "start": (origin[runs.text] + runs.start).astype(np.int32),
+                    "copies": portion["copies"].take(runs.text),
+                }
+            )
 
-    return strings.mapInArrow(cut, _STRINGS)
+    return _combined(strings.mapInArrow(cut, _STRINGS))
 
 
 def _combined(strings: DataFrame) -> DataFrame:
@@ -248,9 +248,10 @@ def _combined(strings: DataFrame) -> DataFrame:
     return materialize(groups.select("minimiser", "text", *first, "copies"))
 
 
-def _in_small_buckets(strings: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
-    settled, strings = [], _combined(strings)
-    for width in windows.minimiser_widths[1:]:
+def _in_small_buckets(passages: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
+    shortest, *longer = windows.minimiser_widths
+    settled, strings = [], _super_kmers(passages, windows, shortest)
+    for width in longer:
         sizes = strings.groupBy("minimiser").count()
         crowded = materialize_if_any(sizes.where(F.col("count") > max_bucket))
         if crowded is None:
@@ -260,7 +261,7 @@ def _in_small_buckets(strings: DataFrame, windows: Windows, max_bucket: int) ->
             for how in ("anti", "semi")
         )
         settled.append(small)
-        strings = _combined(_recut(large, windows, width))
+        strings = _super_kmers(large, windows, width)
     return stack([*settled, strings])
 
 
