@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import batched, chain
@@ -19,9 +20,16 @@ from creditclose.llm.arrays import offsets_of, ranges, split_words
 # A task's memory of words is emptied when it holds more than this.
 MAX_CACHED_WORDS = 1_500_000
 
+# A plain word is a run of these letters, perhaps followed by these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?)#*$%&"
+
 # Shows whether a tokenizer treats every word on its own, whatever white space is around it.
 _PROBE = " The  quick\tfox's\n\n2017 dogs, (Ärger)\r\nCAFÉ! Straße. of the \u0301a 東京 a\x0bb\x0c"
 
+# Lists of ids laid end to end, and the offsets of the lists.
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -46,7 +54,9 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, truncation or padding.
 
     Most words of a corpus are repeats. So if the tokenizer ignores white space, each different
-    word is encoded once and remembered.
+    word is encoded once and remembered. If it also ignores case and cuts marks off, a plain word
+    is remembered by its letters alone, and those go straight to the tokenizer's model. Both
+    properties are probed when the tokenizer is loaded.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,18 +67,52 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
         self._by_word = whole == list(chain(*words))
+        self._spelling = self._model_spelling() if self._by_word else None
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts end to end, and each text's offset among them."""
         if not self._by_word:
             return _flattened(self._encode_each(texts.to_pylist()))
 
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
-        entry = self._entries(coded.dictionary)[coded.indices.to_numpy()]
-        counts = self._offsets[entry + 1] - self._offsets[entry]
-        return self._ids[ranges(self._offsets[entry], counts)], offsets_of(counts)[bounds]
+        ids, offsets = _gather(*self._word_ids(coded.dictionary), coded.indices.to_numpy())
+        return ids, offsets[bounds]
+
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        is_plain = self._matching(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _gather(self._ids, self._offsets, entries.reshape(2, -1).T.ravel())
+        return ids, offsets[::2]
+
+    def _matching(self, words: pa.Array, pattern: str) -> np.ndarray:
+        """Which words may take the short way: those of the pattern, if the tokenizer has one."""
+        if self._spelling is None:
+            return np.zeros(len(words), bool)
+        return np.asarray(pc.match_substring_regex(words, pattern))
+
+    def _model_spelling(self) -> dict[int, str] | None:
+        """How each letter reaches the model, or ``None`` if plain words have no short way."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+        parts = {ord(x): splitter.pre_tokenize_str(normalizer.normalize_str(x)) for x in _LETTERS}
+        spelling = {code: "".join(text for text, _ in found) for code, found in parts.items()}
+
+        stems = [_LETTERS, _LETTERS[::-1], *_LETTERS, "Straße", "quickly"]
+        (mark_ids,) = self._encode_each([_MARKS])
+        short_way = self._encode_letters([stem.lower() for stem in stems], spelling)
+        expected = self._encode_each([stem + _MARKS for stem in stems])
+        return spelling if [ids + mark_ids for ids in short_way] == expected else None
+
+    def _encode_letters(self, stems: Sequence[str], spelling: dict[int, str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (stem if stem.isascii() else stem.translate(spelling) for stem in stems)
+        return [[token.id for token in tokenize(stem)] for stem in spelled]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -87,14 +131,23 @@ class Encoder:
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
 
         new = np.flatnonzero(entries < 0)
+        is_stem = self._matching(distinct.take(new), f"^[{_LETTERS.lower()}]+$")
+        new, stems = np.concatenate((new[is_stem], new[~is_stem])), is_stem.sum()
         entries[new] = len(self._words) + np.arange(len(new))
         words = distinct.take(new)
-        ids, offsets = _flattened(self._encode_each(words.to_pylist()))
+        lists = self._encode_letters(words[:stems].to_pylist(), self._spelling)
+        ids, offsets = _flattened(lists + self._encode_each(words[stems:].to_pylist()))
         self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets[1:]))
         self._ids = np.concatenate((self._ids, ids))
         return entries
 
 
-def _flattened(lists: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _gather(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Ragged:
+    """The chosen rows of ragged ids, in the same form."""
+    counts = offsets[rows + 1] - offsets[rows]
+    return ids[ranges(offsets[rows], counts)], offsets_of(counts)
+
+
+def _flattened(lists: Sequence[list[int]]) -> Ragged:
     return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(list(map(len, lists)))
