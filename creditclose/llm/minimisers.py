@@ -40,7 +40,7 @@ from creditclose.operators.joins import Join, balanced_join
 from creditclose.sources.staging import materialize, materialize_if_any
 
 # Texts are hashed in portions that stay in the processor's cache.
-PORTION_BYTES = 1 << 17
+PORTION_BYTES = 1 << 16
 # Periodic text keeps one minimiser for ever, so its runs are cut at this many windows.
 MAX_RUN = 256
 # A judge gets whole buckets, about this many packed strings at a time.
@@ -120,7 +120,8 @@ def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 
 def _runs(units: Units, length: int, width: int) -> _Runs:
-    hashes = scramble(_slide(units.codes, width, lambda left, right: scramble(left) + right))
+    factors = iter(scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1))
+    hashes = scramble(_slide(units.codes, width, lambda left, right: left * next(factors) + right))
     least = _slide(hashes, length - width + 1, np.minimum)
 
     stops = np.maximum(units.bounds[1:] - length + 1, units.bounds[:-1])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from creditclose.llm.arrays import offsets_of, places_in_runs, ranges
+from creditclose.llm.arrays import offsets_of, places_in_runs
 
 _UNFILLED = -1
 # Fewer slots than this are quicker to step through than to hand to NumPy.
@@ -34,15 +34,13 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     previous = np.full(size, size)
     previous[order[1:]] = order[:-1]
     before = np.concatenate(([-1], data[:-1], [-2]), dtype=np.int16)
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    eights = np.ndarray(size + 1, "<u8", padded, strides=(1,)).copy()
+    eights = _eight_bytes_at(data)
 
     reach = np.zeros(size, np.int64)
     pending = np.flatnonzero(before[:size] != before[previous])
     here, there = pending, previous[pending]
     while len(pending):
-        difference = eights[here] ^ eights[there]
-        equal = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+        equal = _equal_bytes(eights[here], eights[there])
         step = np.minimum(equal, size - np.maximum(here, there))
         reach[pending] = here + step
         going = np.flatnonzero(step == 8)
@@ -50,6 +48,18 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(reach) - position
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, the next eight bytes as one number."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def _equal_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many of their eight bytes agree, counted from the first."""
+    difference = one ^ other
+    return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+
+
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text that ends in its only zero."""
     counts = np.bincount(text)
@@ -78,11 +88,14 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     starts = leftmost[order]
     lengths = np.diff(leftmost, append=leftmost[-1])[order] + 1
     differs = lengths[1:] != lengths[:-1]
-    alike = np.flatnonzero(~differs)
-    if len(alike):
-        spans = lengths[alike]
-        unequal = text[ranges(starts[alike], spans)] != text[ranges(starts[alike + 1], spans)]
-        differs[np.repeat(alike, spans)[unequal]] = True
+    narrow = text.astype(np.min_scalar_type(text.max()))
+    eights, alike = _eight_bytes_at(narrow.view(np.uint8)), np.flatnonzero(~differs)
+    here, there, left = (x[alike] * narrow.itemsize for x in (starts, starts[1:], lengths))
+    while len(alike):
+        equal = _equal_bytes(eights[here], eights[there])
+        differs[alike] = equal < np.minimum(left, 8)
+        going = np.flatnonzero((equal == 8) & (left > 8))
+        alike, here, there, left = alike[going], here[going] + 8, there[going] + 8, left[going] - 8
     names = np.empty(len(order), np.int32)
     names[order] = offsets_of(differs)
     return names
@@ -102,8 +115,9 @@ class _Inducer:
         halves = np.column_stack((larger_counts, counts - larger_counts)).ravel()
         self.holds_larger = np.repeat(np.tile([True, False], len(counts)), halves)
         # By suffix, the bucket of the suffix before it if that is of the named type, else -1.
-        self.larger_before = np.insert(np.where(smaller, -1, text)[:-1], 0, -1)
-        self.smaller_before = np.insert(np.where(smaller, text, -1)[:-1], 0, -1)
+        narrow = text.astype(np.min_scalar_type(-len(counts)))
+        self.larger_before = np.insert(np.where(smaller, -1, narrow)[:-1], 0, -1)
+        self.smaller_before = np.insert(np.where(smaller, narrow, -1)[:-1], 0, -1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         # Slots that the first scan never fills hold suffix 0, which induces nothing.
@@ -125,7 +139,7 @@ def _scan(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> Non
     slots, buckets, next_free = memoryview(order), memoryview(bucket_before), memoryview(free)
     at, size = 0, _MIN_BLOCK
     while at < len(order):
-        block = order[at : at + 4 * size + 1024]
+        block = order[at : at + 2 * size + 1024]
         gap = block.argmin()
         size = gap if block[gap] == _UNFILLED else len(block)
         if size < _MIN_BLOCK:
@@ -136,10 +150,12 @@ def _scan(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> Non
                     slots[slot] = suffix - 1
                     next_free[bucket] = slot + 1
         else:
-            targets = bucket_before[block[:size]]
+            targets = bucket_before.take(block[:size])
             moving = (targets >= 0).nonzero()[0]
-            moving = moving[_stable_order(targets[moving])]
-            targets = targets[moving]
-            order[free[targets] + places_in_runs(targets)] = block[moving] - 1
-            np.add.at(free, targets, 1)
+            keys = targets.take(moving).astype(np.int64) << 32 | moving
+            keys.sort()
+            targets = keys >> 32
+            places = free.take(targets) + places_in_runs(targets)
+            order[places] = block.take(keys & 0xFFFFFFFF) - 1
+            free[targets] = places + 1
         at += size
