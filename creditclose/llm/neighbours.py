@@ -12,12 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditclose.llm.arrays import places_in_runs, ranges, run_heads
 from creditclose.llm.hilbert import Curves
 from creditclose.operators.conform import project
+from creditclose.operators.joins import Join, balanced_join
 from creditclose.operators.ranking import with_running_total
 from creditclose.sources.staging import materialize
 
@@ -26,8 +27,6 @@ BLOCK = 2048
 # Queries that are compared with a block at once, and pairs that are then scored at once.
 QUERY_PORTION, PAIR_PORTION = 256, 4096
 
-_MATCHES = "query_id long, vec_id long, score double"
-
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -42,7 +41,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. All vectors are sorted along each curve by range
     partitioning. A query's candidates are the windows around its own key, which are merged and
-    ranked by exact cosine, ties going to the smaller id.
+    ranked by exact cosine, ties going to the smaller id. Queries with equal vectors are searched
+    once, so a much copied vector does not crowd the tasks that hold its windows.
 
     The windows are as wide as the data requires: at most ``calibration_queries`` queries, drawn
     by hash, are answered by brute force, and the width is the least that finds the share
@@ -55,17 +55,23 @@ def nearest_neighbours(
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, and the ``window`` that was used.
     """
-    points = _points(vectors, queries, k)
+    asked = _asked(queries)
+    points = _points(vectors, asked, k)
     width = _width(points)
     index = materialize(points.join(_positions(points, curves, width), "point"))
-    window = max(min_window, k + 1, _needed_window(index, width, k, recall, calibration_queries))
-    return _best(_window_matches(index, width, k, window), k).withColumn("window", F.lit(window))
+    needed = _needed_window(index, _drawn(asked, calibration_queries), width, k, recall)
+    window = max(min_window, k + 1, needed)
+
+    # One match is spare, because each query's own id is taken out only afterwards.
+    found = _best(_window_matches(index, width, k + 1, window), "point", k + 1)
+    return _best(_handed_out(found, asked), "query_id", k).withColumn("window", F.lit(window))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
     """The true neighbours of at most ``max_queries`` queries, drawn by hash, to measure recall."""
-    points = _points(vectors, queries, k)
-    return _brute_force(points, _width(points), k, max_queries)
+    asked = _asked(queries)
+    points = _points(vectors, asked, k)
+    return _brute_force(points, _drawn(asked, max_queries), _width(points), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -74,17 +80,32 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
 
 
-def _points(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Vectors and queries in one table, each named by a hash in ``point``.
+def _digest(*columns: str) -> Column:
+    return F.unhex(F.md5(F.struct(*columns).cast("string")))
+
+
+def _asked(queries: DataFrame) -> DataFrame:
+    """``query_id``, ``embedding``, and the ``point`` that all queries with that vector share."""
+    usable = _usable(queries)
+    return materialize(project(usable, "embedding", query_id="vec_id", point=_digest("embedding")))
+
+
+def _drawn(asked: DataFrame, max_queries: int) -> DataFrame:
+    return asked.orderBy(_digest("query_id", "embedding")).limit(max_queries)
+
+
+def _points(vectors: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The vectors and the different query vectors in one table, each named by its ``point``.
 
     Equal vectors tie with each other, so their ``k + 1`` smallest ids stand for them all: no
     other can be an answer. Spark applies that limit before the shuffle too.
     """
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     members = _usable(vectors).withColumn("place", place).where(F.col("place") <= k + 1)
-    points = members.drop("place").withColumn("is_query", F.lit(False))
-    points = points.unionByName(_usable(queries).withColumn("is_query", F.lit(True)))
-    return materialize(points.withColumn("point", F.unhex(F.md5(F.struct("*").cast("string")))))
+    members = project(members, "vec_id", "embedding", point=_digest("vec_id", "embedding"))
+    sought = asked.select("embedding", "point").distinct()
+    points = members.unionByName(sought, allowMissingColumns=True)
+    return materialize(points.withColumn("is_query", F.isnull("vec_id")))
 
 
 def _width(points: DataFrame) -> int:
@@ -100,8 +121,10 @@ def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
 
 
 class _Vectors:
-    def __init__(self, rows: pa.RecordBatch, width: int) -> None:
-        self.ids = rows["vec_id"].to_numpy()
+    """The embeddings of some rows, with the ``names`` that the column ``key`` gives them."""
+
+    def __init__(self, rows: pa.RecordBatch, key: str, width: int) -> None:
+        self.key, self.names = key, rows[key]
         self.values = _matrix(rows["embedding"], width)
         self.norms = np.sqrt((self.values**2).sum(axis=1))
         self.units = self.values / self.norms[:, None]
@@ -115,9 +138,9 @@ def _top_matches(
     A matrix product rounds differently from place to place, so it only makes the shortlist. The
     scores are then computed pair by pair, which gives equal vectors exactly equal scores.
     """
-    allowed = allowed & (queries.ids[:, None] != members.ids)
+    ids = members.names.to_numpy()
     rough = np.where(allowed, queries.units @ members.units.T, -np.inf)
-    k = min(k + len(members.ids) - len(np.unique(members.ids)), len(members.ids))
+    k = min(k + len(ids) - len(np.unique(ids)), len(ids))
     cutoff = np.partition(rough, -k, axis=1)[:, [-k]] - 1e-12
     query, member = np.nonzero(allowed & (rough >= cutoff))
 
@@ -126,17 +149,25 @@ def _top_matches(
         part = slice(first, first + PAIR_PORTION)
         products[part] = (queries.values[query[part]] * members.values[member[part]]).sum(axis=1)
     score = products / (queries.norms[query] * members.norms[member])
-    order = np.lexsort((members.ids[member], -score, query))
+    order = np.lexsort((ids[member], -score, query))
     best = order[places_in_runs(query[order]) < k]
-    ids = {"query_id": queries.ids[query[best]], "vec_id": members.ids[member[best]]}
-    return pa.record_batch(ids | {"score": score[best]})
+    pairs = {queries.key: queries.names.take(query[best]), "vec_id": ids[member[best]]}
+    return pa.record_batch(pairs | {"score": score[best]})
+
 
+def _best(matches: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` best different ids for each value of ``key``, with their ``rank``."""
+    merged = matches.groupBy(key, "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "vec_id"))
+    return merged.select(key, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    merged = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+
+def _handed_out(found: DataFrame, asked: DataFrame) -> DataFrame:
+    """Give each query the matches of its point, except its own id."""
+    lists = found.groupBy("point").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
+    answers = Join(materialize(lists), ["point"], "inner", unique=True)
+    answered = balanced_join(asked.drop("embedding"), answers)
+    return answered.select("query_id", F.inline("found")).where("vec_id != query_id")
 
 
 def _positions(points: DataFrame, curves: Curves, width: int) -> DataFrame:
@@ -158,26 +189,26 @@ def _positions(points: DataFrame, curves: Curves, width: int) -> DataFrame:
     return ranked.groupBy("point").agg(positions.alias("positions"))
 
 
-def _drawn_queries(points: DataFrame, max_queries: int) -> DataFrame:
-    return points.where("is_query").orderBy("point").limit(max_queries)
-
-
-def _brute_force(points: DataFrame, width: int, k: int, max_queries: int) -> DataFrame:
-    drawn = _drawn_queries(points, max_queries).toArrow().combine_chunks()
-    sample = [_Vectors(rows, width) for rows in drawn.to_batches(QUERY_PORTION)]
+def _brute_force(points: DataFrame, drawn: DataFrame, width: int, k: int) -> DataFrame:
+    portions = drawn.toArrow().combine_chunks().to_batches(QUERY_PORTION)
+    sample = [_Vectors(rows, "query_id", width) for rows in portions]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in (_Vectors(batch, width) for batch in batches if len(batch)):
-            yield from (_top_matches(queries, members, np.True_, k) for queries in sample)
+        for members in (_Vectors(batch, "vec_id", width) for batch in batches if len(batch)):
+            for queries in sample:
+                others = queries.names.to_numpy()[:, None] != members.names.to_numpy()
+                yield _top_matches(queries, members, others, k)
 
     members = points.where(~F.col("is_query")).select("vec_id", "embedding")
-    return _best(members.mapInArrow(scan, _MATCHES), k)
+    matches = members.mapInArrow(scan, "query_id long, vec_id long, score double")
+    return _best(matches, "query_id", k)
 
 
-def _needed_window(index: DataFrame, width: int, k: int, recall: float, max_queries: int) -> int:
+def _needed_window(index: DataFrame, drawn: DataFrame, width: int, k: int, recall: float) -> int:
     """A quantile of how far true neighbours lie from their query on the curve that suits them."""
-    truth = _brute_force(index, width, k, max_queries)
-    asking = project(_drawn_queries(index, max_queries), query_id="vec_id", own="positions")
+    truth = _brute_force(index, drawn, width, k)
+    placed = index.join(F.broadcast(drawn.drop("embedding")), "point")
+    asking = project(placed, "query_id", own="positions")
     members = index.where(~F.col("is_query")).select("vec_id", "positions")
     pairs = members.join(F.broadcast(asking.join(F.broadcast(truth), "query_id")), "vec_id")
     gap = F.array_min(F.zip_with("own", "positions", lambda one, other: F.abs(one - other)))
@@ -193,23 +224,26 @@ def _window_matches(index: DataFrame, width: int, k: int, window: int) -> DataFr
     visits = on_curves.select(
         "curve",
         F.explode(F.sequence(first, last)).alias("block"),
+        F.when(F.col("is_query"), F.col("point")).alias("point"),
         *("is_query", "position", "vec_id", "embedding"),
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held, asking in _blocks_with_queries(batches):
-            gaps = asking["position"].to_numpy()[:, None] - held["position"].to_numpy()
-            queries, members = _Vectors(asking, width), _Vectors(held, width)
-            yield _top_matches(queries, members, np.abs(gaps) <= window, k)
+        for held, arrived in _blocks_with_queries(batches):
+            members = _Vectors(held, "vec_id", width)
+            for start in range(0, len(arrived), QUERY_PORTION):
+                asking = arrived.slice(start, QUERY_PORTION)
+                gaps = np.abs(asking["position"].to_numpy()[:, None] - held["position"].to_numpy())
+                yield _top_matches(_Vectors(asking, "point", width), members, gaps <= window, k)
 
     blocks = visits.repartition("curve", "block").sortWithinPartitions("curve", "block", "is_query")
-    return blocks.mapInArrow(search, _MATCHES)
+    return blocks.mapInArrow(search, "point binary, vec_id long, score double")
 
 
 def _blocks_with_queries(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """Pair the vectors of each block, which come first, with its queries in portions."""
+    """Pair the vectors of each block, which come first, with its queries as they arrive."""
     block, held = None, []
     for batch in batches:
         heads = [run_heads(np.asarray(batch[name])) for name in ("curve", "block", "is_query")]
@@ -220,5 +254,4 @@ def _blocks_with_queries(
             if not rows["is_query"][0].as_py():
                 held.append(rows)
             elif held:
-                for start in range(0, len(rows), QUERY_PORTION):
-                    yield pa.concat_batches(held), rows.slice(start, QUERY_PORTION)
+                yield pa.concat_batches(held), rows

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from creditclose.llm import neighbours
 from creditclose.llm.hilbert import hilbert_keys
 from creditclose.llm.neighbours import exact_neighbours, nearest_neighbours
 
@@ -49,6 +50,26 @@ def test_recall_beyond_the_calibrating_queries(spark, clustering, widest):
     assert len(exact) == 150 and set(exact) <= truth
 
 
+def test_a_much_copied_query_is_searched_once_and_answered_for_each_id(
+    spark, no_broadcasts, monkeypatch
+):
+    searched, search = [], neighbours._window_matches
+
+    def counting(index, *settings):
+        searched.append(index.where("is_query").count())
+        return search(index, *settings)
+
+    monkeypatch.setattr(neighbours, "_window_matches", counting)
+    rows = [(n, [1.0, 0.0]) for n in range(3000)] + [(-1, [0.0, 1.0]), (-2, [0.0, 1.0])]
+    vectors = table(spark, rows)
+    found = nearest_neighbours(vectors, vectors, k=2).select("query_id", "rank", "vec_id")
+
+    nearest = {n: [0, 1] for n in range(3000)} | {0: [1, 2], 1: [0, 2], -1: [-2, 0], -2: [-1, 0]}
+    ranked = [(own, *other) for own, others in nearest.items() for other in enumerate(others, 1)]
+    assert sorted(found.collect()) == sorted(ranked)
+    assert searched == [2]
+
+
 def test_odd_vectors_ties_and_clashing_columns(spark):
     rows = [(0, [1.0, 0]), (0, [1.0, 0]), (7, [2.0, 0]), (3, [1e300]), (4, [0, 1e-300])]
     rows += [(5, [-1, 0]), (5, [1.0, 1]), (None, [1.0, 0]), (10, None), (11, [0.0, 0])]
