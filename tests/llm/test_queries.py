@@ -2,9 +2,11 @@
 
 import hashlib
 
+import duckdb
 import numpy as np
 import pytest
 
+from creditclose.definitions import definition
 from creditclose.llm import queries
 from tests.comparing import plan_of
 from tests.llm.corpus import documents, prose
@@ -49,6 +51,18 @@ def test_both_copies_lose_words(spark, corpus):
     ]
 
 
+@pytest.mark.parametrize("query", [queries.repeated_bytes, queries.repeated_words])
+def test_passage_removal_on_the_sample_data_is_as_defined(spark, sample_data, query):
+    report = query(spark, sample_data)
+    with duckdb.connect() as database:
+        database.read_parquet(str(sample_data / "documents.parquet")).create_view("documents")
+        defined = database.sql(definition(query.__name__))
+        assert report.columns == defined.columns
+        rows = sorted(report.collect())
+        assert rows == sorted(defined.fetchall())
+    assert {row.n_removed > 0 for row in rows} == {False, True}
+
+
 def test_sources_are_weighed_in_code_point_order_with_null_last(spark, corpus):
     report = queries.source_mix(spark, corpus).drop("copies")
     assert types(report) == "bigint bigint bigint double bigint"
