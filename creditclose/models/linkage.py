@@ -12,6 +12,9 @@ equal ids match.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -66,6 +69,7 @@ def learned_review_linkage(
             "case_id",
             "split",
             "alike",
+            counted=_loans_counted(),
             loan_source="loan.source_code",
             loan_account="loan.account_id",
             loan_review_key="loan.review_key",
@@ -206,11 +210,18 @@ def _candidates(reviews: DataFrame, loans: DataFrame) -> DataFrame:
 
     nominated = balanced_join(clues, Join(_owners(loans), ["clue"], "inner"))
     narrowest = (F.min(name).alias(name) for name in ("alike", "clue_owners"))
-    pairs = materialize(nominated.groupBy("case_id", "entry_id").agg(*narrowest))
+    by_values = F.max(F.when(F.col("kind") == "values", F.col("alike"))).alias("alike_by_values")
+    pairs = materialize(nominated.groupBy("case_id", "entry_id").agg(*narrowest, by_values))
     details = Join(project(loans, "entry_id", loan=F.struct("*")), ["entry_id"], unique=True)
     return balanced_join(pairs, details, Join(cases, ["case_id"], unique=True))
 
 
+def _loans_counted() -> Column:
+    """The loans that a candidate adds. Those with the review's values count under that clue."""
+    same_values = reduce(and_, (F.col(name) == F.col(f"loan.{name}") for name in CREDIT_FIELDS))
+    return F.when(same_values, F.zeroifnull("alike_by_values")).otherwise(F.col("alike"))
+
+
 def _evidence() -> dict[str, Column]:
     """How a review and a candidate agree, where both have a value, and how common the clue is."""
     edits = F.levenshtein("typed", _letters("loan.review_key"), 2)
@@ -256,7 +267,7 @@ def _best_candidates(pairs: DataFrame, model: PipelineModel | None) -> DataFrame
         ["case_id"],
         [*map(highest, ["chance", "same_letters", "one_edit", "is_open"]), *LINK_COLUMNS],
         [*LINK_COLUMNS, "chance", "label"],
-        candidates=F.sum("alike"),
+        candidates=F.sum("counted"),
         all_chances=F.sum(F.col("chance") * F.col("alike")),
     )
     # Only one candidate can be right, so several convincing ones have to share the probability.

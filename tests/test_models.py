@@ -158,6 +158,20 @@ def test_every_owner_of_an_id_is_a_candidate_except_of_the_stand_in(spark, tmp_p
     ]
 
 
+def test_a_loan_that_fits_by_id_and_by_values_is_counted_once(spark, tmp_path):
+    keys, ratio = ["01-11111111", "01-22222222", "01-33333333"], Decimal(80)
+    reviews = [review("ML", key[:-1] + "X", ratio, 700, 650) for key in keys]
+    data = write_tables(
+        tmp_path,
+        loans=[loan(key[3:], key, curr_fico=650) for key in keys],
+        origination=[(key[3:], 700) for key in keys],
+        loan_facts=[(key, ratio, None) for key in keys],
+        **review_lists(*reviews),
+    )
+    links = learned_review_linkage(spark, data).select("loan_review_key", "candidates")
+    assert sorted(links.collect()) == [(key, 3) for key in keys]
+
+
 def test_linkage_uses_values_to_choose_among_similar_ids(spark, tmp_path):
     # Made-up loans with consecutive ids, so that every mistyped id lies near many of them.
     rng = random.Random(0)
