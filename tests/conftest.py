@@ -19,9 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Tests on tiny tables mostly compile code, so let them share what was compiled before.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
