@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from creditclose.functions import ColumnOrName
 from creditclose.operators.joins import Join, balanced_join
 
 # Together these tell documents apart, even where ids are null or repeat.
@@ -70,14 +71,27 @@ def keeping_columns(
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, which has at most one row per ``IDENTITY``; null if none."""
     # The id is wrapped in a struct, in which null equals null.
-    keys, own, fact = ["row_hash", "id"], identity(), spare_name()
-    left = docs.select("*", own["row_hash"], F.struct(own["doc_id"].alias("doc_id")))
-    left = left.toDF(*(spare_name() for _ in docs.columns), *keys)
-    right = facts.select("row_hash", F.struct("doc_id"), F.struct("*")).toDF(*keys, fact)
-    joined = balanced_join(left, Join(right, keys, unique=True), spread_by=keys).drop(*keys)
-
+    own, fact = identity(), spare_name()
+    keys = [own["row_hash"], F.struct(own["doc_id"].alias("doc_id"))]
+    joined = look_up(docs, keys, facts, ["row_hash", F.struct("doc_id")], fact)
     added = {column: F.col(fact)[column] for column in facts.columns if column not in IDENTITY}
-    return joined.toDF(*docs.columns, fact).withColumns(added).drop(fact)
+    return joined.withColumns(added).drop(fact)
+
+
+def look_up(
+    docs: DataFrame,
+    keys: Sequence[Column],
+    facts: DataFrame,
+    fact_keys: Sequence[ColumnOrName],
+    name: str,
+) -> DataFrame:
+    """Add as the struct ``name`` the one row of ``facts`` with the document's keys, or null."""
+    on = [f"key_{place}" for place in range(len(keys))]
+    left = docs.select("*", *keys, F.col("doc_id"))
+    left = left.toDF(*(spare_name() for _ in docs.columns), *on, "doc_id")
+    right = facts.select(*fact_keys, F.struct("*")).toDF(*on, name)
+    joined = balanced_join(left, Join(right, on, unique=True), spread_by=[*on, "doc_id"])
+    return joined.drop(*on, "doc_id").toDF(*docs.columns, name)
 
 
 def per_row(function: Callable, result_type: str, *columns: Column) -> Column:

@@ -1,42 +1,28 @@
-"""Mix sources to target weights by entropy balancing.
+"""Mix sources to target weights: share out the words, balance the rates, round them into copies.
 
-After Hainmueller, "Entropy balancing for causal effects" (Political Analysis, 2012). Of all
-document rates that give each source its target, the mix takes those of least relative entropy to
-the corpus, token for token, that also keep the corpus's mean and spread of log document length.
-Without that, favouring a source of short texts would shorten the whole mix. The rates are
-
-    rate = min(max_repeats, exp(multiplier of the source + tilt · length features))
-
-and the multipliers and the tilt minimise a convex dual, whose value, gradient and Hessian are
-sums over the documents.
+What is known about each source stays in a table, so sources may be a handful of collections or
+millions of hosts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditclose.llm.cuts import KEY_LIMIT, weighted_cuts
-from creditclose.llm.frames import constants, identity, per_row, spare_name, text_bytes
+from creditclose.llm.entropy_balancing import Rates, balance, with_source
+from creditclose.llm.frames import constants, identity, look_up, per_row, spare_name, text_bytes
 from creditclose.operators.conform import project
+from creditclose.operators.ranking import with_running_total
 from creditclose.sources.staging import materialize
 
-# Sources are configuration: a few numbers for each are collected and broadcast.
-MAX_SOURCES = 20_000
-MAX_NEWTON_STEPS = 50
-# Newton stops when every source is within this share of its target.
-TOLERANCE = 1e-5
 # Documents above this share of their source's target are rounded first, and the rest make up
 # for their error.
 COARSE_SHARE = 0.02
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def mix_sources(
@@ -48,14 +34,15 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many copies of each document give every ``source`` its share of the words.
 
-    Rates are rounded up or down by order sampling on a hash of id and text, so reruns agree, and
-    a source misses its target by at most half a document. Rows with equal id, text and source
-    are rounded as one document, and each gets the same number of copies. Null is a source of its
-    own. Null and empty texts have size zero and get no copies.
+    The rates come from ``entropy_balancing``. They are rounded up or down by order sampling on a
+    hash of id and text, so reruns agree, and a source misses its target by at most half a
+    document. Rows with equal id, text and source are rounded as one document, and each gets the
+    same number of copies. Null is a source of its own. Null and empty texts have size zero and get
+    no copies.
 
     Args:
-        weights: By source, where missing means zero, or a function from the sources, sorted by
-            code point with null last, to their weights. There may be ``MAX_SOURCES`` of them.
+        weights: By source, where missing means zero, or a list that is dealt round and round to
+            the sources, sorted by code point with null last.
         budget: The size of the mix as a multiple of the corpus's.
         max_repeats: No document gets more copies. What a source cannot give within this limit is
             shared among the others by weight.
@@ -66,28 +53,25 @@ def mix_sources(
         Every row with its ``size`` in words, ``source_size``, its source's ``target``, its
         ``rate`` and its ``copies``.
     """
-    name, size = F.col("source").cast("string"), per_row(_count_words, "long", text_bytes())
-    rows = materialize(project(docs, source=name, size=size, draw=identity()["row_hash"]))
-    names, sizes = _source_sizes(rows)
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = share_budget(sizes, np.array(shares, float), budget * sizes.sum(), max_repeats)
-
-    found = spare_name()
-    source, table = F.col(found), _source_table(docs.sparkSession, names, sizes, targets)
-    same, table = name.eqNullSafe(source["name"]), F.broadcast(table.toDF(found))
-    takes_part = (F.col("size") > 0) & (source["target"] > 0)
-    rows = rows.join(table, same).where(takes_part).withColumn("index", source["index"])
-
-    rate, copies = F.lit(0.0), F.lit(0)
-    if targets.any():
-        rates = _balance(rows, sizes, targets, max_repeats, length_slack)
-        rounding = _fit_rounding(rows.withColumn("rate", rates.column(F.col("index"))), targets)
-        rate = F.when(takes_part, rates.column(source["index"])).otherwise(0.0)
-        copies = rounding.copies(source["index"], identity()["row_hash"])
-
-    mixed = docs.withColumn("size", size).join(table, same)
-    added = {"source_size": source["size"], "target": source["target"], "rate": rate}
-    return mixed.withColumns(added).withColumn("copies", copies).drop(found)
+    size, draw = per_row(_count_words, "long", text_bytes()), identity()["row_hash"]
+    rows = materialize(project(docs, source=_source_key(), size=size, draw=draw))
+    cells = materialize(rows.groupBy("source", "size").agg(F.sum("size").alias("words")))
+    sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = share_budget(materialize(_with_weights(sizes, weights)), budget, max_repeats)
+
+    has_words, giving = F.col("size") > 0, sources.where(F.col("target") > 0)
+    solved, rates = balance(cells.where(has_words), giving, max_repeats, length_slack)
+    rounded = _with_cuts(solved, _ranked_tickets(rows.where(has_words), solved, rates))
+    plans = materialize(sources.join(rounded.drop("target"), "source", "left"))
+
+    drawn, found = spare_name(), spare_name()
+    mixed = docs.withColumns({"size": size, drawn: draw})
+    mixed, plan = look_up(mixed, [_source_key()], plans, ["source"], found), F.col(found)
+    rate = F.when(has_words & (plan["target"] > 0), rates.column(plan["multiplier"])).otherwise(0.0)
+    cut = F.when(_tier(plan["target"]) == "fine", plan["fine_cut"]).otherwise(plan["coarse_cut"])
+    copies = F.floor("rate") + F.when(_ticket(F.col(drawn)) <= cut, 1).otherwise(0)
+    added = {"source_size": plan["source_size"], "target": plan["target"], "rate": rate}
+    return mixed.withColumns(added).withColumn("copies", copies.cast("int")).drop(drawn, found)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -96,189 +80,101 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def share_budget(sizes: np.ndarray, weights: np.ndarray, total: float, repeats: int) -> np.ndarray:
-    """Divide the total by weight, stopping each source at ``repeats`` times its size."""
-    if (weights < 0).any():
-        raise ValueError("weights must not be negative")
-    limits, full = repeats * sizes.astype(float), np.zeros(len(sizes), bool)
+def share_budget(sources: DataFrame, budget: float, repeats: int) -> DataFrame:
+    """Add ``target``: a share by ``weight``, which stops at ``repeats`` times ``source_size``.
+
+    Each pass over the table shares out again what the full sources cannot give.
+    """
+    weight, limit = F.col("weight"), F.col("source_size") * float(repeats)
+    share, full_before = F.lit(0.0), -1
     while True:
-        open_weight = weights[~full].sum()
-        shares = (total - limits[full].sum()) * weights / (open_weight or 1)
-        targets = np.where(full, limits, shares)
-        if not (over := targets > limits).any():
-            return targets
-        full |= over
+        is_full = share > limit
+        full, rest, open_weight = sources.agg(
+            F.count_if(is_full),
+            budget * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0.0)),
+            F.sum(F.when(~is_full, weight)),
+        ).first()
+        if full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(share, limit))
+        share, full_before = rest * weight / open_weight, full
 
 
 def _count_words(text: bytes) -> int:
     return len(text.split())
 
 
-def _source_sizes(rows: DataFrame) -> tuple[list[str | None], np.ndarray]:
-    totals = rows.groupBy("source").agg(F.sum("size"))
-    found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; map them to fewer groups first")
-    return [name for name, _ in found], np.array([size for _, size in found], np.int64)
+def _source_key() -> Column:
+    """The source as a join key, which is never null and sorts the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
 
 
-def _source_table(
-    spark: SparkSession, names: Sequence[str | None], sizes: np.ndarray, targets: np.ndarray
-) -> DataFrame:
-    """One struct per source."""
-    columns = {"name": pa.array(names, pa.string()), "index": np.arange(len(names), dtype=np.int32)}
-    table = pa.table(columns | {"size": sizes, "target": targets})
-    return spark.createDataFrame(table).select(F.struct("*"))
-
-
-@dataclass(frozen=True)
-class _Rates:
-    """One point of the dual. ``centre`` and ``spread`` standardise the log length."""
-
-    multipliers: np.ndarray
-    tilt: np.ndarray
-    centre: float
-    spread: float
-    cap: int
-
-    def features(self) -> list[Column]:
-        """Both have mean zero over the corpus's words."""
-        standard = (F.log("size") - self.centre) / self.spread
-        return [standard, (standard * standard - 1) / 4]
-
-    def exponent(self, index: Column) -> Column:
-        tilted = sum(x * float(by) for x, by in zip(self.features(), self.tilt, strict=True))
-        return constants(self.multipliers, "double")[index] + tilted
-
-    def column(self, index: Column) -> Column:
-        return F.least(F.exp(self.exponent(index)), F.lit(float(self.cap)))
-
-    def moved(self, step: np.ndarray) -> _Rates:
-        multipliers, tilt = self.multipliers + step[:-2], self.tilt + step[-2:]
-        return _Rates(multipliers, tilt, self.centre, self.spread, self.cap)
-
-
-def _balance(
-    rows: DataFrame, sizes: np.ndarray, targets: np.ndarray, cap: int, slack: float
-) -> _Rates:
-    """Minimise the dual by Newton steps, halving any step that does not lower it."""
-    cells = materialize(rows.groupBy("index", "size").agg(F.sum("size").alias("words")))
-    moments = (F.sum(F.col("words") * F.log("size") ** power) / F.sum("words") for power in (1, 2))
-    centre, square = cells.agg(*moments).first()
-    spread = math.sqrt(max(square - centre**2, 1e-6))
-
-    # A source that gives all it can has nothing to solve for, nor has one that gives nothing.
-    free = (targets > 0) & (targets < cap * sizes * (1 - 1e-12))
-    multipliers = np.full(len(sizes), np.inf)
-    multipliers[free] = np.log(targets[free] / sizes[free])
-    ridge = slack * targets.sum()
-
-    rates = _Rates(multipliers, np.zeros(2), centre, spread, cap)
-    lowest, step = np.inf, np.zeros(len(sizes) + 2)
-    for _ in range(MAX_NEWTON_STEPS):
-        trial = rates.moved(step)
-        value, residual, newton = _newton(_sums(cells, trial), trial, free, targets, ridge)
-        if residual < TOLERANCE:
-            return trial
-        if value < lowest:
-            rates, lowest, step = trial, value, newton
-        else:
-            step = step / 2
-    return rates
-
-
-def _sums(cells: DataFrame, rates: _Rates) -> np.ndarray:
-    """Per source, in one distributed pass: the dual's term, its gradient and its 3 x 3 Hessian."""
-    index, words = F.col("index"), F.col("words")
-    rated = project(
-        cells,
-        "index",
-        "words",
-        excess=rates.exponent(index) - math.log(rates.cap),
-        taken=words * rates.column(index),
-        x=F.array(F.lit(1.0), *rates.features()),
-    )
-    excess, taken, x = F.col("excess"), F.col("taken"), F.col("x")
-    # Beyond the cap the dual is linear. A trace of curvature keeps the Hessian invertible.
-    curvature = taken * F.when(excess < 0, 1.0).otherwise(1e-4)
-    terms = [
-        taken * (1 + F.greatest(excess, F.lit(0.0))),
-        *(taken * x[i] for i in range(3)),
-        *(curvature * x[i] * x[j] for i in range(3) for j in range(3)),
-    ]
-    sums = np.zeros((len(rates.multipliers), len(terms)))
-    for source, *values in rated.groupBy("index").agg(*map(F.sum, terms)).collect():
-        sums[source] = values
-    return sums
-
-
-def _newton(
-    sums: np.ndarray, rates: _Rates, free: np.ndarray, targets: np.ndarray, ridge: float
-) -> tuple[float, float, np.ndarray]:
-    """The dual's value, its largest relative gradient and the Newton step.
-
-    The sources' block of the Hessian is diagonal, so only its 2 x 2 Schur complement is solved.
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    by_name = isinstance(weights, Mapping)
+    values = [float(value) for value in (weights.values() if by_name else weights)]
+    if not values or min(values) < 0:
+        raise ValueError("give at least one weight, and no negative one")
+    if by_name:
+        given = pa.table({"source": pa.array(list(weights), pa.string()), "weight": values})
+        named = sources.sparkSession.createDataFrame(given).withColumn("source", _source_key())
+        return sources.join(named, "source", "left").fillna(0.0, "weight")
+    ranked = with_running_total(sources.withColumn("one", F.lit(1)), ["source"], "one", "place")
+    turn = (F.col("place") - 1) % len(values)
+    return project(ranked, *sources.columns, weight=constants(values, "double")[turn])
+
+
+def _tier(target: Column) -> Column:
+    return F.when(F.col("size") <= COARSE_SHARE * target, "fine").otherwise("coarse")
+
+
+def _ticket(draw: Column) -> Column:
+    """Rosén's Pareto order: the larger the rate's fraction, the likelier a low ticket.
+
+    A whole rate has nothing to round, and no ticket.
+    """
+    uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
+    fraction = F.col("rate") - F.floor("rate")
+    odds = uniform * (1 - fraction)
+    return F.when(fraction > 0, odds / (odds + (1 - uniform) * fraction))
+
+
+def _ranked_tickets(rows: DataFrame, sources: DataFrame, rates: Rates) -> DataFrame:
+    """Each ticket's ``words``, and in ``upto`` their running total by source, tier and ticket.
+
+    ``certain`` are the words of its whole copies, and ``owed`` those of its fraction. The total is
+    summed range by range, so a source of any size is spread over the tasks.
     """
-    gradients, hessians = sums[:, 1:4], sums[free, 4:].reshape(-1, 3, 3)
-    value = sums[free, 0].sum() - rates.multipliers[free] @ targets[free]
-    value += rates.tilt @ (gradients[~free, 1:].sum(0) + ridge * rates.tilt / 2)
-    surplus = gradients[free, 0] - targets[free]
-    imbalance = gradients[:, 1:].sum(0) + ridge * rates.tilt
-
-    own, coupling = hessians[:, 0, 0], hessians[:, 0, 1:]
-    schur = hessians[:, 1:, 1:].sum(0) + ridge * np.eye(2) - (coupling.T / own) @ coupling
-    tilt_step = np.linalg.solve(schur, (surplus / own) @ coupling - imbalance)
-    source_steps = np.zeros(len(targets))
-    source_steps[free] = -(surplus + coupling @ tilt_step) / own
-
-    residual = np.abs(np.concatenate((surplus / targets[free], imbalance / targets.sum()))).max()
-    return value, residual, np.concatenate((source_steps, tilt_step))
-
-
-@dataclass(frozen=True)
-class _Rounding:
-    """Rates are rounded up where a document's ticket lies below the cut of its tier."""
-
-    targets: np.ndarray
-    cuts: Sequence[int] = ()
-
-    def tier(self, index: Column) -> Column:
-        """``2 * index`` for a source's long documents, and one more for its others."""
-        is_fine = F.col("size") <= constants(COARSE_SHARE * self.targets, "double")[index]
-        return 2 * index + is_fine.cast("int")
-
-    def ticket(self, draw: Column) -> Column:
-        """Rosén's Pareto order: the larger the rate's fraction, the likelier a low ticket."""
-        uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
-        fraction = F.col("rate") - F.floor("rate")
-        odds = uniform * (1 - fraction)
-        place = odds / (odds + (1 - uniform) * fraction)
-        return F.when(fraction > 0, (place * (KEY_LIMIT // 2)).cast("long"))
-
-    def copies(self, index: Column, draw: Column) -> Column:
-        rounds_up = self.ticket(draw) < constants(self.cuts, "long")[self.tier(index)]
-        return (F.floor("rate") + F.when(rounds_up, 1).otherwise(0)).cast("int")
-
-
-def _fit_rounding(rated: DataFrame, targets: np.ndarray) -> _Rounding:
-    rounding, size = _Rounding(targets), F.col("size")
-    tickets = project(
-        rated,
-        group=rounding.tier(F.col("index")),
-        key=rounding.ticket(F.col("draw")),
-        weight=size,
-        certain=size * F.floor("rate"),
-        expected=size * F.col("rate"),
+    rated = with_source(rows, sources).withColumn("rate", rates.column(F.col("multiplier")))
+    rated = rated.withColumns({"tier": _tier(F.col("target")), "ticket": _ticket(F.col("draw"))})
+    order, size, whole = ["source", "tier", "ticket"], F.col("size"), F.floor("rate")
+    tickets = rated.groupBy(*order).agg(
+        F.sum(size).alias("words"),
+        F.sum(size * whole).alias("certain"),
+        F.sum(size * (F.col("rate") - whole)).alias("owed"),
+    )
+    return materialize(with_running_total(tickets, order, "words", "upto"))
+
+
+def _with_cuts(sources: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``coarse_cut`` and ``fine_cut``: each tier's last ticket that rounds up, if any does."""
+    upto, words = F.col("upto"), F.col("words")
+    goals = {
+        "coarse": F.round("coarse_owed", 3),
+        "fine": F.col("target") - F.col("certain") - F.zeroifnull("coarse_added"),
+    }
+    in_tier = {tier: (F.col("tier") == tier) & F.isnotnull("ticket") for tier in goals}
+    totals = tickets.groupBy("source").agg(
+        F.sum("certain").alias("certain"),
+        F.sum(F.when(in_tier["coarse"], F.col("owed"))).alias("coarse_owed"),
+        *(F.min(F.when(in_tier[tier], upto - words)).alias(f"{tier}_start") for tier in goals),
     )
-    certain, expected = np.zeros((2, 2 * len(targets)))
-    for tier, *sums in tickets.groupBy("group").sum("certain", "expected").collect():
-        certain[tier], expected[tier] = sums
-
-    coarse = range(0, 2 * len(targets), 2)
-    owed = np.round(expected - certain, 3)
-    cuts = weighted_cuts(tickets, {tier: owed[tier] for tier in coarse if owed[tier]})
-    missing = targets - certain.reshape(-1, 2).sum(1)
-    for tier, cut in cuts.items():
-        missing[tier // 2] -= cut.weight
-    cuts |= weighted_cuts(tickets, {tier + 1: missing[tier // 2] for tier in coarse})
-    return _Rounding(targets, [cuts[tier].key if tier in cuts else 0 for tier in range(len(owed))])
+    sources = sources.join(totals, "source")
+    for tier, goal in goals.items():
+        sources = materialize(sources)
+        wanted = project(sources, "source", start=f"{tier}_start", goal=goal)
+        comes_nearer = upto - F.col("start") - words / 2 < F.col("goal")
+        raised = with_source(tickets.where(in_tier[tier]), wanted).where(comes_nearer)
+        cuts = raised.groupBy("source").agg(
+            F.max("ticket").alias(f"{tier}_cut"), F.sum(words).alias(f"{tier}_added")
+        )
+        sources = sources.join(cuts, "source", "left")
+    return sources

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +26,7 @@ from creditclose.sources.folders import PathLike
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 NEAR_DUPLICATES = {"shingle_words": 3, "radius": 2}
-
-
-def _tiered_weights(sources: Sequence[str | None]) -> list[int]:
-    return list(islice(cycle((5, 2, 1)), len(sources)))
-
-
-MIX = {"weights": _tiered_weights, "budget": 1.5, "max_repeats": 2}
+MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
 
 
 def read_table(spark: SparkSession, data: PathLike, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from creditclose.llm.cuts import KEY_LIMIT, weighted_cuts
 from creditclose.llm.mixing import mix_sources, repeat_copies, share_budget
 from creditclose.llm.queries import MIX
 from tests.building import frame
@@ -34,26 +33,14 @@ def uneven(spark):
     return documents(spark, rows)
 
 
-def test_an_excess_is_reshared_until_no_source_is_over():
-    targets = share_budget(np.array([10, 30, 160, 0]), np.array([5.0, 2, 1, 5]), 300, 2)
-    assert targets.tolist() == [20, 60, 220, 0]
-    assert share_budget(np.array([10, 90]), np.array([1.0, 0]), 150, 2).tolist() == [20, 0]
+def test_an_excess_is_reshared_until_no_source_is_over(spark):
+    def targets(*sources: tuple) -> list[float]:
+        table = frame(spark, sources, source_size="bigint", weight="double")
+        found = {row[:2]: row.target for row in share_budget(table, 1.5, 2).collect()}
+        return [found[source] for source in sources]
 
-
-def test_cuts_are_the_nearest_possible(spark):
-    rng = random.Random(0)
-    keys = [0, 1, 2, 3, 1 << 31, KEY_LIMIT - 1, *(rng.randrange(1 << 40) for _ in range(300))]
-    rows = [(rng.randrange(5), rng.choice(keys), rng.randint(1, 50)) for _ in range(3000)]
-    goals = {0: -1, 1: 100.25, 2: 7000.25, 3: 10**9, 9: 5}
-    cuts = weighted_cuts(frame(spark, rows, group="int", key="bigint", weight="bigint"), goals)
-
-    def below(group: int, cut: int) -> int:
-        return sum(weight for g, key, weight in rows if g == group and key < cut)
-
-    for group, goal in goals.items():
-        assert cuts[group].weight == below(group, cuts[group].key)
-        nearest = min(abs(below(group, key) - goal) for key in [*keys, KEY_LIMIT])
-        assert abs(cuts[group].weight - goal) == nearest
+    assert targets((10, 5.0), (30, 2.0), (160, 1.0), (0, 5.0)) == [20, 60, 220, 0]
+    assert targets((10, 1.0), (90, 0.0)) == [20, 0]
 
 
 def test_rates_meet_the_targets_and_copies_come_near(spark, uneven):
@@ -85,6 +72,31 @@ def test_rates_meet_the_targets_and_copies_come_near(spark, uneven):
     assert dict(again.collect()) == {row.doc_id: row.copies for row in rows}
 
 
+def test_very_many_sources_beside_a_hot_one(spark, no_broadcasts):
+    rng = random.Random(0)
+    names = [None] * 20_000 + [f"{'aZé𝄞'[n % 4]}{n % 21_000}" for n in range(40_000)]
+    texts = ["w " * rng.randint(1, 60 if name else 9) for name in names]
+    rows = [(n, texts[n], "en", name) for n, name in enumerate(names)]
+    groups = by_source(mix_sources(documents(spark, rows), **MIX).drop("text").collect())
+    assert len(groups) == 21_001 and sum(map(len, groups.values())) == len(rows)
+
+    ordered = [groups[name] for name in [*sorted(groups.keys() - {None}), None]]
+    sizes, targets = np.array([(group[0].source_size, group[0].target) for group in ordered]).T
+    weights = np.resize([5, 2, 1], len(ordered))
+    assert targets.sum() == pytest.approx(1.5 * sizes.sum())
+    assert np.allclose(targets, np.minimum(2 * sizes, (targets / weights).max() * weights))
+    for group, target in zip(ordered, targets, strict=True):
+        assert abs(sum(row.size * row.rate for row in group) - target) < 1e-4 * target
+        missed = abs(sum(row.size * row.copies for row in group) - target)
+        assert missed <= max(row.size for row in group) / 2
+
+
+@pytest.mark.parametrize("weights", [[], [1, -1], {"short": -1}])
+def test_missing_and_negative_weights_are_refused(uneven, weights):
+    with pytest.raises(ValueError, match="weight"):
+        mix_sources(uneven, weights)
+
+
 def test_a_source_without_weight_is_left_out(spark, uneven):
     rows = mix_sources(uneven, {"long": 1}, budget=0.2).collect()
     assert {row.source for row in rows if row.copies} == {"long"}
