@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from creditclose.llm.arrays import offsets_of, places_in_runs
+from creditclose.llm.arrays import offsets_of, places_in_runs, run_heads
 
 _UNFILLED = -1
 # Fewer slots than this are quicker to step through than to hand to NumPy.
@@ -67,13 +67,8 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
         return np.argsort(text)
     smaller = _classify(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    inducer = _Inducer(text, smaller, counts)
-
-    number = np.full(len(text), -1, np.int32)
-    number[leftmost] = np.arange(len(leftmost))
-    by_substring = number[inducer.induce(leftmost[_stable_order(text[leftmost])])]
-    names = _name_substrings(text, leftmost, by_substring[by_substring >= 0])
-    return inducer.induce(leftmost[_sorted_suffixes(names)])
+    seeds = leftmost[_sorted_suffixes(_name_substrings(text, leftmost))]
+    return _Inducer(text, smaller, counts).induce(seeds)
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -83,26 +78,32 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rises, np.diff(changes, prepend=-1)), True)
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The rank of each substring from one leftmost smaller suffix to the next, in text order."""
-    starts = leftmost[order]
-    lengths = np.diff(leftmost, append=leftmost[-1])[order] + 1
-    differs = lengths[1:] != lengths[:-1]
-    narrow = text.astype(np.min_scalar_type(text.max()))
-    eights, alike = _eight_bytes_at(narrow.view(np.uint8)), np.flatnonzero(~differs)
-    here, there, left = (x[alike] * narrow.itemsize for x in (starts, starts[1:], lengths))
-    while len(alike):
-        equal = _equal_bytes(eights[here], eights[there])
-        differs[alike] = equal < np.minimum(left, 8)
-        going = np.flatnonzero((equal == 8) & (left > 8))
-        alike, here, there, left = alike[going], here[going] + 8, there[going] + 8, left[going] - 8
-    names = np.empty(len(order), np.int32)
-    names[order] = offsets_of(differs)
-    return names
-
+def _name_substrings(text: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The rank of each substring from one leftmost smaller suffix to the next, in text order.
 
-def _stable_order(symbols: np.ndarray) -> np.ndarray:
-    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+    Most are a few symbols long, so they are sorted by as many symbols as fit into one number, and
+    only those that still tie by further ones. A substring sorts after any that it is the start
+    of: its last symbol begins a smaller suffix, and that of the longer one a larger suffix.
+    """
+    ended = int(text.max()) + 1
+    bits = ended.bit_length()
+    symbols_per_key = (63 - len(leftmost).bit_length()) // bits
+    ranks, tied = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost))
+    at, left = leftmost, np.diff(leftmost, append=leftmost[-1]) + 1
+    while len(tied):
+        keys = ranks[tied]
+        for step in range(symbols_per_key):
+            keys <<= bits
+            keys |= np.where(left > step, text.take(at + step, mode="clip"), ended)
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        ranks[tied] += places_in_runs(keys >> bits * symbols_per_key) - places_in_runs(keys)
+
+        heads = run_heads(keys)
+        going = np.flatnonzero(~(heads & np.roll(heads, -1)) & (left[order] >= symbols_per_key))
+        tied, order = tied[going], order[going]
+        at, left = at[order] + symbols_per_key, left[order] - symbols_per_key
+    return offsets_of(np.bincount(ranks) > 0).astype(np.int32)[ranks]
 
 
 class _Inducer:
@@ -152,10 +153,11 @@ def _scan(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> Non
         else:
             targets = bucket_before.take(block[:size])
             moving = (targets >= 0).nonzero()[0]
-            keys = targets.take(moving).astype(np.int64) << 32 | moving
-            keys.sort()
-            targets = keys >> 32
-            places = free.take(targets) + places_in_runs(targets)
-            order[places] = block.take(keys & 0xFFFFFFFF) - 1
-            free[targets] = places + 1
+            moving = moving.take(targets.take(moving).argsort(kind="stable"))
+            targets = targets.take(moving)
+            firsts = run_heads(targets).nonzero()[0]
+            filled, counts = targets.take(firsts), np.append(firsts[1:], len(moving)) - firsts
+            places = (free.take(filled) - firsts).repeat(counts) + np.arange(len(moving))
+            order[places] = block.take(moving) - 1
+            free[filled] += counts
         at += size

@@ -37,6 +37,18 @@ def test_a_long_text_is_induced_in_blocks():
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_substrings_that_tie_beyond_one_sort_key(seed):
+    rng = random.Random(seed)
+    hills = [
+        b"a" + b"z" * rng.randint(1, 40) + b"m" * rng.randint(0, 2) + rng.choice([b"", b"n", b"b"])
+        for _ in range(200)
+    ]
+    text = b"".join(hills) + rng.randbytes(500) * 3
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
+
+
 def assert_later_bytes_removed(cleaned, length: int) -> list:
     rows = cleaned.withColumn("order", identity()["row_hash"]).collect()
     seen, expected = set(), {}
