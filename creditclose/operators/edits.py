@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditclose.operators.conform import one_row_each, project
-from creditclose.sources.staging import materialize
 
 
 def without_character(text: Column, position: Column) -> Column:
@@ -34,8 +33,8 @@ def one_edit_pairs(typed: DataFrame, targets: DataFrame) -> DataFrame:
         gap=position,
         rest=F.when(position == 0, text).otherwise(without_character(text, position)),
     )
-    # Stored, so that Spark weighs a broadcast by the size after expansion.
-    probes = materialize(_probes(typed.toDF("typed")))
+    # Spark would weigh a broadcast of either side by its size before the expansion.
+    probes = _probes(typed.toDF("typed")).hint("merge")
     hits = entries.join(probes, ["rest", "gap"]).where(F.col("typed") != text)
     return hits.select("typed", "target", "edit_kind").distinct()
 
