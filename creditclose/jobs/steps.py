@@ -225,7 +225,8 @@ def project_snapshot(spark: SparkSession, data: Data, settings: Settings = DEFAU
     """The open loans of every month-end in the snapshot's columns, before filling."""
     inputs = Inputs(spark, data)
     loans = scope.open_loan_history(inputs["loans"], settings)
-    matched = snapshot.match_loans(loans, reviews.review_entries(inputs), inputs, settings)
+    entries = reviews.review_entries(inputs)
+    matched = snapshot.match_loans(loans, entries, inputs, settings, history=True)
     return matched.select(*snapshot.snapshot_columns(settings))
 
 

@@ -1,10 +1,18 @@
 """What a job broadcasts, shuffles and holds in one task stays in proportion to its input."""
 
+import re
+
+from creditclose.catalog import JOBS
 from creditclose.operators import joins
 from creditclose.operators.edits import one_edit_pairs
-from creditclose.operators.joins import Join, balanced_join
+from creditclose.operators.joins import Join, balanced_join, by_first_key
 from creditclose.sources.staging import materialize
-from tests.comparing import plan_of
+from tests.comparing import assert_as_defined, plan_of
+
+
+def shuffles(plan: str) -> list[str]:
+    """The first key of each shuffle in a plan that has not run yet."""
+    return re.findall(r"Exchange \w+\((\w+)", plan)
 
 
 def test_the_expanded_sides_of_an_edit_search_are_never_broadcast(spark):
@@ -21,3 +29,23 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, set_conf):
     assert joined.toArrow().num_rows == 50_000
     assert "Broadcast" not in plan_of(joined)
     assert joins.estimated_bytes(table) < 2**20
+
+
+def test_a_history_meets_the_lookups_in_one_shuffle(spark, awkward_data, no_broadcasts):
+    rows = JOBS["project_snapshot"](spark, awkward_data)
+    plan = plan_of(rows)
+    assert plan.count("LeftOuter") == 2 and shuffles(plan).count("formatted_id") == 2
+    assert not re.search("Exchange .*date_key", plan)
+    assert_as_defined(rows, "project_snapshot", awkward_data)
+
+
+def test_a_crowded_first_key_keeps_the_whole_key(spark, no_broadcasts):
+    table = spark.range(10_000).selectExpr("0 AS k", "id")
+    assert by_first_key(Join(table, ["k", "id"])).on == ["k", "id"]
+    assert by_first_key(Join(table, ["id", "k"])).on == ["id"]
+
+
+def test_more_rows_are_joined_by_more_tasks(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 2_000)
+    joined = balanced_join(spark.range(40_000), Join(spark.range(9), ["id"]))
+    assert joined.rdd.getNumPartitions() > 15 and joined.count() == 40_000
