@@ -1,12 +1,17 @@
 """What a job broadcasts, shuffles and holds in one task stays in proportion to its input."""
 
 import re
+from unittest.mock import patch
 
 from creditclose.catalog import JOBS
+from creditclose.jobs import periods
 from creditclose.operators import joins
+from creditclose.operators.conform import count_differences
 from creditclose.operators.edits import one_edit_pairs
 from creditclose.operators.joins import Join, balanced_join, by_first_key
+from creditclose.session import BYTES_PER_TASK, scan_bytes, shuffle_partitions
 from creditclose.sources.staging import materialize
+from tests.building import loan, write_tables
 from tests.comparing import assert_as_defined, plan_of
 
 
@@ -49,3 +54,19 @@ def test_more_rows_are_joined_by_more_tasks(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 2_000)
     joined = balanced_join(spark.range(40_000), Join(spark.range(9), ["id"]))
     assert joined.rdd.getNumPartitions() > 15 and joined.count() == 40_000
+
+
+def test_reclosed_month_ends_are_compared_in_small_tasks(spark, tmp_path, monkeypatch):
+    def compare(**versions):
+        seen.append((scan_bytes(spark), shuffle_partitions(spark)))
+        return count_differences(**versions)
+
+    seen, before = [], (scan_bytes(spark), shuffle_partitions(spark))
+    monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 2)
+    for score in (600, 700):
+        data = write_tables(tmp_path / str(score), loans=[loan("A", curr_fico=score)] * 12)
+        with patch.object(periods, "count_differences", compare):
+            changes = periods.reclose_changed_periods(spark, data, output=tmp_path)
+    assert changes.collect() == [(20171231, "redone", "loans", 12, 12, 12)]
+    assert seen == [(BYTES_PER_TASK, 12)]
+    assert (scan_bytes(spark), shuffle_partitions(spark)) == before
