@@ -3,6 +3,8 @@
 import re
 from unittest.mock import patch
 
+import pytest
+
 from creditclose.catalog import JOBS
 from creditclose.jobs import periods
 from creditclose.operators import joins
@@ -11,6 +13,7 @@ from creditclose.operators.edits import one_edit_pairs
 from creditclose.operators.joins import Join, balanced_join, by_first_key
 from creditclose.session import BYTES_PER_TASK, scan_bytes, shuffle_partitions
 from creditclose.sources.staging import materialize
+from creditclose.sources.tables import Table
 from tests.building import loan, write_tables
 from tests.comparing import assert_as_defined, plan_of
 
@@ -20,6 +23,19 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange \w+\((\w+)", plan)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that the test writes to tables."""
+    plans, write = [], Table.write
+
+    def recording(table, rows):
+        plans.append(plan_of(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "write", recording)
+    return plans
+
+
 def test_the_expanded_sides_of_an_edit_search_are_never_broadcast(spark):
     ids = materialize(spark.range(10, 20).selectExpr("CAST(id AS STRING)"))
     pairs = one_edit_pairs(ids, ids)
@@ -70,3 +86,11 @@ def test_reclosed_month_ends_are_compared_in_small_tasks(spark, tmp_path, monkey
     assert changes.collect() == [(20171231, "redone", "loans", 12, 12, 12)]
     assert seen == [(BYTES_PER_TASK, 12)]
     assert (scan_bytes(spark), shuffle_partitions(spark)) == before
+
+
+def test_month_ends_are_stored_straight_from_the_joins(
+    spark, awkward_data, no_broadcasts, written_plans
+):
+    stored = periods.reconcile_all_periods(spark, awkward_data)
+    assert written_plans[0].count("LeftOuter") == 2 and "date_key" not in shuffles(written_plans[0])
+    assert_as_defined(stored, "reconcile_all_periods", awkward_data)
