@@ -94,3 +94,12 @@ def test_month_ends_are_stored_straight_from_the_joins(
     stored = periods.reconcile_all_periods(spark, awkward_data)
     assert written_plans[0].count("LeftOuter") == 2 and "date_key" not in shuffles(written_plans[0])
     assert_as_defined(stored, "reconcile_all_periods", awkward_data)
+
+
+def test_landed_rows_are_stored_straight_from_the_joins(
+    spark, awkward_data, no_broadcasts, written_plans
+):
+    stored = JOBS["stream_reconcile_loans"](spark, awkward_data)
+    (plan,) = written_plans
+    assert plan.count("LeftOuter") == 2 and "date_key" not in shuffles(plan)
+    assert_as_defined(stored, "stream_reconcile_loans", awkward_data)
