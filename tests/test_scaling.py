@@ -23,6 +23,12 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange \w+\((\w+)", plan)
 
 
+def carries_later_keys(plan: str) -> bool:
+    """Whether ledger rows hold the keys of two different lookups at the same time."""
+    assert "customer_key" in plan and "collateral_key" in plan
+    return any("customer_key" in step and "collateral_key" in step for step in plan.splitlines())
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plans of all that the test writes to tables."""
@@ -103,3 +109,11 @@ def test_landed_rows_are_stored_straight_from_the_joins(
     (plan,) = written_plans
     assert plan.count("LeftOuter") == 2 and "date_key" not in shuffles(plan)
     assert_as_defined(stored, "stream_reconcile_loans", awkward_data)
+
+
+def test_every_run_of_a_month_end_shuffles_one_key_at_a_time(
+    spark, awkward_data, no_broadcasts, written_plans
+):
+    stored = periods.rerun_replaces_period(spark, awkward_data)
+    assert list(map(carries_later_keys, written_plans)) == [False] * 3
+    assert_as_defined(stored, "rerun_replaces_period", awkward_data)
