@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from creditclose.functions.aggregates import fingerprint, highest, newest, row_digest
 from creditclose.functions.text import folded
+from creditclose.operators.conform import stack
+from creditclose.operators.joins import balanced_grouping, estimated_bytes
 from creditclose.operators.lookup import first_per_key
 from creditclose.plans.ledger import is_loan_month, version_precedence
 from creditclose.plans.scope import BY_LOAN, LOAN
-from creditclose.session import shuffle_partitions
+from creditclose.session import BYTES_PER_TASK, overriding, shuffle_partitions
 from creditclose.sources.casting import InputError
 from creditclose.sources.folders import Folder, PathLike, output_folder
 from creditclose.sources.inputs import Data, Inputs
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 
 CURRENT_STATE = ("formatted_id", "category", "orig_balance", "curr_fico", "loan_status")
 MAX_BUCKETS = 256
+# A bucket is merged by one task until it holds this many tasks' usual share.
+MAX_TASKS_PER_BUCKET = 4
 
 _KEPT = ("last_key", "loaded_at", *CURRENT_STATE)
 _STORED = (*BY_LOAN, "bucket", *_KEPT, "first_key", "rows_seen")
@@ -35,6 +39,8 @@ _REJECTED = -1
 
 # By load and then by bucket, a fingerprint of the ledger rows.
 Contents = dict[str, dict[str, str]]
+# Reads the states of the loans in the given buckets.
+States = Callable[[Sequence[str]], DataFrame]
 
 
 def loan_master_upsert(
@@ -72,9 +78,11 @@ def rejected_rows(folder: Folder) -> DataFrame:
 def merge_load(master: Table, loads: Table, load: str) -> None:
     """Insert a load's new loans and update the known ones."""
     contents = loads.notes["contents"][load]
-    states = _states(loads, [load], contents)
-    if master.exists:
-        states = states.unionByName(master.read([bucket] for bucket in contents))
+
+    def states(buckets: Sequence[str]) -> DataFrame:
+        new = _states(loads, [load], buckets)
+        return new.unionByName(master.read([name] for name in buckets)) if master.exists else new
+
     _store(master, states, loads.notes["buckets"], contents, {load: contents})
 
 
@@ -82,7 +90,7 @@ def _redo_loads(master: Table, loads: Table, changed: Contents) -> None:
     """Rebuild the buckets in which applied loads have changed, from the kept summaries."""
     applied = master.notes["contents"]
     touched = {bucket for n in changed for bucket, _ in changed[n].items() ^ applied[n].items()}
-    _store(master, _states(loads, applied, touched), loads.notes["buckets"], touched, changed)
+    _store(master, partial(_states, loads, applied), loads.notes["buckets"], touched, changed)
 
 
 def _loads(folder: Folder) -> Table:
@@ -95,21 +103,35 @@ def _states(loads: Table, names: Iterable[str], buckets: Iterable[str]) -> DataF
 
 
 def _store(
-    master: Table, states: DataFrame, buckets: int, touched: Iterable[str], covers: Contents
+    master: Table, states: States, buckets: int, touched: Iterable[str], covers: Contents
 ) -> None:
-    # Buckets use the shuffle's own hash, so with a multiple of their number a task fills one.
-    tasks = math.ceil(shuffle_partitions(states.sparkSession) / buckets) * buckets
-    merged = first_per_key(
-        states.repartition(tasks, *BY_LOAN),
+    """Merge the states of the touched buckets, without a shuffle while each bucket fits a task."""
+    spark, names = master.root.spark, sorted(touched)
+    tasks = math.ceil(estimated_bytes(states(names)) / BYTES_PER_TASK)
+    if tasks > buckets * MAX_TASKS_PER_BUCKET:
+        # Buckets use the shuffle's own hash, so with a multiple of their number a task fills one.
+        parts = [states(names).repartition(math.ceil(tasks / buckets) * buckets, *BY_LOAN)]
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        tasks = min(max(tasks, cores), len(names)) if tasks > 1 else 1
+        parts = [states(names[start::tasks]).coalesce(1) for start in range(tasks)]
+    merged = stack(map(_merged, parts))
+    contents = master.notes.get("contents", {}) | covers
+    # Otherwise Spark runs a union of single partitions as one task.
+    with overriding(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        master.replace_partitions([[bucket] for bucket in names], merged, contents=contents)
+    log.info("merged the loads of %s", ", ".join(covers))
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    return first_per_key(
+        states,
         [*BY_LOAN, "bucket"],
         [highest("last_key"), newest("loaded_at")],
         _KEPT,
         first_key=F.min("first_key"),
         rows_seen=F.sum("rows_seen"),
     )
-    contents = master.notes.get("contents", {}) | covers
-    master.replace_partitions([[bucket] for bucket in touched], merged, contents=contents)
-    log.info("merged the loads of %s", ", ".join(covers))
 
 
 def _take_in(loans: DataFrame, loads: Table) -> None:
@@ -132,7 +154,7 @@ def _take_in(loans: DataFrame, loads: Table) -> None:
         if not pending:
             return
         rows = rows.where(reduce(or_, map(_landed_in, pending)))
-    draft = loads.write(_summarise(rows))
+    draft = loads.write(balanced_grouping(rows, BY_LOAN, _summarise, multiple_of=buckets))
     found = _contents(loads.scan(draft))
     loads.publish(draft, [[load] for load in found], contents=known | found, buckets=buckets)
 

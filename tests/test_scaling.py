@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from creditclose.catalog import JOBS
+from creditclose.history import master
 from creditclose.jobs import periods
 from creditclose.operators import joins
 from creditclose.operators.conform import count_differences
@@ -117,3 +118,14 @@ def test_every_run_of_a_month_end_shuffles_one_key_at_a_time(
     stored = periods.rerun_replaces_period(spark, awkward_data)
     assert list(map(carries_later_keys, written_plans)) == [False] * 3
     assert_as_defined(stored, "rerun_replaces_period", awkward_data)
+
+
+@pytest.mark.parametrize(("tasks", "expected"), [(3, []), (40, ["account_id"])])
+def test_loads_are_shuffled_only_once_buckets_outgrow_a_task(
+    spark, awkward_data, written_plans, monkeypatch, tasks, expected
+):
+    monkeypatch.setattr(master, "estimated_bytes", lambda rows: tasks * BYTES_PER_TASK)
+    stored = master.loan_master_upsert(spark, awkward_data)
+    _, *merges = written_plans
+    assert len(merges) > 1 and all(shuffles(plan) == expected for plan in merges)
+    assert_as_defined(stored, "loan_master_upsert", awkward_data)
