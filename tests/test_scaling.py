@@ -129,3 +129,13 @@ def test_loads_are_shuffled_only_once_buckets_outgrow_a_task(
     _, *merges = written_plans
     assert len(merges) > 1 and all(shuffles(plan) == expected for plan in merges)
     assert_as_defined(stored, "loan_master_upsert", awkward_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "exact_text_differences",
+    ],
+)
+def test_compared_closes_shuffle_one_key_at_a_time(spark, awkward_data, no_broadcasts, name):
+    assert not carries_later_keys(plan_of(JOBS[name](spark, awkward_data)))
