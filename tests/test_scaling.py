@@ -136,6 +136,7 @@ def test_loads_are_shuffled_only_once_buckets_outgrow_a_task(
     [
         "exact_text_differences",
         "late_arrival_impact",
+        "month_over_month_changes",
     ],
 )
 def test_compared_closes_shuffle_one_key_at_a_time(spark, awkward_data, no_broadcasts, name):
