@@ -16,6 +16,7 @@ from creditclose.functions import ColumnOrName
 from creditclose.functions.aggregates import newest
 from creditclose.functions.periods import is_month_end
 from creditclose.functions.text import TextMatch, folded
+from creditclose.operators.joins import balanced_grouping
 from creditclose.operators.lookup import first_per_key
 from creditclose.plans.scope import BY_LOAN, LOAN, in_sources, is_reported
 from creditclose.settings import Settings
@@ -63,7 +64,11 @@ def latest_versions(loans: DataFrame, columns: Sequence[str] = VERSION_COLUMNS)
     """The newest version of each loan at each month-end, and its number of ``versions``."""
     order = version_precedence(columns)
     keys = [*BY_LOAN, "date_key"]
-    latest = first_per_key(loan_months(loans), keys, order, columns, versions=F.count("*"))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, keys, order, columns, versions=F.count("*"))
+
+    latest = balanced_grouping(loan_months(loans), BY_LOAN, settle)
     return latest.select("date_key", *LOAN, *columns, "versions")
 
 

@@ -141,3 +141,17 @@ def test_loads_are_shuffled_only_once_buckets_outgrow_a_task(
 )
 def test_compared_closes_shuffle_one_key_at_a_time(spark, awkward_data, no_broadcasts, name):
     assert not carries_later_keys(plan_of(JOBS[name](spark, awkward_data)))
+
+
+@pytest.mark.parametrize("copies", [0, 500])
+def test_more_versions_are_settled_by_more_tasks(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 50)
+    loans = [loan(str(n % 500), curr_fico=n) for n in range(1000 - copies)] + [loan("A")] * copies
+    data = write_tables(tmp_path, loans=loans)
+    with patch.multiple(joins, BYTES_PER_TASK=0, SAMPLE_FRACTION=1.0):
+        settled = JOBS["latest_loan_months"](spark, data)
+    plan = plan_of(settled)
+    assert re.search(r"Exchange hashpartitioning\(account_id.*, 20\)", plan)
+    # The copies of one loan are combined before a shuffle of their own.
+    assert len(shuffles(plan)) == (2 if copies else 1)
+    assert_as_defined(settled, "latest_loan_months", data)
