@@ -13,6 +13,7 @@ from creditclose.operators.conform import count_differences
 from creditclose.operators.edits import one_edit_pairs
 from creditclose.operators.joins import Join, balanced_join, by_first_key
 from creditclose.session import BYTES_PER_TASK, scan_bytes, shuffle_partitions
+from creditclose.sources.folders import output_folder
 from creditclose.sources.staging import materialize
 from creditclose.sources.tables import Table
 from tests.building import loan, write_tables
@@ -155,3 +156,14 @@ def test_more_versions_are_settled_by_more_tasks(spark, tmp_path, monkeypatch, c
     # The copies of one loan are combined before a shuffle of their own.
     assert len(shuffles(plan)) == (2 if copies else 1)
     assert_as_defined(settled, "latest_loan_months", data)
+
+
+def test_a_backlog_of_scores_comes_in_batches_that_fit_the_tasks(spark, tmp_path, monkeypatch):
+    for key, score in ((20171130, 700), (20171231, 600)):
+        data = write_tables(tmp_path / "data", loans=[loan("A", date_key=key, curr_fico=score)])
+    largest = max(file.stat().st_size for file in data.glob("loans.parquet/*"))
+    per_task = largest // shuffle_partitions(spark)
+    monkeypatch.setattr("creditclose.streaming.runner.BYTES_PER_TASK", per_task)
+    alerts = JOBS["stream_score_drop_alerts"](spark, data, output=tmp_path)
+    assert alerts.collect() == [("ML", "A", 20171231, 700, 600)]
+    assert Table(output_folder(spark, tmp_path) / "score_alerts").notes["batch"] == 1
