@@ -20,8 +20,8 @@ def test_the_close_is_five_equi_joins_over_one_pruned_scan(spark, sample_data):
     snapshot = reconcile(Inputs(spark, sample_data))
     plan = plan_of(snapshot)
     assert len(re.findall(r"(SortMerge|ShuffledHash)Join.*LeftOuter", plan)) == 5
-    # Four for the ledger rows, one per lookup, and two for consolidating and joining the reviews.
-    assert plan.count("Exchange") == 10
+    # Two for the ledger rows, one per lookup, and two for consolidating and joining the reviews.
+    assert plan.count("Exchange") == 8
     (scan,) = ledger_scans(snapshot)
     assert "EqualTo(date_key,20171231)" in scan
     assert "loaded_at" not in scan and "orig_balance" not in scan

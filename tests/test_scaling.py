@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditclose.catalog import JOBS
 from creditclose.history import master
@@ -17,7 +18,7 @@ from creditclose.sources.folders import output_folder
 from creditclose.sources.staging import materialize
 from creditclose.sources.tables import Table
 from tests.building import loan, write_tables
-from tests.comparing import assert_as_defined, plan_of
+from tests.comparing import assert_as_defined, bag, plan_of
 
 
 def shuffles(plan: str) -> list[str]:
@@ -121,6 +122,31 @@ def test_every_run_of_a_month_end_shuffles_one_key_at_a_time(
     assert_as_defined(stored, "rerun_replaces_period", awkward_data)
 
 
+def test_every_run_of_a_month_end_meets_all_lookups_in_one_shuffle(
+    spark, awkward_data, no_broadcasts, written_plans
+):
+    periods.rerun_replaces_period(spark, awkward_data)
+    keys = list(map(shuffles, written_plans))
+    # Two for the ledger rows, one per lookup, and two for consolidating and joining the reviews.
+    assert list(map(len, keys)) == [8] * 3
+    assert not any({"loan_key", "collateral_key"} & set(found) for found in keys)
+
+
+@pytest.mark.parametrize(("crowd", "expected"), [(0, 3), (30, 4)])
+def test_refiled_tables_keep_every_match(spark, no_broadcasts, monkeypatch, crowd, expected):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 20)
+    rows = [(n % 50, n % 100, n % 7) for n in range(150)] + [(1, 2, 3), (None,) * 3] * 60
+    left = spark.createDataFrame(rows, "home int, a int, b int")
+    values = list(enumerate([*range(1, 90), 2, 2, None, *[3] * crowd]))
+    plain = [Join(spark.createDataFrame(values, f"of_{k} int, {k} int"), [k]) for k in "ab"]
+    filed = joins.refiled(left, plain, "home", {key: F.col(key) % 50 for key in "ab"})
+    joined = balanced_join(left, *filed)
+    assert len(shuffles(plan_of(joined))) == expected
+    wanted = left.join(plain[0].rows, "a", "left").join(plain[1].rows, "b", "left")
+    assert bag(joined) == bag(wanted.select(*joined.columns))
+
+
 @pytest.mark.parametrize(("tasks", "expected"), [(3, []), (40, ["account_id"])])
 def test_loads_are_shuffled_only_once_buckets_outgrow_a_task(
     spark, awkward_data, written_plans, monkeypatch, tasks, expected
