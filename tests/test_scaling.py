@@ -170,6 +170,15 @@ def test_compared_closes_shuffle_one_key_at_a_time(spark, awkward_data, no_broad
     assert not carries_later_keys(plan_of(JOBS[name](spark, awkward_data)))
 
 
+def test_values_are_resolved_before_the_shuffle_to_the_reviews(spark, awkward_data, no_broadcasts):
+    rows = JOBS["exact_text_differences"](spark, awkward_data)
+    steps = plan_of(rows, "formatted").split("\n\n")
+    sent = [step for step in steps if "hashpartitioning(review_key" in step and "category" in step]
+    assert len(sent) == 2
+    assert all("orig_ltv" in step and "loan_facts_ltv" not in step for step in sent)
+    assert_as_defined(rows, "exact_text_differences", awkward_data)
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_more_versions_are_settled_by_more_tasks(spark, tmp_path, monkeypatch, copies):
     monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 50)
