@@ -14,7 +14,13 @@ from creditclose.functions.text import TextMatch, folded
 from creditclose.operators.conform import count_differences, project
 from creditclose.plans.matching import match_counts, rows_after_joins
 from creditclose.plans.scope import LOAN_IDS, at_period, in_sources, is_commercial
-from creditclose.plans.snapshot import fill_from_own_review, is_included, matched_loans, reconcile
+from creditclose.plans.snapshot import (
+    filed_lookups,
+    fill_from_own_review,
+    is_included,
+    matched_loans,
+    reconcile,
+)
 from creditclose.settings import DEFAULTS, Settings
 from creditclose.sources.inputs import Data, Inputs
 from creditclose.sources.schemas import REVIEW_TABLES
@@ -114,8 +120,10 @@ def late_arrival_impact(
     """
     inputs = Inputs(spark, data).open()
     early = inputs.loaded_before(cutoff or settings.first_close, ["loans", *REVIEW_TABLES])
+    lookups = filed_lookups(inputs, settings)
     return count_differences(
-        first_rows=reconcile(early, settings), current_rows=reconcile(inputs, settings)
+        first_rows=reconcile(early, settings, lookups=lookups),
+        current_rows=reconcile(inputs, settings, lookups=lookups),
     )
 
 

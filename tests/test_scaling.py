@@ -179,6 +179,14 @@ def test_values_are_resolved_before_the_shuffle_to_the_reviews(spark, awkward_da
     assert_as_defined(rows, "exact_text_differences", awkward_data)
 
 
+def test_the_first_and_the_current_close_share_their_lookups(spark, awkward_data, no_broadcasts):
+    with patch("creditclose.plans.snapshot.refiled", wraps=joins.refiled) as filing:
+        rows = JOBS["late_arrival_impact"](spark, awkward_data)
+    assert filing.call_count == 1
+    assert not {"loan_key", "collateral_key"} & set(shuffles(plan_of(rows)))
+    assert_as_defined(rows, "late_arrival_impact", awkward_data)
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_more_versions_are_settled_by_more_tasks(spark, tmp_path, monkeypatch, copies):
     monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 50)
