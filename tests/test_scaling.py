@@ -187,6 +187,12 @@ def test_the_first_and_the_current_close_share_their_lookups(spark, awkward_data
     assert_as_defined(rows, "late_arrival_impact", awkward_data)
 
 
+def test_two_month_ends_of_a_loan_are_never_shuffled_apart(spark, awkward_data, no_broadcasts):
+    rows = JOBS["month_over_month_changes"](spark, awkward_data)
+    assert not re.search("Exchange .*date_key", plan_of(rows))
+    assert_as_defined(rows, "month_over_month_changes", awkward_data)
+
+
 @pytest.mark.parametrize("copies", [0, 500])
 def test_more_versions_are_settled_by_more_tasks(spark, tmp_path, monkeypatch, copies):
     monkeypatch.setattr("creditclose.session.ROWS_PER_TASK", 50)
